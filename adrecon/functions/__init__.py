@@ -9,6 +9,7 @@ from adrecon.functions.columns import (
     parse_long,
     parse_money,
     report_file_name,
+    utc_date,
 )
 from adrecon.functions.pricing import delivered_cost, unpriced_reason
 
@@ -23,4 +24,5 @@ __all__ = [
     "parse_money",
     "report_file_name",
     "unpriced_reason",
+    "utc_date",
 ]

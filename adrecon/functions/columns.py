@@ -79,3 +79,9 @@ def _sql(c) -> str:
     if isinstance(c, str):
         return "`{0}`".format(c.replace("`", "``"))
     raise TypeError("pass a column name")
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / micros_per_day).cast("int"))

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrecon.functions import enum_text, is_search_campaign, month_label
+from adrecon.functions import enum_text, is_search_campaign, month_label, utc_date
 
 MEASURES = [
     "impressions",
@@ -78,7 +78,8 @@ def latest_file_rows(delivery: DataFrame) -> DataFrame:
     loaded_at).  Unlike a window, no task ever holds a whole hot key.
     """
     newest = delivery.groupBy("date", "placement_id").agg(F.max("loaded_at").alias("loaded_at"))
-    return delivery.join(newest, ["date", "placement_id", "loaded_at"], "left_semi")
+    kept = delivery.join(newest, ["date", "placement_id", "loaded_at"], "left_semi")
+    return kept.select(*delivery.columns)
 
 
 def _rule_conditions():
@@ -151,7 +152,7 @@ def campaign_daily_kpis(delivery: DataFrame) -> DataFrame:
 def late_delivery_report(delivery: DataFrame) -> DataFrame:
     """Per loaded report file: rows, date span, load time, rows more than a
     day older than their load date, and the largest lag in days."""
-    lag = F.datediff(F.to_date("loaded_at"), F.col("date"))
+    lag = F.datediff(utc_date("loaded_at"), F.col("date"))
     return delivery.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("date").alias("first_date"),
