@@ -50,21 +50,17 @@ def parse_long(text) -> Column:
 
     Empty text and anything that is not an integer give NULL.
     """
-    return F.expr(
-        "try_cast(regexp_extract({0}, '^(-?[0-9]+)(\\\\.0*)?$', 1) AS BIGINT)".format(
-            _sql(text)
-        )
-    )
+    return F.regexp_extract(_col(text), "^(-?[0-9]+)(\\.0*)?$", 1).try_cast("bigint")
 
 
 def parse_money(text) -> Column:
     """Text to DECIMAL(18,4); unparseable or empty text gives NULL."""
-    return F.expr("try_cast({0} AS DECIMAL(18,4))".format(_sql(text))).cast(MONEY)
+    return _col(text).try_cast(MONEY)
 
 
 def parse_date(text) -> Column:
     """'yyyy-MM-dd' text to DATE; invalid calendar dates give NULL."""
-    return F.expr("try_to_date({0}, 'yyyy-MM-dd')".format(_sql(text)))
+    return F.try_to_date(_col(text), "yyyy-MM-dd")
 
 
 def report_file_name(file_id, file_name, fmt) -> Column:
@@ -75,12 +71,6 @@ def report_file_name(file_id, file_name, fmt) -> Column:
     return F.when(base.isNotNull(), F.concat(base, ext))
 
 
-def _sql(c) -> str:
-    if isinstance(c, str):
-        return "`{0}`".format(c.replace("`", "``"))
-    raise TypeError("pass a column name")
-
-
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000

@@ -9,7 +9,7 @@ and are dropped from the flat plan once their terms are passed on.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrecon.functions import enum_text, month_label
@@ -241,3 +241,73 @@ def duplicate_parents(scoped: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(terms).alias("term_sets"))
         .filter(F.col("rows") >= 2)
     )
+
+
+# Planned terms tracked across plan snapshots.
+TRACKED_TERMS = [
+    "cost_method",
+    "package_type",
+    "package_id",
+    "planned_cost",
+    "planned_impressions",
+    "placement_rate",
+]
+
+# What identifies a placement-month in the stored plan.
+PLAN_ROW_KEY = ["month", "adserver_placement_id", "placement_number"]
+
+
+def latest_snapshot(stored: DataFrame) -> DataFrame:
+    """For each month label, only the rows of its newest snapshot (NULL
+    snapshot dates ignored).  The newest date per month is a small
+    aggregate joined back with a semi-join, so no task holds a whole month."""
+    newest = (
+        stored.filter(F.col("snapshot_date").isNotNull())
+        .groupBy("month")
+        .agg(F.max("snapshot_date").alias("snapshot_date"))
+    )
+    return stored.join(newest, ["month", "snapshot_date"], "left_semi").select(*stored.columns)
+
+
+def change_history(stored: DataFrame) -> DataFrame:
+    """Versions of each placement-month's planned terms across snapshots.
+
+    A placement-month is identified by month, ad-server placement id and
+    placement number.  Consecutive snapshots with the same terms form one
+    version; ``valid_from`` is the snapshot date the version first appears,
+    ``valid_to`` the snapshot date that replaced it (NULL while current), and
+    ``is_current`` marks the version in force at the newest snapshot.  A
+    placement-month missing from a later snapshot ends its version with
+    ``removed = true``.  Repeated rows within one snapshot count once.
+    """
+    key = PLAN_ROW_KEY
+    snaps = stored.filter(F.col("snapshot_date").isNotNull())
+    terms = F.sort_array(F.collect_set(F.struct(*TRACKED_TERMS)))
+    per_snapshot = snaps.groupBy(*key, "snapshot_date").agg(terms.alias("_terms"))
+    # Each month's snapshots in order: a placement-month last seen in one
+    # snapshot was dropped by the month's next snapshot, if there is one.
+    month_snaps = snaps.select("month", "snapshot_date").distinct()
+    following = month_snaps.withColumn(
+        "_dropped_at",
+        F.lead("snapshot_date").over(Window.partitionBy("month").orderBy("snapshot_date")),
+    ).withColumnRenamed("snapshot_date", "_last_seen")
+    w = Window.partitionBy(*key).orderBy("snapshot_date")
+    ordered = per_snapshot.withColumn("_prev", F.lag("_terms").over(w))
+    starts = ordered.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("_terms")))
+    versions = starts.withColumn("_next_start", F.lead("snapshot_date").over(w))
+    last_seen = per_snapshot.groupBy(*key).agg(F.max("snapshot_date").alias("_last_seen"))
+    dropped = last_seen.join(following, ["month", "_last_seen"], "left")
+    dropped = dropped.select(*[F.col(k).alias("_d_" + k) for k in key], "_dropped_at")
+    joined = versions.join(
+        dropped, [versions[k].eqNullSafe(dropped["_d_" + k]) for k in key], "left"
+    )
+    is_last = F.col("_next_start").isNull()
+    valid_to = F.when(~is_last, F.col("_next_start")).otherwise(F.col("_dropped_at"))
+    return joined.select(
+        *key,
+        F.col("snapshot_date").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        (is_last & F.col("_dropped_at").isNull()).alias("is_current"),
+        (is_last & F.col("_dropped_at").isNotNull()).alias("removed"),
+        F.explode("_terms").alias("_t"),
+    ).select(*key, "valid_from", "valid_to", "is_current", "removed", "_t.*")
