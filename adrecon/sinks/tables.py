@@ -80,10 +80,8 @@ def merge_by_key(
     merged = kept.select(*schema.fieldNames()).unionByName(updates.select(*schema.fieldNames()))
     staging = _join(checkpoint_root(spark), "staging-" + uuid.uuid4().hex)
     merged.write.mode("errorifexists").parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging)
-    # Partitions emptied by the merge hold no rows to overwrite them with, so
-    # they keep their old rows unless rewritten explicitly with an empty file.
-    replace_partitions(staged, path, partition_by)
+    replace_partitions(spark.read.schema(schema).parquet(staging), path, partition_by)
+    _remove(spark, staging)
 
 
 def overwrite_partitions_with(
@@ -94,3 +92,11 @@ def overwrite_partitions_with(
     staging = _join(checkpoint_root(spark), "staging-" + uuid.uuid4().hex)
     rows.select(*schema.fieldNames()).write.mode("errorifexists").parquet(staging)
     replace_partitions(spark.read.schema(schema).parquet(staging), path, partition_by)
+    _remove(spark, staging)
+
+
+def _remove(spark: SparkSession, staging: str) -> None:
+    """Delete a staging folder this module created in the same call."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(staging)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
