@@ -84,6 +84,21 @@ def merge_by_key(
     _remove(spark, staging)
 
 
+def stage(df: DataFrame) -> tuple[DataFrame, str]:
+    """Write ``df`` once to a fresh staging folder and return it read back,
+    with the folder; later uses read storage instead of recomputing ``df``.
+    Pass the folder to ``unstage`` when done."""
+    spark = df.sparkSession
+    staging = _join(checkpoint_root(spark), "staging-" + uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(staging)
+    return spark.read.schema(df.schema).parquet(staging), staging
+
+
+def unstage(spark: SparkSession, staging: str) -> None:
+    """Remove a folder made by ``stage``."""
+    _remove(spark, staging)
+
+
 def overwrite_partitions_with(
     spark: SparkSession, rows: DataFrame, path: str, schema: StructType, partition_by: list[str]
 ) -> None:
