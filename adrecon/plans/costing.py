@@ -28,30 +28,30 @@ def package_inherit(spark: SparkSession, tables_dir: str, client=CLIENT, since=S
     return plan.inherit_package_terms(others, packages)
 
 
-def plan_extract_period(
+def flat_plan(
     spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF
 ) -> DataFrame:
-    """The client's flat plan from ``since`` on."""
+    """The client's flat plan from ``since`` on (not exported)."""
     return plan.build_plan(read(spark, tables_dir, "placements"), client, as_of, since=since)
 
 
 def child_count(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
     """Plan rows per package over all months."""
-    return plan.count_children(plan_extract_period(spark, tables_dir, client, since, as_of), "all")
+    return plan.count_children(flat_plan(spark, tables_dir, client, since, as_of), "all")
 
 
 def child_count_monthly(
     spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF
 ) -> DataFrame:
     """Plan rows per package and month."""
-    return plan.count_children(plan_extract_period(spark, tables_dir, client, since, as_of), "month")
+    return plan.count_children(flat_plan(spark, tables_dir, client, since, as_of), "month")
 
 
 def plan_enrich(
     spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF, child_scope="all"
 ) -> DataFrame:
     """Deliverable plan rows with their package child counts."""
-    flat = plan_extract_period(spark, tables_dir, client, since, as_of)
+    flat = flat_plan(spark, tables_dir, client, since, as_of)
     return plan.enrich_plan(flat, child_scope)
 
 

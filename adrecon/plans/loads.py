@@ -55,10 +55,11 @@ def ingest_reports(files: DataFrame, target: str) -> None:
     tables.replace_partitions(landed.parse_delivery_reports(files), target, REPORT_PARTITION)
 
 
-def export_plan(plan: DataFrame, folder: str, client: str, month: date, as_of: date) -> str:
-    """Write a plan extract as CSV named for client, month and extract date;
-    returns the path written."""
-    name = "plan_{0}_{1}_{2}".format(_slug(client), month.strftime("%Y-%m"), as_of.isoformat())
+def export_plan(plan: DataFrame, folder: str, client: str, month: date, as_of: date, period: bool = False) -> str:
+    """Write a plan extract as CSV named for client, month (or first month of
+    an open period) and extract date; returns the path written."""
+    label = month.strftime("%Y-%m") + ("_on" if period else "")
+    name = "plan_{0}_{1}_{2}".format(_slug(client), label, as_of.isoformat())
     path = _join(folder, name)
     csv_sink.export_csv(plan, path)
     return path
@@ -231,11 +232,21 @@ def plan_extract_month(
     return csv_sink.read_csv(spark, path, PLAN)
 
 
+def plan_extract_period(
+    spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF
+) -> DataFrame:
+    """The client's plan from ``since`` on, exported as CSV; the export read
+    back.  Fails when package rows of one month disagree on their terms."""
+    flat = costing_jobs.flat_plan(spark, tables_dir, client, since, as_of)
+    path = export_plan(flat, new_run_dir(spark, "plan-extract"), client, since, as_of, period=True)
+    return csv_sink.read_csv(spark, path, PLAN)
+
+
 def plan_reload(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
     """Reload the client's plan months into a plan table; the rows written,
     read back."""
     target = _join(new_run_dir(spark, "plan-reload"), "plan")
-    flat = costing_jobs.plan_extract_period(spark, tables_dir, client, since, as_of)
+    flat = costing_jobs.flat_plan(spark, tables_dir, client, since, as_of)
     reload_plan(flat, target)
     return tables.read_table(spark, target, PLAN)
 

@@ -14,6 +14,9 @@ from adrecon.plans.reports_sql import DELIVERY_QUARANTINE_SQL
 # The plan export, read back from its CSV file.
 PLAN_EXTRACT_MONTH_EXPORT_SQL = PLAN_EXTRACT_MONTH_SQL
 
+# The open-period plan export, read back from its CSV file.
+PLAN_EXTRACT_PERIOD_EXPORT_SQL = PLAN_EXTRACT_PERIOD_SQL
+
 # The plan table after one reload into an empty table.
 PLAN_RELOAD_SQL = PLAN_EXTRACT_PERIOD_SQL
 

@@ -11,7 +11,7 @@ CASES = [
     ("plan_scope_period", sql.PLAN_SCOPE_PERIOD_SQL),
     ("package_split", sql.PACKAGE_SPLIT_SQL),
     ("package_inherit", sql.PACKAGE_INHERIT_SQL),
-    ("plan_extract_period", sql.PLAN_EXTRACT_PERIOD_SQL),
+    ("flat_plan", sql.PLAN_EXTRACT_PERIOD_SQL),
     ("child_count", sql.CHILD_COUNT_SQL),
     ("child_count_monthly", sql.CHILD_COUNT_MONTHLY_SQL),
     ("plan_enrich", sql.PLAN_ENRICH_SQL),

@@ -21,6 +21,7 @@ def rows(df):
 
 CASES = [
     ("plan_extract_month", loads_sql.PLAN_EXTRACT_MONTH_EXPORT_SQL),
+    ("plan_extract_period", loads_sql.PLAN_EXTRACT_PERIOD_EXPORT_SQL),
     ("plan_reload", loads_sql.PLAN_RELOAD_SQL),
     ("cost_csv_export", loads_sql.COST_CSV_EXPORT_SQL),
     ("delivery_load_append", loads_sql.DELIVERY_LOAD_APPEND_SQL),
