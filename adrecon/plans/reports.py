@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adrecon.operators import delivery as dlv
-from adrecon.operators import estimates, reports, timeseries
+from adrecon.operators import estimates, learning, reports, timeseries
 from adrecon.plans import costing
 from adrecon.plans.defaults import AS_OF, CLIENT, SINCE, read
 
@@ -138,3 +138,18 @@ def approx_impression_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_top_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaigns with at least one percent of all impressions."""
     return estimates.top_campaigns(read(spark, tables_dir, "delivery"))
+
+
+def month_end_delivery_forecast(
+    spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF
+) -> DataFrame:
+    """Month-end impressions forecast of each planned placement-month."""
+    enriched = costing.plan_enrich(spark, tables_dir, client, since, as_of, "all")
+    return learning.forecast_month_end(enriched, read(spark, tables_dir, "delivery"))
+
+
+def cost_method_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested cost methods for placement rows without one."""
+    return learning.suggest_cost_methods(
+        read(spark, tables_dir, "placements"), read(spark, tables_dir, "delivery")
+    )
