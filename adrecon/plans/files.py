@@ -85,16 +85,24 @@ def catalog_page_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_file_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report file each request wants, and its local name."""
+    profiles = read(spark, tables_dir, "profile_pages")
+    reports = read(spark, tables_dir, "report_pages")
+    files = read(spark, tables_dir, "file_pages")
+    numbers = pages.page_numbers(spark, profiles=profiles, reports=reports, files=files)
     return cat.resolve_report_files(
         read(spark, tables_dir, "report_requests"),
-        catalog_profiles_flatten(spark, tables_dir),
-        catalog_reports_flatten(spark, tables_dir),
-        _files(spark, tables_dir),
+        pages.flatten_profiles(spark, profiles, numbers),
+        pages.flatten_reports(spark, reports, numbers),
+        pages.flatten_files(spark, files, numbers),
     )
 
 
 def report_file_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listed report: file counts by status and newest available date."""
+    reports = read(spark, tables_dir, "report_pages")
+    files = read(spark, tables_dir, "file_pages")
+    numbers = pages.page_numbers(spark, reports=reports, files=files)
     return cat.report_file_freshness(
-        catalog_reports_flatten(spark, tables_dir), catalog_files_flatten(spark, tables_dir)
+        pages.flatten_reports(spark, reports, numbers),
+        pages.flatten_files(spark, files, numbers).drop("_end_text"),
     )

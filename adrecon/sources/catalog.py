@@ -35,64 +35,109 @@ FROM chain GROUP BY listing_id, request_token, next_page_token
 """
 
 
-def _with_listing(pages: DataFrame, kind: str) -> DataFrame:
+def _tagged(pages: DataFrame, kind: str) -> DataFrame:
     column = LISTING_COLUMN[kind]
     listing = F.lit("") if column is None else F.col(column)
-    return pages.withColumn("_listing_id", listing)
+    return pages.select(
+        F.lit(kind).alias("kind"),
+        listing.alias("listing_id"),
+        "request_token",
+        "next_page_token",
+        "items",
+    )
+
 
+def page_numbers(spark: SparkSession, **pages_by_kind: DataFrame) -> DataFrame:
+    """Chain position of every distinct (kind, listing_id, request_token,
+    next_page_token) link of the given page tables (keywords ``profiles``,
+    ``reports``, ``files``); ``page_no`` is NULL for pages never reached.
 
-def number_pages(spark: SparkSession, pages: DataFrame, kind: str) -> DataFrame:
-    """Every stored page with ``_listing_id``, ``page_no`` (NULL when the
-    chain never reaches it) and ``last`` (a reached page with no next token).
+    All listings of all kinds are numbered by one recursive query.
     """
-    pages = _with_listing(pages, kind)
-    links = pages.select(
-        F.col("_listing_id").alias("listing_id"), "request_token", "next_page_token"
-    ).distinct()
+    links = None
+    for kind, pages in pages_by_kind.items():
+        part = _tagged(pages, kind).select(
+            F.concat_ws("/", "kind", "listing_id").alias("listing_id"),
+            "request_token",
+            "next_page_token",
+        )
+        links = part if links is None else links.unionByName(part)
+    links = links.distinct()
     stored = links.count()
-    numbered = spark.sql(
-        _CHAIN_SQL.format(levels=stored + 2, bound=stored), links=links
-    ).withColumnRenamed("listing_id", "_chain_listing")
-    joined = pages.join(
-        numbered,
-        (pages["_listing_id"] == numbered["_chain_listing"])
-        & pages["request_token"].eqNullSafe(numbered["request_token"])
-        & pages["next_page_token"].eqNullSafe(numbered["next_page_token"]),
+    chained = spark.sql(_CHAIN_SQL.format(levels=stored + 2, bound=stored), links=links)
+    numbered = links.join(
+        chained.select(
+            F.col("listing_id").alias("_c_listing"),
+            F.col("request_token").alias("_c_request"),
+            F.col("next_page_token").alias("_c_next"),
+            F.col("page_no").cast("int").alias("page_no"),
+        ),
+        (links["listing_id"] == F.col("_c_listing"))
+        & links["request_token"].eqNullSafe(F.col("_c_request"))
+        & links["next_page_token"].eqNullSafe(F.col("_c_next")),
         "left",
-    ).drop(numbered["request_token"], numbered["next_page_token"], numbered["_chain_listing"])
-    no_next = F.col("next_page_token").isNull() | (F.col("next_page_token") == "")
-    return joined.withColumn("page_no", F.col("page_no").cast("int")).withColumn(
-        "last", F.col("page_no").isNotNull() & no_next
+    )
+    kind_and_listing = F.split(F.col("listing_id"), "/", 2)
+    return numbered.select(
+        kind_and_listing[0].alias("kind"),
+        kind_and_listing[1].alias("listing_id"),
+        "request_token",
+        "next_page_token",
+        "page_no",
     )
 
 
+def number_pages(pages: DataFrame, kind: str, numbers: DataFrame) -> DataFrame:
+    """Stored pages of one kind, tagged with ``listing_id``, ``page_no`` and
+    ``last`` (a reached page with no next token)."""
+    tagged = _tagged(pages, kind)
+    mine = numbers.filter(F.col("kind") == kind).select(
+        F.col("listing_id").alias("_n_listing"),
+        F.col("request_token").alias("_n_request"),
+        F.col("next_page_token").alias("_n_next"),
+        "page_no",
+    )
+    joined = tagged.join(
+        mine,
+        (tagged["listing_id"] == mine["_n_listing"])
+        & tagged["request_token"].eqNullSafe(mine["_n_request"])
+        & tagged["next_page_token"].eqNullSafe(mine["_n_next"]),
+        "left",
+    ).drop("_n_listing", "_n_request", "_n_next")
+    no_next = F.col("next_page_token").isNull() | (F.col("next_page_token") == "")
+    return joined.withColumn("last", F.col("page_no").isNotNull() & no_next)
+
+
 def page_order(spark: SparkSession, profiles: DataFrame, reports: DataFrame, files: DataFrame) -> DataFrame:
     """Position of every stored page of the three listings:
     kind, listing_id ('' for profiles), request_token, page_no, last."""
-    parts = []
-    for kind, pages in ((PROFILES, profiles), (REPORTS, reports), (FILES, files)):
-        parts.append(
-            number_pages(spark, pages, kind).select(
-                F.lit(kind).alias("kind"),
-                F.col("_listing_id").alias("listing_id"),
-                "request_token",
-                "page_no",
-                "last",
-            )
+    numbers = page_numbers(spark, profiles=profiles, reports=reports, files=files)
+    parts = [
+        number_pages(pages, kind, numbers).select(
+            "kind", "listing_id", "request_token", "page_no", "last"
         )
+        for kind, pages in ((PROFILES, profiles), (REPORTS, reports), (FILES, files))
+    ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _items(spark: SparkSession, pages: DataFrame, kind: str) -> DataFrame:
-    numbered = number_pages(spark, pages, kind).filter(F.col("page_no").isNotNull())
+def _items(spark: SparkSession, pages: DataFrame, kind: str, numbers: DataFrame | None) -> DataFrame:
+    if numbers is None:
+        numbers = page_numbers(spark, **{kind: pages})
+    numbered = number_pages(pages, kind, numbers).filter(F.col("page_no").isNotNull())
     return numbered.select(
-        "_listing_id", "page_no", F.posexplode("items").alias("pos", "_item")
+        F.col("listing_id").alias("_listing_id"),
+        "page_no",
+        F.posexplode("items").alias("pos", "_item"),
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
-def flatten_profiles(spark: SparkSession, profile_pages: DataFrame) -> DataFrame:
-    """One row per profile in listing order."""
-    items = _items(spark, profile_pages, PROFILES)
+def flatten_profiles(
+    spark: SparkSession, profile_pages: DataFrame, numbers: DataFrame | None = None
+) -> DataFrame:
+    """One row per profile in listing order; ``numbers`` from
+    ``page_numbers`` saves a recursive pass when several listings are read."""
+    items = _items(spark, profile_pages, PROFILES, numbers)
     return items.select(
         "page_no",
         "pos",
@@ -102,9 +147,11 @@ def flatten_profiles(spark: SparkSession, profile_pages: DataFrame) -> DataFrame
     )
 
 
-def flatten_reports(spark: SparkSession, report_pages: DataFrame) -> DataFrame:
+def flatten_reports(
+    spark: SparkSession, report_pages: DataFrame, numbers: DataFrame | None = None
+) -> DataFrame:
     """One row per report of each profile's listing, in listing order."""
-    items = _items(spark, report_pages, REPORTS)
+    items = _items(spark, report_pages, REPORTS, numbers)
     return items.select(
         F.col("_listing_id").alias("profile_id"),
         "page_no",
@@ -115,9 +162,11 @@ def flatten_reports(spark: SparkSession, report_pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_files(spark: SparkSession, file_pages: DataFrame) -> DataFrame:
+def flatten_files(
+    spark: SparkSession, file_pages: DataFrame, numbers: DataFrame | None = None
+) -> DataFrame:
     """One row per report file of each report's listing, newest first."""
-    items = _items(spark, file_pages, FILES)
+    items = _items(spark, file_pages, FILES, numbers)
 
     def as_date(c):
         return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), parse_date(c))
