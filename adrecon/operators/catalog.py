@@ -16,8 +16,9 @@ AVAILABLE = "REPORT_AVAILABLE"
 PROCESSING = "PROCESSING"
 
 
-def _order():
-    return F.struct("page_no", "pos")
+def _order(tie: str):
+    # Listing order; the id breaks ties between pages numbered alike.
+    return F.struct("page_no", "pos", tie)
 
 
 def resolve_report_files(
@@ -33,14 +34,14 @@ def resolve_report_files(
     """
     first_profile = profiles.filter(F.col("account_id").isNotNull()).groupBy(
         F.col("account_id").alias("_p_account")
-    ).agg(F.min_by("profile_id", _order()).alias("profile_id"))
+    ).agg(F.min_by("profile_id", _order("profile_id")).alias("profile_id"))
     last_report = reports.filter(F.col("name").isNotNull()).groupBy(
         F.col("profile_id").alias("_r_profile"), F.col("name").alias("_r_name")
-    ).agg(F.max_by("report_id", _order()).alias("report_id"))
+    ).agg(F.max_by("report_id", _order("report_id")).alias("report_id"))
     first_file = files.filter(F.col("_end_text").isNotNull()).groupBy(
         F.col("report_id").alias("_f_report"), F.col("_end_text").alias("_f_end")
     ).agg(
-        F.min_by(F.struct("file_id", "status", "file_name", "format"), _order()).alias("_file")
+        F.min_by(F.struct("file_id", "status", "file_name", "format"), _order("file_id")).alias("_file")
     )
     base = requests.select(
         "request_id",
