@@ -91,11 +91,11 @@ def _resolve(d):
                 if q["end_date"] is not None:
                     end = q["end_date"].isoformat()
                     fl = sorted(
-                        ((no, pos), it) for lid, no, pos, it in files
+                        ((no, pos, it["id"] or ""), i) for i, (lid, no, pos, it) in enumerate(files)
                         if lid == rid and (it["dateRange"] or {}).get("endDate") == end
                     )
                     if fl:
-                        f = fl[0][1]
+                        f = files[fl[0][1]][3]
         if f is None:
             out.append((q["request_id"], pid, rid, None, None, None, None))
         else:
