@@ -71,9 +71,13 @@ def merge_by_key(
     """
     replaced = updates.select(*keys) if delete_keys is None else delete_keys.select(*keys)
     replaced = replaced.unionByName(updates.select(*keys)).distinct()
+    # The touched partition values are few (at most one per partition of the
+    # table), so they come back as a list and prune the scan statically.
+    touched = [tuple(r) for r in replaced.select(*partition_by).distinct().collect()]
+    if not touched:
+        return
     stored = read_table(spark, path, schema)
-    touched = replaced.select(*partition_by).distinct()
-    in_touched = stored.join(touched, partition_by, "left_semi")
+    in_touched = stored.filter(_partition_filter(partition_by, touched))
     kept = in_touched.join(
         replaced, [in_touched[k].eqNullSafe(replaced[k]) for k in keys], "left_anti"
     )
@@ -84,6 +88,23 @@ def merge_by_key(
     _remove(spark, staging)
 
 
+def _partition_filter(partition_by: list[str], values: list[tuple]):
+    if len(partition_by) == 1:
+        present = [v[0] for v in values if v[0] is not None]
+        cond = F.col(partition_by[0]).isin(*present)
+        if len(present) < len(values):
+            cond = cond | F.col(partition_by[0]).isNull()
+        return cond
+    cond = None
+    for value in values:
+        term = None
+        for column, v in zip(partition_by, value):
+            c = F.col(column).isNull() if v is None else (F.col(column) == F.lit(v))
+            term = c if term is None else term & c
+        cond = term if cond is None else cond | term
+    return cond
+
+
 def stage(df: DataFrame) -> tuple[DataFrame, str]:
     """Write ``df`` once to a fresh staging folder and return it read back,
     with the folder; later uses read storage instead of recomputing ``df``.
