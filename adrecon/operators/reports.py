@@ -246,3 +246,47 @@ def top_placements_by_cost(costed: DataFrame, k: int = 10) -> DataFrame:
     return ranked.filter(F.col("rank") <= k).select(
         "month", "rank", "placement_id", "delivered_cost"
     )
+
+
+def campaign_month_cost(costed: DataFrame) -> DataFrame:
+    """Per ad-server campaign and month: priced cost, the ad server's media
+    cost, impressions, and rows priced and unpriced, the level at which
+    media invoices are usually reconciled."""
+    return costed.groupBy(
+        F.col("del_campaign_id").alias("campaign_id"), F.col("del_month").alias("month")
+    ).agg(
+        F.sum("delivered_cost").cast(TOTAL_COST).alias("delivered_cost"),
+        F.sum("del_media_cost").cast(TOTAL_MONEY).alias("media_cost"),
+        F.sum("del_impressions").alias("impressions"),
+        F.count("delivered_cost").alias("priced_rows"),
+        F.count_if(F.col("delivered_cost").isNull()).alias("unpriced_rows"),
+    )
+
+
+def plan_delivery_coverage(enriched: DataFrame, costed: DataFrame) -> DataFrame:
+    """Per month: how many distinct planned ad-server placements there are,
+    how many of them delivered, and how many cost-match rows found a plan
+    row.  Months come from both sides."""
+    planned = enriched.select("adserver_placement_id", "month").distinct()
+    delivered = costed.filter(_matched()).select(
+        F.col("del_placement_id").alias("adserver_placement_id"), F.col("del_month").alias("month")
+    ).distinct()
+    plan_side = (
+        planned.join(delivered.withColumn("_delivered", F.lit(True)), ["adserver_placement_id", "month"], "left")
+        .groupBy("month")
+        .agg(
+            F.count(F.lit(1)).alias("planned_placements"),
+            F.count_if(F.col("_delivered")).alias("delivered_placements"),
+        )
+    )
+    rows_side = costed.groupBy(F.col("del_month").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(_matched()).alias("matched_rows")
+    )
+    joined = plan_side.join(rows_side, "month", "full")
+    return joined.select(
+        "month",
+        F.coalesce("planned_placements", F.lit(0)).alias("planned_placements"),
+        F.coalesce("delivered_placements", F.lit(0)).alias("delivered_placements"),
+        F.coalesce("rows", F.lit(0)).alias("rows"),
+        F.coalesce("matched_rows", F.lit(0)).alias("matched_rows"),
+    )

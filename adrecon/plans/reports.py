@@ -153,3 +153,14 @@ def cost_method_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.suggest_cost_methods(
         read(spark, tables_dir, "placements"), read(spark, tables_dir, "delivery")
     )
+
+
+def campaign_month_cost(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
+    """Priced and media cost per ad-server campaign and month."""
+    return reports.campaign_month_cost(_costed(spark, tables_dir, client, since, as_of))
+
+
+def plan_delivery_coverage(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
+    """Planned placements delivered, and delivery rows matched, per month."""
+    enriched = costing.plan_enrich(spark, tables_dir, client, since, as_of, "all")
+    return reports.plan_delivery_coverage(enriched, _costed(spark, tables_dir, client, since, as_of))

@@ -237,3 +237,29 @@ FROM stats
 WHERE n >= 14 AND baseline_std > 0 AND abs(impressions - baseline_mean) > 3 * baseline_std""".format(
     daily=_DAILY
 )
+
+CAMPAIGN_MONTH_COST_SQL = COSTED_WITH + """SELECT del_campaign_id AS campaign_id, del_month AS month,
+  CAST(sum(delivered_cost) AS DECIMAL(38,6)) AS delivered_cost,
+  CAST(sum(del_media_cost) AS DECIMAL(38,4)) AS media_cost,
+  CAST(sum(del_impressions) AS BIGINT) AS impressions,
+  count(delivered_cost) AS priced_rows,
+  count(*) FILTER (WHERE delivered_cost IS NULL) AS unpriced_rows
+FROM costed GROUP BY del_campaign_id, del_month"""
+
+PLAN_DELIVERY_COVERAGE_SQL = COSTED_WITH + """,
+planned AS (SELECT DISTINCT adserver_placement_id, month FROM enriched),
+delivered AS (SELECT DISTINCT del_placement_id AS adserver_placement_id, del_month AS month
+              FROM costed WHERE plan_adserver_placement_id IS NOT NULL),
+plan_side AS (
+  SELECT p.month, count(*) AS planned_placements, count(d.month) AS delivered_placements
+  FROM planned p LEFT JOIN delivered d
+    ON d.adserver_placement_id = p.adserver_placement_id AND d.month = p.month
+  GROUP BY p.month),
+rows_side AS (
+  SELECT del_month AS month, count(*) AS rows,
+         count(*) FILTER (WHERE plan_adserver_placement_id IS NOT NULL) AS matched_rows
+  FROM costed GROUP BY del_month)
+SELECT coalesce(p.month, r.month) AS month, coalesce(p.planned_placements, 0) AS planned_placements,
+       coalesce(p.delivered_placements, 0) AS delivered_placements,
+       coalesce(r.rows, 0) AS rows, coalesce(r.matched_rows, 0) AS matched_rows
+FROM plan_side p FULL JOIN rows_side r ON r.month = p.month"""

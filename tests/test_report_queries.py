@@ -29,6 +29,8 @@ CASES = [
     ("rolling_7day_delivery", sql.ROLLING_7DAY_DELIVERY_SQL),
     ("delivery_flight_islands", sql.DELIVERY_FLIGHT_ISLANDS_SQL),
     ("daily_impression_anomalies", sql.DAILY_IMPRESSION_ANOMALIES_SQL),
+    ("campaign_month_cost", sql.CAMPAIGN_MONTH_COST_SQL),
+    ("plan_delivery_coverage", sql.PLAN_DELIVERY_COVERAGE_SQL),
 ]
 
 
