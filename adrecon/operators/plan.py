@@ -91,8 +91,10 @@ def package_terms(packages: DataFrame) -> DataFrame:
     the same plan, so it needs no separate pass over the data.
     """
     terms = F.struct(*[F.col(t) for t in PACKAGE_TERMS])
+    # The smallest and largest term set of a package-month are equal exactly
+    # when all its rows agree; one aggregate both checks and picks the terms.
     grouped = packages.groupBy("placement_key", "plan_month").agg(
-        F.count_distinct(terms).alias("_term_sets"), F.first(terms).alias("_terms")
+        F.min(terms).alias("_terms"), F.max(terms).alias("_terms_max")
     )
     message = F.concat(
         F.lit("conflicting package rows for package "),
@@ -101,7 +103,9 @@ def package_terms(packages: DataFrame) -> DataFrame:
         F.col("plan_month").cast("string"),
     )
     checked = grouped.filter(
-        F.when(F.col("_term_sets") > 1, F.raise_error(message)).otherwise(F.lit(True))
+        F.when(~F.col("_terms").eqNullSafe(F.col("_terms_max")), F.raise_error(message)).otherwise(
+            F.lit(True)
+        )
     )
     return checked.select(
         F.col("placement_key").alias("_pkg_key"),

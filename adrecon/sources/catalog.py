@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adrecon.functions import parse_date
+from adrecon.storage import materialize
 
 PROFILES = "profiles"
 REPORTS = "reports"
@@ -62,7 +63,10 @@ def page_numbers(spark: SparkSession, **pages_by_kind: DataFrame) -> DataFrame:
             "next_page_token",
         )
         links = part if links is None else links.unionByName(part)
-    links = links.distinct()
+    # The recursive query reads the links once per chain level; a reliable
+    # checkpoint (in the shared checkpoint folder) keeps it from re-reading
+    # and re-deduplicating the three page tables each time.
+    links = materialize(links.distinct())
     stored = links.count()
     chained = spark.sql(_CHAIN_SQL.format(levels=stored + 2, bound=stored), links=links)
     numbered = links.join(

@@ -135,6 +135,6 @@ def test_conflicting_package_rows_fail(spark, inputs):
 
 def test_identical_repeated_packages_count_once(spark, inputs):
     placements, _ = inputs
-    again = placements.filter("placement_key = 100")
+    again = placements.filter("placement_key IN (100, 300)")
     flat = plan.build_plan(placements.unionByName(again), "ACME", date(2019, 1, 1), since=date(2018, 7, 1))
     assert flat.count() == 11
