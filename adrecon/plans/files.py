@@ -1,7 +1,6 @@
 """Jobs over landed raw files and the saved report catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adrecon.operators import catalog as cat
 from adrecon.operators import plan as plan_ops

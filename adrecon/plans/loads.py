@@ -7,7 +7,7 @@ to a fresh folder under the session's checkpoint folder, and return what the
 job wrote, read back from storage.
 """
 
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ from adrecon.sinks import csv as csv_sink
 from adrecon.sinks import tables
 from adrecon.sources import landed
 from adrecon.sources.tables import read_planning_view
-from adrecon.storage import _join, new_run_dir
+from adrecon.storage import join_path, new_run_dir
 
 PLAN_PARTITION = ["month"]
 DELIVERY_PARTITION = ["date"]
@@ -60,7 +60,7 @@ def export_plan(plan: DataFrame, folder: str, client: str, month: date, as_of: d
     an open period) and extract date; returns the path written."""
     label = month.strftime("%Y-%m") + ("_on" if period else "")
     name = "plan_{0}_{1}_{2}".format(_slug(client), label, as_of.isoformat())
-    path = _join(folder, name)
+    path = join_path(folder, name)
     csv_sink.export_csv(plan, path)
     return path
 
@@ -76,7 +76,7 @@ def daily_cost(delivery: DataFrame, stored_plan: DataFrame, folder: str, as_of:
     snapshot together) and export a CSV named for the day before ``as_of``;
     returns the path written."""
     result = costing.cost_match_from_plan(delivery, stored_plan.select(*PLAN.fieldNames()), "all")
-    path = _join(folder, "cost_match_{0}".format((as_of - timedelta(days=1)).isoformat()))
+    path = join_path(folder, "cost_match_{0}".format((as_of - timedelta(days=1)).isoformat()))
     csv_sink.export_csv(result, path)
     return path
 
@@ -121,8 +121,8 @@ def refresh_cost_incrementally(
     rerun with the same mark recomputes the same keys to the same rows.
     Returns the new mark.
     """
-    mark_path = _join(target, "_high_water_mark")
-    data_path = _join(target, "rows")
+    mark_path = join_path(target, "_high_water_mark")
+    data_path = join_path(target, "rows")
     mark = read_mark(spark, mark_path)
     new_rows = delivery if mark is None else delivery.filter(F.col("loaded_at") > F.lit(mark))
     touched = new_rows.select(
@@ -216,7 +216,7 @@ def daily_refresh_run(
 
 def report_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed delivery report; the report table read back."""
-    target = _join(new_run_dir(spark, "report-ingest"), "delivery_reports")
+    target = join_path(new_run_dir(spark, "report-ingest"), "delivery_reports")
     files = landed.landed_of_kind(read(spark, tables_dir, "landed_files"), landed.DELIVERY_REPORT)
     ingest_reports(files, target)
     return tables.read_table(spark, target, REPORT_ROWS)
@@ -245,7 +245,7 @@ def plan_extract_period(
 def plan_reload(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
     """Reload the client's plan months into a plan table; the rows written,
     read back."""
-    target = _join(new_run_dir(spark, "plan-reload"), "plan")
+    target = join_path(new_run_dir(spark, "plan-reload"), "plan")
     flat = costing_jobs.flat_plan(spark, tables_dir, client, since, as_of)
     reload_plan(flat, target)
     return tables.read_table(spark, target, PLAN)
@@ -253,21 +253,21 @@ def plan_reload(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE
 
 def cost_csv_export(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
     """Export the cost match as CSV; the files read back."""
-    path = _join(new_run_dir(spark, "cost-export"), "cost_match")
+    path = join_path(new_run_dir(spark, "cost-export"), "cost_match")
     csv_sink.export_csv(costing_jobs.cost_match(spark, tables_dir, client, since, as_of), path)
     return csv_sink.read_csv(spark, path, COST_MATCH)
 
 
 def delivery_load_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append all delivery to an empty date-partitioned table; read back."""
-    target = _join(new_run_dir(spark, "delivery-append"), "delivery")
+    target = join_path(new_run_dir(spark, "delivery-append"), "delivery")
     tables.append(read(spark, tables_dir, "delivery"), target, DELIVERY_PARTITION)
     return tables.read_table(spark, target, DELIVERY)
 
 
 def delivery_replace_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all delivery twice with date-partition replacement; read back."""
-    target = _join(new_run_dir(spark, "delivery-replace"), "delivery")
+    target = join_path(new_run_dir(spark, "delivery-replace"), "delivery")
     for _ in range(2):
         tables.replace_partitions(read(spark, tables_dir, "delivery"), target, DELIVERY_PARTITION)
     return tables.read_table(spark, target, DELIVERY)
@@ -303,8 +303,8 @@ def daily_refresh(
         spark,
         landed_files,
         read(spark, tables_dir, "placements"),
-        _join(run, "delivery_reports"),
-        _join(run, "plan"),
+        join_path(run, "delivery_reports"),
+        join_path(run, "plan"),
         client,
         since,
         as_of,
@@ -321,7 +321,7 @@ def cost_match_backfill(
     to_date=BACKFILL_TO,
 ) -> DataFrame:
     """Backfill a date range of the cost table; the stored rows read back."""
-    target = _join(new_run_dir(spark, "cost-backfill"), "cost_match")
+    target = join_path(new_run_dir(spark, "cost-backfill"), "cost_match")
     backfill_cost(
         read(spark, tables_dir, "delivery"),
         read(spark, tables_dir, "placements"),
@@ -346,21 +346,21 @@ def cost_match_incremental(
     """Build the cost table from delivery loaded up to ``high_water_mark``,
     then refresh it incrementally with everything loaded later; the table
     read back."""
-    target = _join(new_run_dir(spark, "cost-incremental"), "cost_match")
+    target = join_path(new_run_dir(spark, "cost-incremental"), "cost_match")
     delivery = read(spark, tables_dir, "delivery")
     placements = read(spark, tables_dir, "placements")
     loaded_then = delivery.filter(F.col("loaded_at") <= F.lit(high_water_mark))
     refresh_cost_incrementally(spark, loaded_then, placements, target, client, since, as_of)
-    write_mark(spark, _join(target, "_high_water_mark"), high_water_mark)
+    write_mark(spark, join_path(target, "_high_water_mark"), high_water_mark)
     refresh_cost_incrementally(spark, delivery, placements, target, client, since, as_of)
-    return tables.read_table(spark, _join(target, "rows"), COST_MATCH)
+    return tables.read_table(spark, join_path(target, "rows"), COST_MATCH)
 
 
 def delivery_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split delivery into clean and quarantined tables; every row with its
     reason (NULL when clean), read back from the two tables."""
     run = new_run_dir(spark, "quarantine")
-    clean, held = _join(run, "delivery"), _join(run, "quarantine")
+    clean, held = join_path(run, "delivery"), join_path(run, "quarantine")
     quarantine_delivery(read(spark, tables_dir, "delivery"), clean, held)
     schema_q = StructType(DELIVERY.fields + [StructField("reason", StringType())])
     clean_rows = tables.read_table(spark, clean, DELIVERY).withColumn("reason", F.lit(None).cast("string"))
@@ -372,8 +372,8 @@ def report_file_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     quarantined; the verdict table read back."""
     run = new_run_dir(spark, "report-validation")
     files = landed.landed_of_kind(read(spark, tables_dir, "landed_files"), landed.DELIVERY_REPORT)
-    verdicts = _join(run, "verdicts")
-    validate_report_files(files, verdicts, _join(run, "quarantined_files"))
+    verdicts = join_path(run, "verdicts")
+    validate_report_files(files, verdicts, join_path(run, "quarantined_files"))
     return tables.read_table(spark, verdicts, REPORT_VERDICTS)
 
 

@@ -8,7 +8,7 @@ from adrecon.plans import costing as costing_jobs
 from adrecon.plans.defaults import AS_OF, CLIENT, SINCE
 from adrecon.schemas import COST_MATCH, DELIVERY, LANDED_FILES, REPORT_ROWS, REPORT_VERDICTS
 from adrecon.sinks import tables
-from adrecon.storage import _join, new_run_dir
+from adrecon.storage import join_path, new_run_dir
 from adrecon.streaming import reports as report_streams
 from adrecon.streaming import totals
 from adrecon.streaming.sources import table_stream
@@ -20,7 +20,7 @@ def _source(tables_dir: str, name: str) -> str:
 
 def _run(spark, name):
     run = new_run_dir(spark, name)
-    return _join(run, "table"), _join(run, "checkpoint")
+    return join_path(run, "table"), join_path(run, "checkpoint")
 
 
 def incremental_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

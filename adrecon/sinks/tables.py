@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adrecon.storage import checkpoint_root, _join
+from adrecon.storage import checkpoint_root, join_path
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -82,7 +82,7 @@ def merge_by_key(
         replaced, [in_touched[k].eqNullSafe(replaced[k]) for k in keys], "left_anti"
     )
     merged = kept.select(*schema.fieldNames()).unionByName(updates.select(*schema.fieldNames()))
-    staging = _join(checkpoint_root(spark), "staging-" + uuid.uuid4().hex)
+    staging = join_path(checkpoint_root(spark), "staging-" + uuid.uuid4().hex)
     merged.write.mode("errorifexists").parquet(staging)
     replace_partitions(spark.read.schema(schema).parquet(staging), path, partition_by)
     _remove(spark, staging)
@@ -110,7 +110,7 @@ def stage(df: DataFrame) -> tuple[DataFrame, str]:
     with the folder; later uses read storage instead of recomputing ``df``.
     Pass the folder to ``unstage`` when done."""
     spark = df.sparkSession
-    staging = _join(checkpoint_root(spark), "staging-" + uuid.uuid4().hex)
+    staging = join_path(checkpoint_root(spark), "staging-" + uuid.uuid4().hex)
     df.write.mode("errorifexists").parquet(staging)
     return spark.read.schema(df.schema).parquet(staging), staging
 
@@ -120,17 +120,6 @@ def unstage(spark: SparkSession, staging: str) -> None:
     _remove(spark, staging)
 
 
-def overwrite_partitions_with(
-    spark: SparkSession, rows: DataFrame, path: str, schema: StructType, partition_by: list[str]
-) -> None:
-    """Replace the partitions present in ``rows`` after staging them, for
-    callers whose rows are computed from the table being written."""
-    staging = _join(checkpoint_root(spark), "staging-" + uuid.uuid4().hex)
-    rows.select(*schema.fieldNames()).write.mode("errorifexists").parquet(staging)
-    replace_partitions(spark.read.schema(schema).parquet(staging), path, partition_by)
-    _remove(spark, staging)
-
-
 def _remove(spark: SparkSession, staging: str) -> None:
     """Delete a staging folder this module created in the same call."""
     jvm = spark.sparkContext._jvm

@@ -37,7 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
-    return _join(root, "{0}-{1}".format(name, uuid.uuid4().hex[:12]))
+    return join_path(root, "{0}-{1}".format(name, uuid.uuid4().hex[:12]))
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _join(root: str, name: str) -> str:
+def join_path(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
