@@ -54,6 +54,19 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def load_table(df: DataFrame, target: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
+    """Write ``df`` to the table at ``target``: ``mode='append'`` adds rows,
+    ``'replace_partitions'`` replaces the partitions present in ``df``."""
+    if mode == "append":
+        append(df, target, partition_by)
+    elif mode == "replace_partitions":
+        if not partition_by:
+            raise ValueError("replace_partitions needs partition columns")
+        replace_partitions(df, target, partition_by)
+    else:
+        raise ValueError("mode must be 'append' or 'replace_partitions'")
+
+
 def merge_by_key(
     spark: SparkSession,
     updates: DataFrame,

@@ -10,6 +10,7 @@ by the number of stored pages, so a token cycle cannot loop forever.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adrecon import schemas
 from adrecon.functions import parse_date
 from adrecon.storage import materialize
 
@@ -187,3 +188,21 @@ def flatten_files(
         as_date(F.col("_item.dateRange.endDate")).alias("end_date"),
         F.col("_item.dateRange.endDate").alias("_end_text"),
     )
+
+
+def read_catalog(spark: SparkSession, path: str, kind: str, fmt: str = "json") -> DataFrame:
+    """Flattened listing of saved catalog pages under ``path``: ``kind`` is
+    'profiles', 'reports' or 'files'; pages are JSON lines (one page per
+    line, with the page fields of the page tables) or Parquet."""
+    schema = {
+        PROFILES: schemas.PROFILE_PAGES,
+        REPORTS: schemas.REPORT_PAGES,
+        FILES: schemas.FILE_PAGES,
+    }[kind]
+    reader = spark.read.schema(schema)
+    pages = reader.json(path) if fmt == "json" else reader.parquet(path)
+    if kind == PROFILES:
+        return flatten_profiles(spark, pages)
+    if kind == REPORTS:
+        return flatten_reports(spark, pages)
+    return flatten_files(spark, pages).drop("_end_text")

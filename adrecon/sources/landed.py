@@ -204,3 +204,28 @@ def validate_reports(files: DataFrame) -> DataFrame:
         match.alias("totals_match"),
     )
 
+
+
+def read_delivery_report(
+    spark: SparkSession,
+    path: str,
+    head_lines: int = REPORT_HEAD_LINES,
+    tail_lines: int = REPORT_TAIL_LINES,
+    by_content: bool = False,
+) -> DataFrame:
+    """Typed delivery rows of the raw report files under ``path``.
+
+    By default each file is read whole and its head and tail lines dropped
+    by position.  ``by_content=True`` reads the files as splittable text, so
+    a huge file is parsed by many tasks, and keeps the lines that start with
+    a valid date instead.  ``file_id`` is the file's path.
+    """
+    if by_content:
+        return parse_report_lines(read_report_lines(spark, path))
+    return parse_delivery_reports(read_raw_files(spark, path), head_lines, tail_lines)
+
+
+def read_plan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Typed plan rows of the plan export files under ``path`` (header line
+    skipped, fields bound by position); ``file_id`` is the file's path."""
+    return parse_plan_exports(read_raw_files(spark, path))
