@@ -290,3 +290,55 @@ def plan_delivery_coverage(enriched: DataFrame, costed: DataFrame) -> DataFrame:
         F.coalesce("rows", F.lit(0)).alias("rows"),
         F.coalesce("matched_rows", F.lit(0)).alias("matched_rows"),
     )
+
+
+def package_child_split(flat_plan: DataFrame, costed: DataFrame) -> DataFrame:
+    """How each flat package-month's fee was billed through its children.
+
+    For every (package, month) with flat child rows in the plan: the
+    package's monthly fee (the children's inherited planned cost), the
+    package's child count as the pricing rules use it (all months), the
+    child rows planned that month, how many of them delivered, the cost
+    billed through them, and the part of the fee never billed (children
+    without delivery days, or without an ad-server id, never accrue).
+    """
+    children = flat_plan.filter(
+        (enum_text("package_type") == "child")
+        & (enum_text("cost_method") == "flat")
+        & F.col("package_id").isNotNull()
+    )
+    counts = flat_plan.filter(F.col("package_id").isNotNull()).groupBy(
+        F.col("package_id").alias("_c_pkg")
+    ).agg(F.count(F.lit(1)).alias("child_num"))
+    planned = children.groupBy("package_id", "month").agg(
+        F.max("planned_cost").alias("planned_fee"),
+        F.count(F.lit(1)).alias("children_in_month"),
+    )
+    billed = (
+        costed.filter(
+            (enum_text("plan_package_type") == "child")
+            & (enum_text("plan_cost_method") == "flat")
+            & F.col("plan_package_id").isNotNull()
+        )
+        .groupBy(F.col("plan_package_id").alias("_b_pkg"), F.col("del_month").alias("_b_month"))
+        .agg(
+            F.sum("delivered_cost").cast(TOTAL_COST).alias("billed_cost"),
+            F.count_distinct("plan_placement_number").alias("children_delivering"),
+        )
+    )
+    joined = planned.join(counts, planned["package_id"] == counts["_c_pkg"], "left").join(
+        billed,
+        (planned["package_id"] == billed["_b_pkg"]) & (planned["month"] == billed["_b_month"]),
+        "left",
+    )
+    billed_cost = F.coalesce(F.col("billed_cost"), F.lit(0).cast(TOTAL_COST))
+    return joined.select(
+        "package_id",
+        "month",
+        "planned_fee",
+        "child_num",
+        "children_in_month",
+        F.coalesce(F.col("children_delivering"), F.lit(0)).alias("children_delivering"),
+        billed_cost.alias("billed_cost"),
+        (F.col("planned_fee") - billed_cost).cast(TOTAL_COST).alias("unbilled_cost"),
+    )

@@ -164,3 +164,9 @@ def plan_delivery_coverage(spark: SparkSession, tables_dir: str, client=CLIENT,
     """Planned placements delivered, and delivery rows matched, per month."""
     enriched = costing.plan_enrich(spark, tables_dir, client, since, as_of, "all")
     return reports.plan_delivery_coverage(enriched, _costed(spark, tables_dir, client, since, as_of))
+
+
+def package_child_split(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
+    """Each flat package-month's fee as billed through its children."""
+    flat = costing.flat_plan(spark, tables_dir, client, since, as_of)
+    return reports.package_child_split(flat, _costed(spark, tables_dir, client, since, as_of))

@@ -263,3 +263,28 @@ SELECT coalesce(p.month, r.month) AS month, coalesce(p.planned_placements, 0) AS
        coalesce(p.delivered_placements, 0) AS delivered_placements,
        coalesce(r.rows, 0) AS rows, coalesce(r.matched_rows, 0) AS matched_rows
 FROM plan_side p FULL JOIN rows_side r ON r.month = p.month"""
+
+PACKAGE_CHILD_SPLIT_SQL = COSTED_WITH + """,
+children AS (
+  SELECT package_id, month, max(planned_cost) AS planned_fee, count(*) AS children_in_month
+  FROM plan
+  WHERE lower(rtrim(package_type)) = 'child' AND lower(rtrim(cost_method)) = 'flat'
+    AND package_id IS NOT NULL
+  GROUP BY package_id, month),
+package_counts AS (
+  SELECT package_id, count(*) AS child_num FROM plan WHERE package_id IS NOT NULL
+  GROUP BY package_id),
+billed AS (
+  SELECT plan_package_id, del_month, CAST(sum(delivered_cost) AS DECIMAL(38,6)) AS billed_cost,
+         count(DISTINCT plan_placement_number) AS children_delivering
+  FROM costed
+  WHERE lower(rtrim(plan_package_type)) = 'child' AND lower(rtrim(plan_cost_method)) = 'flat'
+    AND plan_package_id IS NOT NULL
+  GROUP BY plan_package_id, del_month)
+SELECT c.package_id, c.month, c.planned_fee, k.child_num, c.children_in_month,
+       coalesce(b.children_delivering, 0) AS children_delivering,
+       CAST(coalesce(b.billed_cost, 0) AS DECIMAL(38,6)) AS billed_cost,
+       CAST(c.planned_fee - coalesce(b.billed_cost, 0) AS DECIMAL(38,6)) AS unbilled_cost
+FROM children c
+LEFT JOIN package_counts k ON k.package_id = c.package_id
+LEFT JOIN billed b ON b.plan_package_id = c.package_id AND b.del_month = c.month"""

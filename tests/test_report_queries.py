@@ -31,6 +31,7 @@ CASES = [
     ("daily_impression_anomalies", sql.DAILY_IMPRESSION_ANOMALIES_SQL),
     ("campaign_month_cost", sql.CAMPAIGN_MONTH_COST_SQL),
     ("plan_delivery_coverage", sql.PLAN_DELIVERY_COVERAGE_SQL),
+    ("package_child_split", sql.PACKAGE_CHILD_SPLIT_SQL),
 ]
 
 
