@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from adrecon.operators import costing, delivery as dlv, plan
 from adrecon.plans.defaults import AS_OF, CLIENT, SINCE, read
+from adrecon.sinks.tables import table_exists
 
 TABLES = [
     "placements",
@@ -35,11 +36,10 @@ def register_views(
     preceded by ``prefix``); returns the names registered."""
     names = []
     for name in TABLES:
-        try:
-            df = read(spark, tables_dir, name)
-        except Exception:
+        path = "{0}/{1}.parquet".format(tables_dir.rstrip("/"), name)
+        if not table_exists(spark, path):
             continue
-        df.createOrReplaceTempView(prefix + name)
+        read(spark, tables_dir, name).createOrReplaceTempView(prefix + name)
         names.append(prefix + name)
     flat = plan.build_plan(read(spark, tables_dir, "placements"), client, as_of, since=since)
     delivery = read(spark, tables_dir, "delivery")
