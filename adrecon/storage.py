@@ -17,21 +17,23 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up locally if unset."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR_KEY, None) or context.getCheckpointDir()
     if root:
+        if context.getCheckpointDir() is None:
+            # Set at runtime rather than at start-up: reliable checkpoints
+            # need the folder registered with the context as well.
+            context.setCheckpointDir(root)
         return root
-    master = spark.sparkContext.master
+    master = context.master
     if not master.startswith("local"):
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster; "
             "jobs keep their tables and stream checkpoints there"
         )
     root = tempfile.mkdtemp(prefix="adrecon-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    return root
+    context.setCheckpointDir(root)
+    return context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
