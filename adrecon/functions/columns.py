@@ -59,8 +59,10 @@ def parse_money(text) -> Column:
 
 
 def parse_date(text) -> Column:
-    """'yyyy-MM-dd' text to DATE; invalid calendar dates give NULL."""
-    return F.try_to_date(_col(text), "yyyy-MM-dd")
+    """Text written exactly 'yyyy-MM-dd' to DATE; any other form and invalid
+    calendar dates give NULL."""
+    text = _col(text)
+    return F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def report_file_name(file_id, file_name, fmt) -> Column:

@@ -1,6 +1,8 @@
-"""Reference SQL (DuckDB dialect) for the catalog jobs, over views named
-like the page tables.  Listings are put in order by a recursive query over
-the page-token links, bounded by the number of stored links."""
+"""Reference SQL (DuckDB dialect) for the catalog and landed-file jobs, over views named
+like the tables.  Listings are put in order by a recursive query over the
+page-token links, bounded by the number of stored links."""
+
+from adrecon.plans.costing_sql import COST_MATCH_SQL, PLAN_PERIOD_CTES
 
 _LINKS = """links AS (
   SELECT DISTINCT 'profiles' AS kind, '' AS listing_id, request_token, next_page_token
@@ -129,3 +131,151 @@ SELECT r.profile_id, r.report_id, r.name, coalesce(s.files, 0) AS files,
        coalesce(s.available, 0) AS available, coalesce(s.processing, 0) AS processing,
        coalesce(s.failed, 0) AS failed, s.latest_available_end
 FROM reports r LEFT JOIN stats s ON s.report_id = r.report_id"""
+
+
+# --- landed files ---------------------------------------------------------
+# Lines split at LF (a CR before it dropped, a final line break starting no
+# line).  A CSV field is a quoted run with doubled quotes, or text up to the
+# next comma; every match carries its terminator (a comma or the end), and
+# the fields of a line end at the first match terminated by the end.
+
+_FIELD = """'("(?:[^"]|"")*"|[^,]*)(,|$)'"""
+
+
+def _lines(where):
+    return """files AS (
+  SELECT file_id, landed_at,
+         CASE WHEN content = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split_regex(regexp_replace(content, '\\r?\\n$', ''), '\\r?\\n') END AS lines
+  FROM landed_files WHERE {0}),
+numbered AS (
+  SELECT file_id, landed_at, len(lines) AS n, unnest(lines) AS line,
+         generate_subscripts(lines, 1) AS pos
+  FROM files)""".format(where)
+
+
+_SPLIT = """list_transform(
+    regexp_extract_all({line}, {p}, 1)[1:list_position(regexp_extract_all({line}, {p}, 2), '')],
+    lambda x: CASE WHEN len(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
+              THEN replace(x[2:-2], '""', '"') ELSE x END)"""
+
+
+def _fields(line):
+    return _SPLIT.format(line=line, p=_FIELD)
+
+
+def _date(x):
+    return "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({0} AS DATE) END".format(x)
+
+
+def _long(x):
+    return "TRY_CAST(regexp_extract({0}, '^(-?[0-9]+)(\\.0*)?$', 1) AS BIGINT)".format(x)
+
+
+def _money(x):
+    return "TRY_CAST({0} AS DECIMAL(18,4))".format(x)
+
+
+def _text(x):
+    return "nullif({0}, '')".format(x)
+
+
+_REPORT_COLUMNS = [
+    ("date", _date), ("campaign_id", _long), ("campaign", _text), ("placement_id", _long),
+    ("placement", _text), ("placement_cost_structure", _text), ("placement_rate", _money),
+    ("impressions", _long), ("viewable_impressions", _long), ("clicks", _long),
+    ("video_plays", _long), ("video_completions", _long), ("media_cost", _money),
+]
+
+_PLAN_COLUMNS = [
+    ("snapshot_date", _date), ("month", _text), ("publisher", _text), ("product", _text),
+    ("campaign", _text), ("placement", _text), ("placement_number", _text),
+    ("cost_method", _text), ("package_type", _text), ("package_id", _long),
+    ("adserver_placement_id", _long), ("planned_cost", _money),
+    ("planned_impressions", _long), ("placement_rate", _money),
+]
+
+
+def _bind(columns):
+    return ", ".join("{0} AS {1}".format(f("c[{0}]".format(i + 1)), name) for i, (name, f) in enumerate(columns))
+
+
+_REPORTS = "kind = 'delivery_report'"
+
+REPORT_ROWS_WITH = "WITH {0},\nrecords AS (SELECT file_id, {1} AS c FROM numbered WHERE pos >= 13 AND pos <= n - 1)\n".format(
+    _lines(_REPORTS), _fields("line")
+)
+
+REPORT_INGEST_BATCH_SQL = REPORT_ROWS_WITH + "SELECT file_id, {0} FROM records".format(_bind(_REPORT_COLUMNS))
+
+INCREMENTAL_REPORT_INGEST_SQL = REPORT_INGEST_BATCH_SQL
+
+REPORT_READ_BY_CONTENT_SQL = """WITH {0},
+records AS (SELECT file_id, {1} AS c FROM numbered)
+SELECT file_id, {2} FROM records WHERE {3} IS NOT NULL""".format(
+    _lines(_REPORTS), _fields("line"), _bind(_REPORT_COLUMNS), _date("c[1]")
+)
+
+PLAN_ROWS_CTE = """{0},
+plan_records AS (SELECT file_id, {1} AS c FROM numbered WHERE pos >= 2),
+plan_rows AS (SELECT file_id, {2} FROM plan_records)""".format(
+    _lines("kind = 'plan_export'"), _fields("line"), _bind(_PLAN_COLUMNS)
+)
+
+PLAN_CSV_READ_SQL = "WITH {0}\nSELECT * FROM plan_rows".format(PLAN_ROWS_CTE)
+
+PLAN_LATEST_SNAPSHOT_SQL = """WITH {0},
+newest AS (SELECT month, max(snapshot_date) AS s FROM plan_rows
+           WHERE snapshot_date IS NOT NULL GROUP BY month)
+SELECT p.* EXCLUDE (file_id) FROM plan_rows p JOIN newest n
+  ON n.month = p.month AND n.s = p.snapshot_date""".format(PLAN_ROWS_CTE)
+
+_VALUE = "CASE WHEN coalesce({0}, '') = '' THEN 0 ELSE {1} END"
+
+REPORT_FILE_VALIDATION_SQL = """WITH {lines},
+parsed AS (
+  SELECT file_id, n, pos, line, {fields} AS c,
+         len(regexp_extract_all(line, {p}, 1)[1:list_position(regexp_extract_all(line, {p}, 2), '')])
+           AS field_count
+  FROM numbered),
+per_file AS (
+  SELECT f.file_id, len(f.lines) AS n,
+         bool_or(p.pos = 12 AND p.field_count = 13 AND p.c[1] = 'Date') AS header_ok,
+         bool_or(p.pos = len(f.lines) AND starts_with(coalesce(p.c[1], ''), 'Grand Total')) AS total_last,
+         bool_or(p.pos >= 13 AND p.pos <= len(f.lines) - 1 AND {data_value} IS NULL) AS bad_value,
+         sum(CASE WHEN p.pos >= 13 AND p.pos <= len(f.lines) - 1 THEN {data_value} END) AS data_sum,
+         max(CASE WHEN p.pos = len(f.lines) THEN {data_value} END) AS total_value
+  FROM files f LEFT JOIN parsed p ON p.file_id = f.file_id
+  GROUP BY f.file_id, len(f.lines))
+SELECT file_id, CAST(n AS INTEGER) AS lines, CAST(greatest(n - 13, 0) AS INTEGER) AS data_rows,
+       coalesce(header_ok, false) AS header_ok,
+       n >= 13 AND coalesce(total_last, false) AS total_ok,
+       n >= 13 AND coalesce(total_last, false) AND NOT coalesce(bad_value, false)
+         AND coalesce(total_value = coalesce(data_sum, 0), false) AS totals_match
+FROM per_file""".format(
+    lines=_lines(_REPORTS),
+    fields=_fields("line"),
+    p=_FIELD,
+    data_value=_VALUE.format("p.c[8]", _long("p.c[8]")),
+)
+
+STREAMING_REPORT_VALIDATION_SQL = REPORT_FILE_VALIDATION_SQL
+
+_LATEST_DAY = """(SELECT max(CAST(timezone('UTC', landed_at) AS DATE)) FROM landed_files
+                  WHERE kind = 'delivery_report')"""
+
+DAILY_REFRESH_SQL = """WITH {0},
+records AS (SELECT file_id, {1} AS c FROM numbered WHERE pos >= 13 AND pos <= n - 1)
+SELECT file_id, {2} FROM records""".format(
+    _lines(_REPORTS + " AND CAST(timezone('UTC', landed_at) AS DATE) = " + _LATEST_DAY),
+    _fields("line"),
+    _bind(_REPORT_COLUMNS),
+)
+
+# The daily cost job prices all delivery against the stored plan: every
+# plan export's rows, all snapshots together.
+DAILY_COST_MATCH_SQL = COST_MATCH_SQL.replace(
+    PLAN_PERIOD_CTES,
+    PLAN_ROWS_CTE + ",\nplan AS (SELECT * EXCLUDE (file_id) FROM plan_rows)",
+    1,
+)
