@@ -89,21 +89,28 @@ def forecast_month_end(
 
 def delivery_profiles(delivery: DataFrame, zero_cost_share: float = ZERO_COST_SHARE) -> DataFrame:
     """Per ad-server placement: its dominant reported cost structure (most
-    rows; ties to the alphabetically first) and whether its media cost is
-    mostly zero."""
-    structure = enum_text("placement_cost_structure")
+    rows; ties to the alphabetically first; NULL reads 'unknown') and whether
+    its media cost is mostly zero.
+
+    Counts per (placement, structure) are a partial aggregate; the window
+    that picks the dominant one sees a handful of rows per placement.
+    """
+    structure = F.coalesce(enum_text("placement_cost_structure"), F.lit("unknown"))
     per_structure = (
         delivery.filter(F.col("placement_id").isNotNull())
-        .groupBy("placement_id", structure.alias("structure"))
+        .groupBy("placement_id", structure.alias("delivery_structure"))
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("media_cost") == 0).alias("zero"))
     )
-    return per_structure.groupBy("placement_id").agg(
-        F.max_by(
-            F.coalesce(F.col("structure"), F.lit("unknown")),
-            F.struct(F.col("n"), F.negative(F.ascii(F.coalesce(F.col("structure"), F.lit("~"))))),
-        ).alias("delivery_structure"),
-        ((F.sum("zero") / F.sum("n")) > zero_cost_share).alias("zero_cost"),
+    placement = Window.partitionBy("placement_id")
+    ranked = per_structure.select(
+        "placement_id",
+        "delivery_structure",
+        F.row_number().over(placement.orderBy(F.desc("n"), F.asc("delivery_structure"))).alias("_rank"),
+        ((F.sum("zero").over(placement) / F.sum("n").over(placement)) > zero_cost_share).alias(
+            "zero_cost"
+        ),
     )
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 
 def learn_cost_methods(labelled: DataFrame, profiles: DataFrame) -> DataFrame:

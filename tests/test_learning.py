@@ -9,9 +9,11 @@ from collections import defaultdict
 
 import brute
 import pyspark.sql.functions as F
+import pytest
+from conftest import assert_same_rows
 
 from adrecon.operators import learning
-from adrecon.plans import reports
+from adrecon.plans import learning_sql, reports
 
 
 def test_forecast_matches_plain_python(spark, sf01):
@@ -77,3 +79,13 @@ def test_cost_method_suggestions_on_held_out_placements(spark, sf01):
     majority = max(statistics.multimode(m for _, m in truth.items()), key=lambda x: x)
     baseline = sum(m == majority for m in truth.values()) / len(truth)
     assert accuracy > baseline
+
+
+@pytest.mark.parametrize("name,reference", [
+    ("month_end_delivery_forecast", learning_sql.MONTH_END_DELIVERY_FORECAST_SQL),
+    ("cost_method_inference", learning_sql.COST_METHOD_INFERENCE_SQL),
+])
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_matches_reference_sql(spark, request, folder, name, reference):
+    tables_dir = request.getfixturevalue(folder)
+    assert_same_rows(getattr(reports, name)(spark, tables_dir), reference, tables_dir)
