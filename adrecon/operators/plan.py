@@ -297,7 +297,7 @@ def change_history(stored: DataFrame) -> DataFrame:
     ).withColumnRenamed("snapshot_date", "_last_seen")
     w = Window.partitionBy(*key).orderBy("snapshot_date")
     ordered = per_snapshot.withColumn("_prev", F.lag("_terms").over(w))
-    starts = ordered.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("_terms")))
+    starts = ordered.filter(~F.col("_prev").eqNullSafe(F.col("_terms")))
     versions = starts.withColumn("_next_start", F.lead("snapshot_date").over(w))
     last_seen = per_snapshot.groupBy(*key).agg(F.max("snapshot_date").alias("_last_seen"))
     dropped = last_seen.join(following, ["month", "_last_seen"], "left")

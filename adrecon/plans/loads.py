@@ -117,14 +117,27 @@ def refresh_cost_incrementally(
 
     Touched keys are the (placement, month) pairs of the new rows; only they
     are recomputed, over all their delivery, and merged into the table
-    (partitioned by month).  The new mark is stored after the merge, so a
-    rerun with the same mark recomputes the same keys to the same rows.
-    Returns the new mark.
+    (partitioned by month).  The new mark is the newest load time seen and
+    is stored after the merge, so a rerun with the same mark recomputes the
+    same keys to the same rows.  The merged partitions are staged under the
+    starting mark: if a run died while swapping them in, the next run first
+    finishes that swap and stores the mark it had reached.  Returns the new
+    mark.
     """
     mark_path = join_path(target, "_high_water_mark")
     data_path = join_path(target, "rows")
-    mark = read_mark(spark, mark_path)
-    new_rows = delivery if mark is None else delivery.filter(F.col("loaded_at") > F.lit(mark))
+    mark_us = read_mark_micros(spark, mark_path)
+    staging = join_path(target, "_merge_staging", "from-{0}".format("start" if mark_us is None else mark_us))
+    interrupted = tables.complete_attempt(spark, staging)
+    if interrupted is not None:
+        tables.swap_in(spark, interrupted, data_path, COST_MATCH, COST_MONTH_PARTITION)
+        reached = int(interrupted.rstrip("/").rsplit("/", 1)[1].split("-")[1])
+        write_mark_micros(spark, mark_path, reached)
+        return read_mark(spark, mark_path)
+    newest_us = delivery.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    if newest_us is None or (mark_us is not None and newest_us <= mark_us):
+        return read_mark(spark, mark_path)
+    new_rows = delivery if mark_us is None else delivery.filter(F.unix_micros("loaded_at") > F.lit(mark_us))
     touched = new_rows.select(
         F.col("placement_id").alias("del_placement_id"), month_label("date").alias("del_month")
     ).distinct()
@@ -145,12 +158,19 @@ def refresh_cost_incrementally(
         ["del_placement_id", "del_month"],
         COST_MONTH_PARTITION,
         delete_keys=touched,
+        staging=staging,
+        tag=str(newest_us),
     )
-    newest = delivery.agg(F.max("loaded_at")).first()[0]
-    if newest is not None and (mark is None or newest > mark):
-        write_mark(spark, mark_path, newest)
-        return newest
-    return mark
+    write_mark_micros(spark, mark_path, newest_us)
+    return read_mark(spark, mark_path)
+
+
+def read_mark_micros(spark: SparkSession, path: str) -> int | None:
+    """The stored high-water mark in microseconds since the epoch, or None
+    before the first run."""
+    if not tables.table_exists(spark, path):
+        return None
+    return spark.read.parquet(path).agg(F.max(F.unix_micros("mark"))).first()[0]
 
 
 def read_mark(spark: SparkSession, path: str) -> datetime | None:
@@ -166,6 +186,12 @@ def write_mark(spark: SparkSession, path: str, mark: datetime) -> None:
     spark.createDataFrame([(mark,)], "mark timestamp").coalesce(1).write.mode("append").parquet(path)
 
 
+def write_mark_micros(spark: SparkSession, path: str, micros: int) -> None:
+    """``write_mark`` for a mark given in microseconds since the epoch."""
+    mark = spark.range(1).select(F.timestamp_micros(F.lit(micros)).alias("mark"))
+    mark.coalesce(1).write.mode("append").parquet(path)
+
+
 def quarantine_delivery(delivery: DataFrame, clean_target: str, quarantine_target: str) -> DataFrame:
     """Tag each row with the first rule it breaks; append clean rows to the
     delivery table and quarantined rows, with their reason, to the

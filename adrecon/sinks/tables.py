@@ -75,30 +75,73 @@ def merge_by_key(
     keys: list[str],
     partition_by: list[str],
     delete_keys: DataFrame | None = None,
+    staging: str | None = None,
+    tag: str = "",
 ) -> None:
     """Upsert: stored rows whose ``keys`` appear in ``updates`` (or in
     ``delete_keys``) are replaced by the update rows.
 
     Each key must lie within one partition value (the partition columns are
     part of, or determined by, the key).
+
+    The merged partitions are first written completely to a staging folder,
+    then swapped in.  Pass a ``staging`` folder that is stable across retries
+    of the same update (for a stream, one per batch id): a retry after a
+    failure during the swap then reuses the complete staged rows instead of
+    re-reading partitions the failed swap may already have emptied.  ``tag``
+    is recorded in the staged folder's name (see ``complete_attempt``).
     """
+    if staging:
+        interrupted = complete_attempt(spark, staging)
+        if interrupted is not None:
+            swap_in(spark, interrupted, path, schema, partition_by)
+            return
+    merged = _merged_partitions(spark, updates, path, schema, keys, partition_by, delete_keys)
+    if merged is None:
+        return
+    root = staging or join_path(checkpoint_root(spark), "staging")
+    staged = join_path(root, "attempt-{0}-{1}".format(tag, uuid.uuid4().hex))
+    merged.write.mode("errorifexists").parquet(staged)
+    swap_in(spark, staged, path, schema, partition_by)
+    # Once swapped in, the table itself is consistent again: a retry can
+    # recompute from it, so the staged copy made by this call can go.
+    _remove(spark, staged)
+
+
+def swap_in(spark: SparkSession, staged: str, path: str, schema: StructType, partition_by: list[str]) -> None:
+    """Replace the table's partitions with the staged merged partitions."""
+    replace_partitions(spark.read.schema(schema).parquet(staged), path, partition_by)
+
+
+def _merged_partitions(spark, updates, path, schema, keys, partition_by, delete_keys):
     replaced = updates.select(*keys) if delete_keys is None else delete_keys.select(*keys)
     replaced = replaced.unionByName(updates.select(*keys)).distinct()
     # The touched partition values are few (at most one per partition of the
     # table), so they come back as a list and prune the scan statically.
     touched = [tuple(r) for r in replaced.select(*partition_by).distinct().collect()]
     if not touched:
-        return
+        return None
     stored = read_table(spark, path, schema)
     in_touched = stored.filter(_partition_filter(partition_by, touched))
     kept = in_touched.join(
         replaced, [in_touched[k].eqNullSafe(replaced[k]) for k in keys], "left_anti"
     )
-    merged = kept.select(*schema.fieldNames()).unionByName(updates.select(*schema.fieldNames()))
-    staging = join_path(checkpoint_root(spark), "staging-" + uuid.uuid4().hex)
-    merged.write.mode("errorifexists").parquet(staging)
-    replace_partitions(spark.read.schema(schema).parquet(staging), path, partition_by)
-    _remove(spark, staging)
+    return kept.select(*schema.fieldNames()).unionByName(updates.select(*schema.fieldNames()))
+
+
+def complete_attempt(spark: SparkSession, staging: str) -> str | None:
+    """A fully written attempt folder under ``staging``, if any; its name is
+    ``attempt-<tag>-<id>``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    for status in fs.listStatus(root):
+        attempt = status.getPath()
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt, "_SUCCESS")):
+            return attempt.toString()
+    return None
 
 
 def _partition_filter(partition_by: list[str], values: list[tuple]):

@@ -49,7 +49,9 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_path(root: str, name: str) -> str:
-    if "://" in root:
-        return root.rstrip("/") + "/" + name
-    return os.path.join(root, name)
+def join_path(root: str, *names: str) -> str:
+    """``root`` with ``names`` appended, for local paths and URIs alike."""
+    path = root
+    for name in names:
+        path = path.rstrip("/") + "/" + name if "://" in path else os.path.join(path, name)
+    return path

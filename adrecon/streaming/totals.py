@@ -21,6 +21,7 @@ from adrecon.operators.delivery import MEASURES, ROLLUP_KEYS, exclude_campaigns
 from adrecon.functions import month_label, utc_date
 from adrecon.schemas import COST_MATCH, SUMMED_MONEY
 from adrecon.sinks import tables
+from adrecon.storage import join_path
 
 DAILY_TOTALS = StructType(
     [
@@ -49,6 +50,11 @@ LATE_AFTER_DAYS = 7
 COST_KEY = ["del_" + k for k in ROLLUP_KEYS]
 
 
+def _batch_staging(checkpoint: str, batch_id: int) -> str:
+    """Staging folder of one micro-batch's merge, stable across its retries."""
+    return join_path(checkpoint, "merge-staging", "batch-{0}".format(batch_id))
+
+
 def _upsert_stream(
     updates: DataFrame,
     target: str,
@@ -80,7 +86,8 @@ def daily_totals_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows, staging = tables.stage(batch)
         tables.merge_by_key(
-            batch.sparkSession, rows, target, DAILY_TOTALS, ["date", "placement_id"], ["date"]
+            batch.sparkSession, rows, target, DAILY_TOTALS, ["date", "placement_id"], ["date"],
+            staging=_batch_staging(checkpoint, batch_id),
         )
         tables.unstage(batch.sparkSession, staging)
 
@@ -102,7 +109,10 @@ def late_row_audit_stream(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows, staging = tables.stage(batch)
-        tables.merge_by_key(batch.sparkSession, rows, target, LATE_ROWS, ["load_day"], ["load_day"])
+        tables.merge_by_key(
+            batch.sparkSession, rows, target, LATE_ROWS, ["load_day"], ["load_day"],
+            staging=_batch_staging(checkpoint, batch_id),
+        )
         tables.unstage(batch.sparkSession, staging)
 
     return _upsert_stream(audit, target, checkpoint, merge, available_now)
@@ -131,7 +141,8 @@ def cost_match_stream(
         priced = costing.price(costing.match_plan(rows, enriched_plan))
         changed = rows.select(*[F.col(k).alias("del_" + k) for k in ROLLUP_KEYS])
         tables.merge_by_key(
-            batch.sparkSession, priced, target, COST_MATCH, COST_KEY, ["del_date"], delete_keys=changed
+            batch.sparkSession, priced, target, COST_MATCH, COST_KEY, ["del_date"],
+            delete_keys=changed, staging=_batch_staging(checkpoint, batch_id),
         )
         tables.unstage(batch.sparkSession, staging)
 
