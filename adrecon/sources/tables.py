@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adrecon.operators.plan import INTERACTIVE, scope_placements
 from adrecon.schemas import PLACEMENTS
+from adrecon.storage import materialize
 
 
 def read_planning_view(
@@ -32,11 +33,18 @@ def read_planning_view(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int = 1,
+    snapshot: bool = True,
     **jdbc_options,
 ) -> DataFrame:
     """Scoped placement rows (client, medium, months from ``since``) of the
     planning view at ``source``: a Parquet path, or a JDBC URL with
-    ``fmt='jdbc'`` and the view's name in ``table``."""
+    ``fmt='jdbc'`` and the view's name in ``table``.
+
+    The plan is built from the scoped rows twice (packages and the rest).
+    A live database could change between those reads, so with ``snapshot``
+    the JDBC rows are read once and kept as a reliable checkpoint in the
+    shared checkpoint folder; both reads then see the same rows.
+    """
     if fmt == "parquet":
         view = spark.read.schema(PLACEMENTS).parquet(source)
         return scope_placements(view, client, since=since, media=media)
@@ -64,6 +72,7 @@ def read_planning_view(
         & (F.col("media_name") == F.lit(media))
         & (F.col("plan_month") >= F.lit(since))
     )
-    return scoped.select(
+    typed = scoped.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in PLACEMENTS.fields]
     )
+    return materialize(typed) if snapshot else typed
