@@ -279,3 +279,46 @@ DAILY_COST_MATCH_SQL = COST_MATCH_SQL.replace(
     PLAN_ROWS_CTE + ",\nplan AS (SELECT * EXCLUDE (file_id) FROM plan_rows)",
     1,
 )
+
+# Versions of each placement-month's planned terms across plan snapshots.
+PLAN_CHANGE_HISTORY_SQL = """WITH {plan_rows},
+snaps AS (SELECT * EXCLUDE (file_id) FROM plan_rows WHERE snapshot_date IS NOT NULL),
+per_snapshot AS (
+  SELECT month, adserver_placement_id, placement_number, snapshot_date,
+         list_sort(list(DISTINCT {{'cost_method': cost_method, 'package_type': package_type,
+                                   'package_id': package_id, 'planned_cost': planned_cost,
+                                   'planned_impressions': planned_impressions,
+                                   'placement_rate': placement_rate}})) AS terms
+  FROM snaps GROUP BY month, adserver_placement_id, placement_number, snapshot_date),
+ordered AS (
+  SELECT *, lag(terms) OVER (PARTITION BY month, adserver_placement_id, placement_number
+                             ORDER BY snapshot_date) AS prev
+  FROM per_snapshot),
+versions AS (
+  SELECT *, lead(snapshot_date) OVER (PARTITION BY month, adserver_placement_id, placement_number
+                                      ORDER BY snapshot_date) AS next_start
+  FROM ordered WHERE prev IS DISTINCT FROM terms),
+following AS (
+  SELECT month, snapshot_date AS last_seen,
+         lead(snapshot_date) OVER (PARTITION BY month ORDER BY snapshot_date) AS dropped_at
+  FROM (SELECT DISTINCT month, snapshot_date FROM snaps)),
+last_seen AS (
+  SELECT month, adserver_placement_id, placement_number, max(snapshot_date) AS last_seen
+  FROM per_snapshot GROUP BY month, adserver_placement_id, placement_number),
+dropped AS (
+  SELECT l.*, f.dropped_at FROM last_seen l
+  LEFT JOIN following f ON f.month = l.month AND f.last_seen = l.last_seen),
+exploded AS (
+  SELECT v.month, v.adserver_placement_id, v.placement_number, v.snapshot_date AS valid_from,
+         CASE WHEN v.next_start IS NOT NULL THEN v.next_start ELSE d.dropped_at END AS valid_to,
+         v.next_start IS NULL AND d.dropped_at IS NULL AS is_current,
+         v.next_start IS NULL AND d.dropped_at IS NOT NULL AS removed,
+         unnest(v.terms) AS t
+  FROM versions v LEFT JOIN dropped d
+    ON d.month IS NOT DISTINCT FROM v.month
+   AND d.adserver_placement_id IS NOT DISTINCT FROM v.adserver_placement_id
+   AND d.placement_number IS NOT DISTINCT FROM v.placement_number)
+SELECT month, adserver_placement_id, placement_number, valid_from, valid_to, is_current, removed,
+       t.cost_method, t.package_type, t.package_id, t.planned_cost, t.planned_impressions,
+       t.placement_rate
+FROM exploded""".format(plan_rows=PLAN_ROWS_CTE)

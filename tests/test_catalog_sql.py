@@ -35,6 +35,7 @@ FILE_CASES = [
     ("daily_cost_match", "loads", sql.DAILY_COST_MATCH_SQL),
     ("incremental_report_ingest", "streams", sql.INCREMENTAL_REPORT_INGEST_SQL),
     ("streaming_report_validation", "streams", sql.STREAMING_REPORT_VALIDATION_SQL),
+    ("plan_change_history", "files", sql.PLAN_CHANGE_HISTORY_SQL),
 ]
 
 
