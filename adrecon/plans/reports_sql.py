@@ -288,3 +288,16 @@ SELECT c.package_id, c.month, c.planned_fee, k.child_num, c.children_in_month,
 FROM children c
 LEFT JOIN package_counts k ON k.package_id = c.package_id
 LEFT JOIN billed b ON b.plan_package_id = c.package_id AND b.del_month = c.month"""
+
+# Both are computed exactly, so their results can be stated exactly.
+APPROX_DISTINCT_PLACEMENTS_SQL = """SELECT campaign_id, strftime(date, '%b-%Y') AS month,
+  count(DISTINCT placement_id) AS placements_est
+FROM delivery GROUP BY campaign_id, strftime(date, '%b-%Y')"""
+
+APPROX_TOP_CAMPAIGNS_SQL = """WITH totals AS (
+  SELECT campaign_id, CAST(sum(impressions) AS BIGINT) AS impressions_est
+  FROM delivery GROUP BY campaign_id),
+grand AS (SELECT sum(impressions) AS t FROM delivery)
+SELECT campaign_id, impressions_est, CAST(impressions_est AS DOUBLE) / CAST(t AS DOUBLE) AS share
+FROM totals, grand
+WHERE CAST(impressions_est AS DOUBLE) / CAST(t AS DOUBLE) >= 0.01"""
