@@ -56,7 +56,12 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd():
-    return data_dir("odd")
+    """The small tables with NULLs, repeated rows and repeated keys, kept
+    beside the scale-factor folders."""
+    path = data_dir("odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale-factor folders")
+    return path
 
 
 def duck(tables_dir: str):
