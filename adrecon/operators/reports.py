@@ -342,3 +342,19 @@ def package_child_split(flat_plan: DataFrame, costed: DataFrame) -> DataFrame:
         billed_cost.alias("billed_cost"),
         (F.col("planned_fee") - billed_cost).cast(TOTAL_COST).alias("unbilled_cost"),
     )
+
+
+def placement_day_cost(costed: DataFrame) -> DataFrame:
+    """One row per placement and day: priced cost, media cost, impressions
+    and clicks summed over the day's cost-match rows (renamed or re-rated
+    roll-up rows merged), with counts of priced and unpriced rows."""
+    return costed.groupBy(
+        F.col("del_placement_id").alias("placement_id"), F.col("del_date").alias("date")
+    ).agg(
+        F.sum("delivered_cost").cast(TOTAL_COST).alias("delivered_cost"),
+        F.sum("del_media_cost").cast(TOTAL_MONEY).alias("media_cost"),
+        F.sum("del_impressions").alias("impressions"),
+        F.sum("del_clicks").alias("clicks"),
+        F.count("delivered_cost").alias("priced_rows"),
+        F.count_if(F.col("delivered_cost").isNull()).alias("unpriced_rows"),
+    )

@@ -170,3 +170,8 @@ def package_child_split(spark: SparkSession, tables_dir: str, client=CLIENT, sin
     """Each flat package-month's fee as billed through its children."""
     flat = costing.flat_plan(spark, tables_dir, client, since, as_of)
     return reports.package_child_split(flat, _costed(spark, tables_dir, client, since, as_of))
+
+
+def placement_day_cost(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
+    """Priced cost and delivery per placement and day."""
+    return reports.placement_day_cost(_costed(spark, tables_dir, client, since, as_of))

@@ -301,3 +301,12 @@ grand AS (SELECT sum(impressions) AS t FROM delivery)
 SELECT campaign_id, impressions_est, CAST(impressions_est AS DOUBLE) / CAST(t AS DOUBLE) AS share
 FROM totals, grand
 WHERE CAST(impressions_est AS DOUBLE) / CAST(t AS DOUBLE) >= 0.01"""
+
+PLACEMENT_DAY_COST_SQL = COSTED_WITH + """SELECT del_placement_id AS placement_id, del_date AS date,
+  CAST(sum(delivered_cost) AS DECIMAL(38,6)) AS delivered_cost,
+  CAST(sum(del_media_cost) AS DECIMAL(38,4)) AS media_cost,
+  CAST(sum(del_impressions) AS BIGINT) AS impressions,
+  CAST(sum(del_clicks) AS BIGINT) AS clicks,
+  count(delivered_cost) AS priced_rows,
+  count(*) FILTER (WHERE delivered_cost IS NULL) AS unpriced_rows
+FROM costed GROUP BY del_placement_id, del_date"""

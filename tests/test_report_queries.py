@@ -32,6 +32,7 @@ CASES = [
     ("campaign_month_cost", sql.CAMPAIGN_MONTH_COST_SQL),
     ("plan_delivery_coverage", sql.PLAN_DELIVERY_COVERAGE_SQL),
     ("package_child_split", sql.PACKAGE_CHILD_SPLIT_SQL),
+    ("placement_day_cost", sql.PLACEMENT_DAY_COST_SQL),
     ("approx_distinct_placements", sql.APPROX_DISTINCT_PLACEMENTS_SQL),
     ("approx_top_campaigns", sql.APPROX_TOP_CAMPAIGNS_SQL),
 ]
