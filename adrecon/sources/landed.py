@@ -88,16 +88,24 @@ def parse_delivery_reports(
     files: DataFrame,
     head_lines: int = REPORT_HEAD_LINES,
     tail_lines: int = REPORT_TAIL_LINES,
+    spread: int | None = None,
 ) -> DataFrame:
     """Typed delivery rows of raw reports: each file's head and tail lines are
     dropped, and every line between gives one row bound by position.
 
     Empty fields are NULL, integers written '123.0' read as integers, text
     keeps case and blanks, and a field that does not parse is NULL.
+
+    A file's text is one cell, so one task splits it into lines.  When a few
+    files hold most of the rows, ``spread`` hash-distributes the lines over
+    that many partitions before the CSV parsing and typing, which are the
+    costly part; the result is the same.
     """
     lines = _exploded_lines(files).filter(
         (F.col("_pos") >= head_lines) & (F.col("_pos") < F.col("_n") - tail_lines)
     )
+    if spread:
+        lines = lines.repartition(spread, "file_id", "_pos")
     record = lines.select("file_id", csv_fields(F.col("_line"), len(REPORT_FIELDS)).alias("_r"))
     return record.select("file_id", *_bind("_r", REPORT_FIELDS))
 

@@ -8,6 +8,7 @@ import pytest
 from conftest import bag
 
 from adrecon.plans import files as jobs
+from adrecon.sources import landed
 
 FOLDERS = ["sf001", "sf01", "odd"]
 
@@ -133,3 +134,10 @@ def test_freshness(spark, request, folder):
             max(avail) if avail else None,
         ))
     assert rows(jobs.report_file_freshness(spark, d)) == bag(want)
+
+
+def test_spreading_lines_keeps_the_rows(spark, odd):
+    files = landed.landed_of_kind(spark.read.parquet(odd + "/landed_files.parquet"), landed.DELIVERY_REPORT)
+    spread = landed.parse_delivery_reports(files, spread=7)
+    assert spread.rdd.getNumPartitions() == 7
+    assert rows(spread) == bag(brute.report_rows(odd))
