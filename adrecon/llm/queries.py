@@ -1,13 +1,26 @@
 """The corpus operators with production parameters, over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrecon.llm import licenses, mixing, quality, sharding, url_filter
+from adrecon.llm import (
+    byte_bpe,
+    licenses,
+    mixing,
+    permutation_index,
+    quality,
+    sharding,
+    shingle_join,
+    toxicity,
+    url_filter,
+)
 from adrecon.llm.columns import word_count
 from adrecon.storage import join_path
 
 SHARDS = 40
+VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 MIX_SHARE = 1.5
 MIX_WEIGHTS = (3, 1, 2)
 
@@ -82,3 +95,46 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     scheduled = mixing.schedule(docs, source_weights(docs), MIX_SHARE, word_count(F.col("text")))
     taken = (F.col("passes") * F.col("size")).alias("taken")
     return scheduled.select("doc_id", "size", "source_size", "target", taken, "source")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents connected by similar sets of four-word shingles."""
+    return shingle_join.link_documents(read(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document, and digests of its token ids and of the
+    bytes that they decode to."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    ranks = byte_bpe.read_ranks(os.path.join(folder, VOCABULARY))
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.expr("octet_length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector."""
+    vectors = read(spark, tables_dir, "embeddings")
+    return permutation_index.search(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def is_held_out(key: str = "doc_id") -> Column:
+    """A fifth of the documents, whose labels are never learned from."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.FactorizationMachine:
+    """The model fitted on the labels that are not held out."""
+    labels = read(spark, tables_dir, "labels").where(~is_held_out())
+    return toxicity.fit_on_labels(read(spark, tables_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic."""
+    scored = toxicity.score_texts(read(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
