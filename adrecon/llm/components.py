@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrecon.storage import materialize
+from adrecon.llm.staging import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,16 +14,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     then that label's own label, so labels travel far in few rounds.  Rounds
     stop when no label changes.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
+    both = staged(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = staged(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")))
     while True:
         near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("component").alias("near"))
-        lower = materialize(
+        lower = staged(
             labels.join(near, labels["node"] == near["a"])
             .select("node", F.least("component", "near").alias("next"), F.col("component").alias("old"))
         )
         heads = lower.select(F.col("node").alias("head"), F.col("next").alias("head_next"))
-        moved = materialize(
+        moved = staged(
             lower.join(heads, lower["next"] == heads["head"]).select("node", F.col("head_next").alias("component"), "old")
         )
         labels = moved.select("node", "component")

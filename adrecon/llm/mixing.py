@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrecon.llm.running import running_total
-from adrecon.storage import materialize
+from adrecon.llm.staging import staged
 
 MAX_PASSES = 2
 
@@ -51,7 +51,7 @@ def schedule(
     size alone, so reruns agree; repeated rows are separate documents.
     """
     spark = docs.sparkSession
-    sized = materialize(docs.select(F.col(key), F.col(source).alias("source"), size.cast("long").alias("size")))
+    sized = staged(docs.select(F.col(key), F.col(source).alias("source"), size.cast("long").alias("size")))
     totals = {row[0]: row[1] for row in sized.groupBy("source").agg(F.sum("size")).collect()}
     given = targets(totals, weights, budget_share * sum(totals.values()))
     recipe = spark.createDataFrame(

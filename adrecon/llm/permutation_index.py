@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrecon.llm.shipping import ship_package
-from adrecon.storage import materialize
+from adrecon.llm.staging import staged
 
 PIVOTS = 512
 PLACES = 48  # nearest pivots kept per vector; all others count as one place further
@@ -102,7 +102,7 @@ def search(vectors: DataFrame, is_query: Column, count: int, key: str = "vec_id"
             if len(batch):
                 yield batch.assign(pivots=list(nearest_pivots(np.stack(batch["vector"]), pivots)))
 
-    indexed = materialize(rows.mapInPandas(add_pivots, "id long, vector array<double>, asks boolean, pivots array<int>"))
+    indexed = staged(rows.mapInPandas(add_pivots, "id long, vector array<double>, asks boolean, pivots array<int>"))
     total, asking = indexed.agg(F.count("*"), F.count_if("asks")).first()
     blocks, parts = max(1, math.ceil(total / BLOCK_ROWS)), max(1, math.ceil(asking / QUERY_ROWS))
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrecon.llm.running import running_total
-from adrecon.storage import materialize
+from adrecon.llm.staging import staged
 
 PARCELS_PER_SHARD = 100
 ROW_OVERHEAD_BYTES = 16
@@ -117,7 +117,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     value = F.coalesce(F.col(text), F.lit(""))
-    sized = materialize(
+    sized = staged(
         docs.select(
             F.col(key),
             (F.octet_length(value) + ROW_OVERHEAD_BYTES).cast("long").alias("size"),

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from adrecon.llm.components import connected_components
 from adrecon.llm.shipping import ship_package
+from adrecon.llm.staging import staged
 from adrecon.llm.words import chunks, mix, shingle_sets
-from adrecon.storage import materialize
 
 BITMAP_LONGS = 8
 CELLS = 1 << 18
@@ -47,7 +47,7 @@ def _common_cells(docs: DataFrame, text: str, width: int) -> np.ndarray:
         yield pd.DataFrame({"cell": cells, "count": counts[cells]})
 
     counts = docs.select(text).mapInPandas(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
-    counts = materialize(counts)
+    counts = staged(counts)
     total = counts.agg(F.sum("count")).first()[0] or 0
     common = np.zeros(CELLS, dtype=bool)
     # Fewer than a third of all cells can pass.
@@ -114,7 +114,7 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: s
     apart = sum((F.bit_count(F.col("a_" + b).bitwiseXOR(F.col("b_" + b))) for b in BITMAP[1:]), F.bit_count(F.col("a_bits0").bitwiseXOR(F.col("b_bits0"))))
     left, right = F.col("a_n_shingles"), F.col("b_n_shingles")
     at_most = F.least(left, right, F.floor((left + right - apart) / 2))
-    likely = materialize(both.where(_can_link(left, right, at_most, percent)).select("a", "b", "a_key", "b_key"))
+    likely = staged(both.where(_can_link(left, right, at_most, percent)).select("a", "b", "a_key", "b_key"))
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -126,11 +126,11 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: s
     wanted = likely.select(F.col("a_key").alias("wanted")).union(likely.select("b_key")).distinct()
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     texts = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    arrays = materialize(texts.mapInPandas(shingles, "set_id long, shingles array<long>"))
+    arrays = staged(texts.mapInPandas(shingles, "set_id long, shingles array<long>"))
     both = likely.select("a", "b").join(_side(arrays, "a"), "a").join(_side(arrays, "b"), "b")
     overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
     linked = _can_link(F.size("a_shingles"), F.size("b_shingles"), overlap, percent)
-    return materialize(both.where(linked).select("a", "b").distinct())
+    return staged(both.where(linked).select("a", "b").distinct())
 
 
 def link_documents(
@@ -145,15 +145,15 @@ def link_documents(
     where another key can name the component.
     """
     ship_package(docs.sparkSession)
-    summary = materialize(_summarise(docs, key, text, width, percent))
+    summary = staged(_summarise(docs, key, text, width, percent))
     filled = summary.where("n_shingles > 0")
     alike = [F.min(column).alias(column) for column in ["key", "n_shingles", *BITMAP]]
-    sets = materialize(filled.groupBy("set_id").agg(*alike))
+    sets = staged(filled.groupBy("set_id").agg(*alike))
 
     posted = filled.select("set_id", "n_shingles", F.explode("tiles").alias("tile"))
     first = posted.groupBy("tile").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-    shared = materialize(first.where("first != last").select("tile", "first"))
-    members = materialize(posted.join(shared, "tile").distinct())
+    shared = staged(first.where("first != last").select("tile", "first"))
+    members = staged(posted.join(shared, "tile").distinct())
 
     def links(pairs: DataFrame) -> DataFrame:
         return _links(pairs, sets, docs, key, text, width, percent)
@@ -163,19 +163,19 @@ def link_documents(
 
     # Tiles where sets are not all connected yet: compare across groups.
     grouped = members.join(groups, members["set_id"] == groups["node"], "left")
-    grouped = materialize(grouped.select("tile", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("group")))
+    grouped = staged(grouped.select("tile", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("group")))
     mixed = grouped.groupBy("tile").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rest = materialize(grouped.join(mixed, "tile", "left_semi"))
+    rest = staged(grouped.join(mixed, "tile", "left_semi"))
     sizes = F.least("a_n_shingles", "b_n_shingles") * 100 >= percent * F.greatest("a_n_shingles", "b_n_shingles")
     left, right = _side(rest.withColumnRenamed("tile", "t"), "a"), _side(rest.withColumnRenamed("tile", "t"), "b")
     across = left.join(right, (F.col("a_t") == F.col("b_t")) & (F.col("a_group") < F.col("b_group")) & sizes)
     more = links(across.select("a", "b").distinct())
     groups = connected_components(found.union(more))
 
-    named = sets.join(groups, sets["set_id"] == groups["node"]).select("set_id", "component", "key")
-    lowest = named.groupBy("component").agg(F.min("key").alias("component_id"))
-    named = materialize(named.join(lowest, "component").select("set_id", "component_id"))
-    own = materialize(sets.select("set_id", F.col("key").alias("own_id")))
-    linked = summary.join(named, "set_id", "left").join(own, "set_id", "left")
-    smallest = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "own_id")).otherwise(F.col("key"))
+    named = sets.select("set_id", "key").join(groups, sets["set_id"] == groups["node"], "left")
+    named = staged(named.select("set_id", "key", F.coalesce("component", "set_id").alias("group")))
+    lowest = named.groupBy("group").agg(F.min("key").alias("component_id"))
+    named = staged(named.join(lowest, "group").select("set_id", "component_id"))
+    linked = summary.select("key", "n_shingles", "set_id").join(named, "set_id", "left")
+    smallest = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("key"))
     return linked.select(F.col("key").alias(key), "n_shingles", smallest.alias("component_id"))

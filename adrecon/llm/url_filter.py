@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrecon.storage import materialize
+from adrecon.llm.staging import staged
 
 BITS_PER_ENTRY = 16
 MAX_FILTER_WORDS = 1 << 20  # 8 MB; a longer list has more false positives, which the join removes
@@ -99,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     hits = possible.join(rules, ["rule_host", "rule_path"]).withColumn("rule", entry)
     longest = F.max(F.struct(F.length("rule"), F.length("rule_host"), "rule", "verdict")).alias("best")
     # Stored first, so that the join below can split a host that fills many rows.
-    judged = materialize(hits.groupBy("host", "path").agg(longest).select("host", "path", "best.rule", "best.verdict"))
+    judged = staged(hits.groupBy("host", "path").agg(longest).select("host", "path", "best.rule", "best.verdict"))
     kept = [name for name in pages.columns if name not in added]
     return pages.select(*kept, "host", "path").join(judged, ["host", "path"], "left").select(
         *kept, "host", "path", "rule", F.coalesce("verdict", F.lit(NOT_LISTED)).alias("verdict")

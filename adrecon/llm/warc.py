@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrecon.llm.running import running_total
-from adrecon.storage import materialize
+from adrecon.llm.staging import staged
 
 RANGE_BYTES = 64 * 1024
 FANOUT = 16
@@ -49,7 +49,7 @@ def lay_out(records: DataFrame, key: str, record: str = "record", archive_bytes:
     sized = records.select(F.col(key), F.octet_length(record).cast("long").alias("length"))
     total = sized.agg(F.sum("length")).first()[0] or 0
     archives = max(1, math.ceil(total / archive_bytes))
-    placed = materialize(sized.withColumn("archive", F.pmod(F.xxhash64(key), F.lit(archives))))
+    placed = staged(sized.withColumn("archive", F.pmod(F.xxhash64(key), F.lit(archives))))
     return running_total(placed, "archive", [key, "length"], F.col("length"), "offset").select(key, "archive", "offset", "length")
 
 
@@ -57,7 +57,7 @@ def record_digests(records: DataFrame, key: str, record: str = "record") -> Data
     """One row (key, archive, offset, digest) per stored record.  A record that
     is null has the digest of no bytes."""
     digest = F.sha2(F.coalesce(F.col(record), F.lit("").cast("binary")), 256)
-    return materialize(records.select(F.col(key), "archive", "offset", digest.alias("digest")))
+    return staged(records.select(F.col(key), "archive", "offset", digest.alias("digest")))
 
 
 def _combined(rows: DataFrame, node: Column, place: str) -> DataFrame:
@@ -70,9 +70,9 @@ def _combined(rows: DataFrame, node: Column, place: str) -> DataFrame:
 
 def build_tree(digests: DataFrame, levels: int) -> list[DataFrame]:
     """Tables (archive, node, digest) from the narrowest ranges to the roots."""
-    tree = [materialize(_combined(digests, F.expr("offset div {0}".format(RANGE_BYTES)), "offset"))]
+    tree = [staged(_combined(digests, F.expr("offset div {0}".format(RANGE_BYTES)), "offset"))]
     for _ in range(levels):
-        tree.append(materialize(_combined(tree[-1], F.expr("node div {0}".format(FANOUT)), "node")))
+        tree.append(staged(_combined(tree[-1], F.expr("node div {0}".format(FANOUT)), "node")))
     return tree
 
 
@@ -95,7 +95,7 @@ def audit_replicas(ours: DataFrame, theirs: DataFrame, key: str) -> DataFrame:
     while last // RANGE_BYTES >= FANOUT**levels:
         levels += 1
     our_tree, their_tree = build_tree(ours, levels), build_tree(theirs, levels)
-    suspects = materialize(_differing(our_tree[-1], their_tree[-1], ["archive", "node"]).select("archive", "node"))
+    suspects = staged(_differing(our_tree[-1], their_tree[-1], ["archive", "node"]).select("archive", "node"))
     for level in range(levels - 1, -1, -1):
         parents = suspects.withColumnRenamed("node", "parent")
 
@@ -104,7 +104,7 @@ def audit_replicas(ours: DataFrame, theirs: DataFrame, key: str) -> DataFrame:
             return nodes.withColumn("parent", parent).join(parents, ["archive", "parent"], "left_semi").drop("parent")
 
         differing = _differing(below(our_tree[level]), below(their_tree[level]), ["archive", "node"])
-        suspects = materialize(differing.select("archive", "node"))
+        suspects = staged(differing.select("archive", "node"))
 
     def suspected(digests: DataFrame) -> DataFrame:
         placed = digests.withColumn("node", F.expr("offset div {0}".format(RANGE_BYTES)))
