@@ -11,9 +11,9 @@ shingles hash there.  Every differing bit of two bitmaps is a shingle that only
 one set has, which bounds the overlap from above; pairs that pass are decided
 by intersecting the sorted sets.
 
-A tile of many near copies is not compared pair by pair: its sets are first
-compared with one of them, and afterwards only sets that no chain of links
-connects yet.
+Only connected groups are asked for, so a tile of many near copies is not
+compared pair by pair: its sets are first compared with one of them, and
+afterwards only sets that no chain of links connects yet.
 """
 
 from collections.abc import Iterator
@@ -28,7 +28,7 @@ from adrecon.llm.shipping import ship_package
 from adrecon.llm.staging import staged
 from adrecon.llm.words import chunks, mix, shingle_sets
 
-BITMAP_LONGS = 8
+BITMAP_LONGS = 32
 CELLS = 1 << 18
 BITMAP = ["bits{0}".format(i) for i in range(BITMAP_LONGS)]
 
@@ -107,14 +107,20 @@ def _side(sets: DataFrame, name: str) -> DataFrame:
     return sets.select(*[F.col(column).alias(name if column == "set_id" else name + "_" + column) for column in sets.columns])
 
 
-def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar enough."""
-    known = sets.select("set_id", "n_shingles", "key", *BITMAP)
+def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their sizes and bitmaps allow to be similar."""
+    known = sets.select("set_id", "n_shingles", *BITMAP)
     both = pairs.join(_side(known, "a"), "a").join(_side(known, "b"), "b")
-    apart = sum((F.bit_count(F.col("a_" + b).bitwiseXOR(F.col("b_" + b))) for b in BITMAP[1:]), F.bit_count(F.col("a_bits0").bitwiseXOR(F.col("b_bits0"))))
+    apart = F.lit(0)
+    for bits in BITMAP:
+        apart = apart + F.bit_count(F.col("a_" + bits).bitwiseXOR(F.col("b_" + bits)))
     left, right = F.col("a_n_shingles"), F.col("b_n_shingles")
     at_most = F.least(left, right, F.floor((left + right - apart) / 2))
-    likely = staged(both.where(_can_link(left, right, at_most, percent)).select("a", "b", "a_key", "b_key"))
+    return staged(both.where(_can_link(left, right, at_most, percent)).select("a", "b"))
+
+
+def _shingle_arrays(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """The sorted shingles of every set in ``pairs``, from one of its texts."""
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,16 +129,42 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: s
                 ids = [mix(hashes).sum(dtype=np.uint64).astype(np.int64) for hashes in found]
                 yield pd.DataFrame({"set_id": ids, "shingles": [hashes.view(np.int64) for hashes in found]})
 
-    wanted = likely.select(F.col("a_key").alias("wanted")).union(likely.select("b_key")).distinct()
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    texts = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi").select("text")
-    arrays = staged(texts.mapInPandas(shingles, "set_id long, shingles array<long>"))
-    both = likely.select("a", "b").join(_side(arrays, "a"), "a").join(_side(arrays, "b"), "b")
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    wanted = wanted.join(sets, "set_id").select(F.col("key").alias("wanted"))
+    texts = docs.join(wanted, F.col("key").eqNullSafe(F.col("wanted")), "left_semi").select("text")
+    return staged(texts.mapInPandas(shingles, "set_id long, shingles array<long>"))
+
+
+def _similar(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sets are similar enough."""
+    both = pairs.join(_side(arrays, "a"), "a").join(_side(arrays, "b"), "b")
     overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
     linked = _can_link(F.size("a_shingles"), F.size("b_shingles"), overlap, percent)
     return staged(both.where(linked).select("a", "b").distinct())
 
 
+def _still_apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs that ``links`` do not connect."""
+    groups = connected_components(links)
+    left = groups.select(F.col("node").alias("a"), F.col("component").alias("a_group"))
+    right = groups.select(F.col("node").alias("b"), F.col("component").alias("b_group"))
+    both = pairs.join(left, "a", "left").join(right, "b", "left")
+    return both.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).select("a", "b")
+
+
+def _connect(links: DataFrame, pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
+    """``links`` with enough of the similar ``pairs`` to connect whatever all
+    of them would connect.
+
+    One pair of every set is decided first; pairs that are connected by then
+    need no decision.
+    """
+    chosen = staged(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    links = staged(links.union(_similar(chosen, arrays, percent)))
+    rest = staged(_still_apart(pairs.join(chosen, ["a", "b"], "left_anti"), links))
+    return staged(links.union(_similar(rest, arrays, percent)))
+
+
 def link_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4, percent: int = 85
 ) -> DataFrame:
@@ -155,11 +187,11 @@ def link_documents(
     shared = staged(first.where("first != last").select("tile", "first"))
     members = staged(posted.join(shared, "tile").distinct())
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return _links(pairs, sets, docs, key, text, width, percent)
-
-    found = links(members.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct())
-    groups = connected_components(found)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    pairs = members.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
+    pairs = _likely(pairs.distinct(), sets, percent)
+    links = _connect(pairs.limit(0), pairs, _shingle_arrays(pairs, sets, texts, width), percent)
+    groups = connected_components(links)
 
     # Tiles where sets are not all connected yet: compare across groups.
     grouped = members.join(groups, members["set_id"] == groups["node"], "left")
@@ -167,10 +199,11 @@ def link_documents(
     mixed = grouped.groupBy("tile").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     rest = staged(grouped.join(mixed, "tile", "left_semi"))
     sizes = F.least("a_n_shingles", "b_n_shingles") * 100 >= percent * F.greatest("a_n_shingles", "b_n_shingles")
-    left, right = _side(rest.withColumnRenamed("tile", "t"), "a"), _side(rest.withColumnRenamed("tile", "t"), "b")
-    across = left.join(right, (F.col("a_t") == F.col("b_t")) & (F.col("a_group") < F.col("b_group")) & sizes)
-    more = links(across.select("a", "b").distinct())
-    groups = connected_components(found.union(more))
+    left, right = _side(rest, "a"), _side(rest, "b")
+    across = left.join(right, (F.col("a_tile") == F.col("b_tile")) & (F.col("a_group") < F.col("b_group")) & sizes)
+    pairs = _likely(across.select("a", "b").distinct(), sets, percent)
+    links = _connect(links, pairs, _shingle_arrays(pairs, sets, texts, width), percent)
+    groups = connected_components(links)
 
     named = sets.select("set_id", "key").join(groups, sets["set_id"] == groups["node"], "left")
     named = staged(named.select("set_id", "key", F.coalesce("component", "set_id").alias("group")))

@@ -2,16 +2,13 @@
 
 import atexit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from adrecon.storage import new_run_dir
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    if jvm is not None:
-        target = jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+def _remove(target, conf) -> None:
+    target.getFileSystem(conf).delete(target, True)
 
 
 def staged(df: DataFrame) -> DataFrame:
@@ -24,5 +21,7 @@ def staged(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_run_dir(spark, "staged")
     df.write.parquet(path)
-    atexit.register(_remove, spark, path)
+    context = spark.sparkContext
+    target = context._jvm.org.apache.hadoop.fs.Path(path)
+    atexit.register(_remove, target, context._jsc.hadoopConfiguration())
     return spark.read.schema(df.schema).parquet(path)
