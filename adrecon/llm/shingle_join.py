@@ -28,31 +28,29 @@ from adrecon.llm.shipping import ship_package
 from adrecon.llm.staging import staged
 from adrecon.llm.words import chunks, mix, shingle_sets
 
-BITMAP_LONGS = 32
-CELLS = 1 << 18
-BITMAP = ["bits{0}".format(i) for i in range(BITMAP_LONGS)]
+COMMON_SHARE = 0.0005  # of all documents
 
 
-def _common_cells(docs: DataFrame, text: str, width: int) -> np.ndarray:
-    """Marks the cells, of a fixed number that all shingles are hashed to,
-    that hold several times more shingles than the average cell."""
+def _common_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
+    """Sorted hashes of shingles that many documents have.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(CELLS, dtype=np.int64)
+    Each batch of documents reports what recurs in it, and the reports are
+    added up, so rarer shingles may be missed; the order of shingles decides
+    how fast links are found, not which.  The number of shingles returned is at
+    most the mean size of a set divided by ``COMMON_SHARE``.
+    """
+
+    def recurring(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for texts in chunks(batch[text]):
-                hashes = np.concatenate(shingle_sets(texts, width))
-                counts += np.bincount((hashes & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
-        cells = np.flatnonzero(counts)
-        yield pd.DataFrame({"cell": cells, "count": counts[cells]})
+            sets = [hashes for texts in chunks(batch[text]) for hashes in shingle_sets(texts, width)]
+            found, counts = np.unique(np.concatenate(sets or [np.empty(0, dtype=np.uint64)]), return_counts=True)
+            often = counts >= max(3, COMMON_SHARE * len(batch))
+            yield pd.DataFrame({"shingle": found[often].view(np.int64), "count": counts[often]})
 
-    counts = docs.select(text).mapInPandas(count, "cell long, count long").groupBy("cell").agg(F.sum("count").alias("count"))
-    counts = staged(counts)
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    common = np.zeros(CELLS, dtype=bool)
-    # Fewer than a third of all cells can pass.
-    common[[row["cell"] for row in counts.where(F.col("count") > 3 * total / CELLS + 8).select("cell").collect()]] = True
-    return common
+    least = max(20, COMMON_SHARE * docs.count())
+    counts = docs.select(text).mapInPandas(recurring, "shingle long, count long").groupBy("shingle").agg(F.sum("count").alias("count"))
+    common = counts.where(F.col("count") >= least).select("shingle").toPandas()["shingle"]
+    return np.sort(common.to_numpy(dtype=np.int64).view(np.uint64))
 
 
 def _bands(size: int, percent: int) -> range:
@@ -63,22 +61,41 @@ def _bands(size: int, percent: int) -> range:
 
 
 def _bitmap(hashes: np.ndarray) -> np.ndarray:
-    bits = (hashes >> np.uint64(40)) % np.uint64(64 * BITMAP_LONGS)
-    odd = np.bincount(bits.astype(np.int64), minlength=64 * BITMAP_LONGS) % 2
+    """Two to four bits per shingle, in a power of two of 64-bit numbers."""
+    bits = 64 << max(0, (len(hashes) // 16).bit_length())
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _tiles(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
     size = len(hashes)
-    is_common = common[(hashes & np.uint64(CELLS - 1)).astype(np.int64)]
+    is_common = np.zeros(size, dtype=bool)
+    if len(common):
+        is_common = common[np.searchsorted(common[:-1], hashes)] == hashes
     first = np.concatenate((hashes[~is_common], hashes[is_common]))[: size - -(-size * percent // 100) + 1]
     return np.concatenate([mix(first + np.uint64(band)) for band in _bands(size, percent)]).view(np.int64)
 
 
+def _differing_bits(left: Column, right: Column) -> Column:
+    """Bits in which two bitmaps differ; the longer one, of at most twice the
+    length, is folded in half first."""
+
+    def xor(a: Column, b: Column) -> Column:
+        return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+
+    length = F.least(F.size(left), F.size(right))
+
+    def folded(bitmap: Column) -> Column:
+        halves = xor(F.slice(bitmap, F.lit(1), length), F.slice(bitmap, length + 1, length))
+        return F.when(F.size(bitmap) > length, halves).otherwise(bitmap)
+
+    return F.aggregate(xor(folded(left), folded(right)), F.lit(0), lambda total, bits: total + F.bit_count(bits))
+
+
 def _summarise(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Per document: key, n_shingles, set_id (alike for equal sets), bitmap
     and tiles."""
-    common = docs.sparkSession.sparkContext.broadcast(_common_cells(docs, text, width))
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, text, width))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -90,12 +107,12 @@ def _summarise(docs: DataFrame, key: str, text: str, width: int, percent: int) -
                 begin += len(texts)
                 out["n_shingles"] = [len(hashes) for hashes in sets]
                 out["set_id"] = [mix(hashes).sum(dtype=np.uint64).astype(np.int64) for hashes in some]
-                out[BITMAP] = np.stack([_bitmap(hashes) for hashes in some])
+                out["bitmap"] = [_bitmap(hashes) for hashes in sets]
                 out["tiles"] = [_tiles(hashes, common.value, percent) if len(hashes) else [] for hashes in sets]
                 yield out
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = "key {0}, n_shingles long, set_id long, {1}, tiles array<long>".format(kind, ", ".join(b + " long" for b in BITMAP))
+    schema = "key {0}, n_shingles long, set_id long, bitmap array<long>, tiles array<long>".format(kind)
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(summarise, schema)
 
 
@@ -109,11 +126,9 @@ def _side(sets: DataFrame, name: str) -> DataFrame:
 
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that their sizes and bitmaps allow to be similar."""
-    known = sets.select("set_id", "n_shingles", *BITMAP)
+    known = sets.select("set_id", "n_shingles", "bitmap")
     both = pairs.join(_side(known, "a"), "a").join(_side(known, "b"), "b")
-    apart = F.lit(0)
-    for bits in BITMAP:
-        apart = apart + F.bit_count(F.col("a_" + bits).bitwiseXOR(F.col("b_" + bits)))
+    apart = _differing_bits(F.col("a_bitmap"), F.col("b_bitmap"))
     left, right = F.col("a_n_shingles"), F.col("b_n_shingles")
     at_most = F.least(left, right, F.floor((left + right - apart) / 2))
     return staged(both.where(_can_link(left, right, at_most, percent)).select("a", "b"))
@@ -179,7 +194,7 @@ def link_documents(
     ship_package(docs.sparkSession)
     summary = staged(_summarise(docs, key, text, width, percent))
     filled = summary.where("n_shingles > 0")
-    alike = [F.min(column).alias(column) for column in ["key", "n_shingles", *BITMAP]]
+    alike = [F.min(column).alias(column) for column in ["key", "n_shingles", "bitmap"]]
     sets = staged(filled.groupBy("set_id").agg(*alike))
 
     posted = filled.select("set_id", "n_shingles", F.explode("tiles").alias("tile"))
