@@ -203,9 +203,12 @@ def link_documents(
     members = staged(posted.join(shared, "tile").distinct())
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    pairs = members.where("set_id != first").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-    pairs = _likely(pairs.distinct(), sets, percent)
-    links = _connect(pairs.limit(0), pairs, _shingle_arrays(pairs, sets, texts, width), percent)
+    # Each set first meets the one it shares most tiles with.
+    met = members.where("set_id != first").groupBy("set_id", "first").count().groupBy("set_id")
+    met = met.agg(F.max(F.struct("count", "first")).alias("most"))
+    pairs = met.select(F.col("most.first").alias("a"), F.col("set_id").alias("b"))
+    pairs = _likely(pairs, sets, percent)
+    links = _similar(pairs, _shingle_arrays(pairs, sets, texts, width), percent)
     groups = connected_components(links)
 
     # Tiles where sets are not all connected yet: compare across groups.
