@@ -7,7 +7,8 @@ string as a quoted empty field, dates as yyyy-MM-dd, UTF-8.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -23,7 +24,10 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
-READ_OPTIONS = dict(CSV_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
+# Spark reads a quoted empty field as ``emptyValue`` and then turns whatever
+# equals ``nullValue`` into NULL, so an empty string needs a stand-in.
+EMPTY_MARK = "\uf8ffempty\uf8ff"
+READ_OPTIONS = dict(CSV_OPTIONS, emptyValue=EMPTY_MARK, multiLine="true", mode="FAILFAST")
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -38,5 +42,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files written by ``export_csv`` back with a declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """Read CSV files written by ``export_csv`` back with a declared schema;
+    empty strings and NULLs come back as they were."""
+    rows = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    texts = [field.name for field in schema.fields if isinstance(field.dataType, StringType)]
+    return rows.withColumns({name: F.when(F.col(name) == EMPTY_MARK, "").otherwise(F.col(name)) for name in texts})

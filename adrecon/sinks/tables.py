@@ -36,18 +36,25 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def by_partition(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """``df`` with the rows of a partition brought together before a write, so
+    that it gets few files; a partition too large for one task is split."""
+    return df.hint("rebalance", *partition_by)
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to the table at ``path``."""
-    writer = df.write.mode("append")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        by_partition(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("append").parquet(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace the partitions present in ``df``; leave all others."""
     (
-        df.write.mode("overwrite")
+        by_partition(df, partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)

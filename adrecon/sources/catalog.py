@@ -3,8 +3,8 @@
 Each listing is a chain of pages.  Page 0 is the page requested without a
 token (NULL ``request_token``); page k+1 is the page whose ``request_token``
 is page k's ``next_page_token``.  Pages stored out of order are put back in
-order by following the chain with a recursive query, whose depth is bounded
-by the number of stored pages, so a token cycle cannot loop forever.
+order by following all chains at once in jumps of 1, 2, 4, ... pages, until a
+jump reaches no new page; a cycle of tokens ends there too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,20 +21,9 @@ FILES = "files"
 # The column naming each listing in its page table.
 LISTING_COLUMN = {PROFILES: None, REPORTS: "profile_id", FILES: "report_id"}
 
-_CHAIN_SQL = """
-WITH RECURSIVE chain(listing_id, request_token, next_page_token, page_no)
-MAX RECURSION LEVEL {levels} AS (
-  SELECT listing_id, request_token, next_page_token, 0
-  FROM {{links}} WHERE request_token IS NULL
-  UNION ALL
-  SELECT l.listing_id, l.request_token, l.next_page_token, c.page_no + 1
-  FROM chain c JOIN {{links}} l
-    ON l.listing_id = c.listing_id AND l.request_token = c.next_page_token
-  WHERE c.next_page_token IS NOT NULL AND c.next_page_token <> '' AND c.page_no < {bound}
-)
-SELECT listing_id, request_token, next_page_token, min(page_no) AS page_no
-FROM chain GROUP BY listing_id, request_token, next_page_token
-"""
+# Stands for the missing token of a listing's first page; tokens are prefixed
+# with "t", so none equals it.
+_FIRST = "first"
 
 
 def _tagged(pages: DataFrame, kind: str) -> DataFrame:
@@ -49,12 +38,32 @@ def _tagged(pages: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _reached(links: DataFrame) -> DataFrame:
+    """The page number of every token that some chain leads to, as
+    (listing_id, at, page_no); the smallest where several lead there."""
+    first = links.where(F.col("at") == _FIRST).select("listing_id", "at", F.lit(0).alias("page_no"))
+    reached = materialize(first.distinct())
+    jumps = materialize(links.where("`to` IS NOT NULL").select("listing_id", "at", "to").distinct())
+    found, distance = reached.count(), 1
+    while True:
+        ahead = reached.join(jumps, ["listing_id", "at"])
+        ahead = ahead.select("listing_id", F.col("to").alias("at"), F.col("page_no") + distance)
+        reached = materialize(reached.union(ahead).groupBy("listing_id", "at").agg(F.min("page_no").alias("page_no")))
+        before, found = found, reached.count()
+        if found == before:
+            return reached
+        onward = jumps.select("listing_id", F.col("at").alias("to"), F.col("to").alias("further"))
+        jumps = jumps.join(onward, ["listing_id", "to"]).select("listing_id", "at", F.col("further").alias("to"))
+        jumps = materialize(jumps.distinct())
+        distance *= 2
+
+
 def page_numbers(spark: SparkSession, **pages_by_kind: DataFrame) -> DataFrame:
     """Chain position of every distinct (kind, listing_id, request_token,
     next_page_token) link of the given page tables (keywords ``profiles``,
     ``reports``, ``files``); ``page_no`` is NULL for pages never reached.
 
-    All listings of all kinds are numbered by one recursive query.
+    All listings of all kinds are numbered together.
     """
     links = None
     for kind, pages in pages_by_kind.items():
@@ -64,24 +73,15 @@ def page_numbers(spark: SparkSession, **pages_by_kind: DataFrame) -> DataFrame:
             "next_page_token",
         )
         links = part if links is None else links.unionByName(part)
-    # The recursive query reads the links once per chain level; a reliable
-    # checkpoint (in the shared checkpoint folder) keeps it from re-reading
-    # and re-deduplicating the three page tables each time.
-    links = materialize(links.distinct())
-    stored = links.count()
-    chained = spark.sql(_CHAIN_SQL.format(levels=stored + 2, bound=stored), links=links)
-    numbered = links.join(
-        chained.select(
-            F.col("listing_id").alias("_c_listing"),
-            F.col("request_token").alias("_c_request"),
-            F.col("next_page_token").alias("_c_next"),
-            F.col("page_no").cast("int").alias("page_no"),
-        ),
-        (links["listing_id"] == F.col("_c_listing"))
-        & links["request_token"].eqNullSafe(F.col("_c_request"))
-        & links["next_page_token"].eqNullSafe(F.col("_c_next")),
-        "left",
+    token = F.concat(F.lit("t"), F.col("next_page_token"))
+    links = materialize(
+        links.distinct().select(
+            "*",
+            F.coalesce(F.concat(F.lit("t"), F.col("request_token")), F.lit(_FIRST)).alias("at"),
+            F.when(F.col("next_page_token") != "", token).alias("to"),
+        )
     )
+    numbered = links.join(_reached(links), ["listing_id", "at"], "left")
     kind_and_listing = F.split(F.col("listing_id"), "/", 2)
     return numbered.select(
         kind_and_listing[0].alias("kind"),
