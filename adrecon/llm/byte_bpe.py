@@ -11,6 +11,7 @@ Texts are first cut by the split pattern, and each piece is encoded alone.
 """
 
 import base64
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from adrecon.llm.shipping import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 200_000
+KEPT_PIECES = 300_000
 KEPT_PIECE_LENGTH = 40
+HEAD_BYTES = 6  # pieces that begin alike share the tokens of these prefixes
 _NEVER = 1 << 40
 
 
@@ -47,7 +49,9 @@ class Vocabulary:
                 self._endings.setdefault(token[start:], None)
             self._endings[token] = rank
         self._known.clear()  # answers from before all merges were known
-        self._pieces = {}
+        # Encoded pieces: those seen lately, and those seen before them.
+        self._pieces, self._older_pieces = {}, {}
+        self._heads = {}
 
     def __reduce__(self):
         return Vocabulary, (self.ranks,)
@@ -94,32 +98,65 @@ class Vocabulary:
     def last_token(self, data: bytes, end: int, last: list[int]) -> int:
         """The token that the encoding of ``data[:end]`` ends with, given
         those of all shorter prefixes."""
-        endings = self._endings
+        endings, known = self._endings, self._known
         for start in range(end - 1, -1, -1):
             token = endings.get(data[start:end], -1)
             if token == -1:
                 break
-            if token is not None and (start == 0 or self.can_follow(last[start], token)):
-                return token
+            if token is not None:
+                apart = start == 0 or known.get((last[start], token))
+                if apart or apart is None and self.can_follow(last[start], token):
+                    return token
         raise ValueError("the vocabulary lacks a single byte")
 
+    def last_tokens(self, data: bytes) -> list[int]:
+        """The last token of every prefix, the empty one first."""
+        head = data[:HEAD_BYTES]
+        if len(data) > HEAD_BYTES:
+            last = self._heads.get(head)
+            if last is None:
+                if len(self._heads) >= KEPT_PIECES:
+                    self._heads.clear()
+                last = self._heads[head] = self.last_tokens(head)
+            last = last.copy()
+        else:
+            last = [-1]
+        ending, known = self._endings.get, self._known.get
+        for end in range(len(last), len(data) + 1):
+            start = end - 1
+            token = ending(data[start:end])
+            while start:
+                if token is not None:
+                    pair = last[start], token
+                    apart = known(pair)
+                    if apart or apart is None and self.can_follow(*pair):
+                        break
+                start -= 1
+                token = ending(data[start:end])
+            last.append(token)
+        return last
+
     def encode_piece(self, piece: str) -> bytes:
         """Token ids of one piece as little-endian unsigned 32-bit integers."""
-        found = self._pieces.get(piece)
+        found = self._older_pieces.get(piece)
         if found is None:
             data = piece.encode("utf-8")
             whole = self.ranks.get(data)
             ids = PrefixTokens(self, data).ids() if whole is None else [whole]
-            found = np.array(ids, dtype="<u4").tobytes()
-            if len(piece) <= KEPT_PIECE_LENGTH:
-                if len(self._pieces) >= KEPT_PIECES:
-                    self._pieces.clear()
-                self._pieces[piece] = found
+            found = struct.pack("<%dI" % len(ids), *ids)
+        if len(piece) <= KEPT_PIECE_LENGTH:
+            if len(self._pieces) >= KEPT_PIECES:
+                self._pieces, self._older_pieces = {}, self._pieces
+            self._pieces[piece] = found
         return found
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a text; a null text counts as empty."""
-        return b"".join(map(self.encode_piece, _SPLIT.findall(text or "")))
+        return self.join_pieces(_SPLIT.findall(text or ""))
+
+    def join_pieces(self, pieces: list[str]) -> bytes:
+        known = self._pieces
+        return b"".join([known.get(piece) or self.encode_piece(piece) for piece in pieces])
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
@@ -133,9 +170,8 @@ class PrefixTokens:
 
     def __init__(self, vocabulary: Vocabulary, data: bytes = b""):
         self._vocabulary = vocabulary
-        self.data = b""
-        self._last = [-1]
-        self.replace(0, 0, data)
+        self.data = data
+        self._last = vocabulary.last_tokens(data)
 
     def ids(self) -> list[int]:
         found, end = [], len(self.data)
@@ -180,7 +216,7 @@ class EncodedText:
         self._pieces = _SPLIT.findall(text)
 
     def ids(self) -> bytes:
-        return b"".join(map(self._vocabulary.encode_piece, self._pieces))
+        return self._vocabulary.join_pieces(self._pieces)
 
     def append(self, text: str) -> None:
         self.replace(len(self.text), len(self.text), text)
