@@ -282,36 +282,39 @@ def change_history(stored: DataFrame) -> DataFrame:
     ``valid_to`` the snapshot date that replaced it (NULL while current), and
     ``is_current`` marks the version in force at the newest snapshot.  A
     placement-month missing from a later snapshot ends its version with
-    ``removed = true``.  Repeated rows within one snapshot count once.
+    ``removed = true``; if it returns, a new version starts.  Repeated rows within one snapshot count once.
     """
     key = PLAN_ROW_KEY
     snaps = stored.filter(F.col("snapshot_date").isNotNull())
     terms = F.sort_array(F.collect_set(F.struct(*TRACKED_TERMS)))
     per_snapshot = snaps.groupBy(*key, "snapshot_date").agg(terms.alias("_terms"))
-    # Each month's snapshots in order: a placement-month last seen in one
-    # snapshot was dropped by the month's next snapshot, if there is one.
+    # Each month's snapshots in order: terms hold until the month's next
+    # snapshot, whether that repeats, changes or lacks the placement-month.
     month_snaps = snaps.select("month", "snapshot_date").distinct()
     following = month_snaps.withColumn(
-        "_dropped_at",
+        "_until",
         F.lead("snapshot_date").over(Window.partitionBy("month").orderBy("snapshot_date")),
-    ).withColumnRenamed("snapshot_date", "_last_seen")
+    )
     w = Window.partitionBy(*key).orderBy("snapshot_date")
-    ordered = per_snapshot.withColumn("_prev", F.lag("_terms").over(w))
-    starts = ordered.filter(~F.col("_prev").eqNullSafe(F.col("_terms")))
-    versions = starts.withColumn("_next_start", F.lead("snapshot_date").over(w))
-    last_seen = per_snapshot.groupBy(*key).agg(F.max("snapshot_date").alias("_last_seen"))
-    dropped = last_seen.join(following, ["month", "_last_seen"], "left")
-    dropped = dropped.select(*[F.col(k).alias("_d_" + k) for k in key], "_dropped_at")
-    joined = versions.join(
-        dropped, [versions[k].eqNullSafe(dropped["_d_" + k]) for k in key], "left"
+    same_terms = F.lag("_terms").over(w).eqNullSafe(F.col("_terms"))
+    no_gap = F.lag("_until").over(w).eqNullSafe(F.col("snapshot_date"))
+    following = following.select(F.col("month").alias("_m"), F.col("snapshot_date").alias("_s"), "_until")
+    in_force = F.col("month").eqNullSafe(F.col("_m")) & (F.col("snapshot_date") == F.col("_s"))
+    versioned = per_snapshot.join(following, in_force).withColumn(
+        "_starts", (~(same_terms & no_gap)).cast("int")
     )
-    is_last = F.col("_next_start").isNull()
-    valid_to = F.when(~is_last, F.col("_next_start")).otherwise(F.col("_dropped_at"))
-    return joined.select(
+    versioned = versioned.withColumn("_version", F.sum("_starts").over(w))
+    versions = versioned.groupBy(*key, "_version", "_terms").agg(
+        F.min("snapshot_date").alias("valid_from"),
+        F.max_by("_until", "snapshot_date").alias("valid_to"),
+    )
+    replaced_at = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("_version"))
+    ended = F.col("valid_to").isNotNull()
+    return versions.withColumn("_replaced_at", replaced_at).select(
         *key,
-        F.col("snapshot_date").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        (is_last & F.col("_dropped_at").isNull()).alias("is_current"),
-        (is_last & F.col("_dropped_at").isNotNull()).alias("removed"),
+        "valid_from",
+        "valid_to",
+        (~ended).alias("is_current"),
+        (ended & ~F.col("_replaced_at").eqNullSafe(F.col("valid_to"))).alias("removed"),
         F.explode("_terms").alias("_t"),
     ).select(*key, "valid_from", "valid_to", "is_current", "removed", "_t.*")

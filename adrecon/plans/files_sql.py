@@ -290,34 +290,32 @@ per_snapshot AS (
                                    'planned_impressions': planned_impressions,
                                    'placement_rate': placement_rate}})) AS terms
   FROM snaps GROUP BY month, adserver_placement_id, placement_number, snapshot_date),
-ordered AS (
-  SELECT *, lag(terms) OVER (PARTITION BY month, adserver_placement_id, placement_number
-                             ORDER BY snapshot_date) AS prev
-  FROM per_snapshot),
-versions AS (
-  SELECT *, lead(snapshot_date) OVER (PARTITION BY month, adserver_placement_id, placement_number
-                                      ORDER BY snapshot_date) AS next_start
-  FROM ordered WHERE prev IS DISTINCT FROM terms),
 following AS (
-  SELECT month, snapshot_date AS last_seen,
-         lead(snapshot_date) OVER (PARTITION BY month ORDER BY snapshot_date) AS dropped_at
+  SELECT month, snapshot_date,
+         lead(snapshot_date) OVER (PARTITION BY month ORDER BY snapshot_date) AS until
   FROM (SELECT DISTINCT month, snapshot_date FROM snaps)),
-last_seen AS (
-  SELECT month, adserver_placement_id, placement_number, max(snapshot_date) AS last_seen
-  FROM per_snapshot GROUP BY month, adserver_placement_id, placement_number),
-dropped AS (
-  SELECT l.*, f.dropped_at FROM last_seen l
-  LEFT JOIN following f ON f.month = l.month AND f.last_seen = l.last_seen),
+ordered AS (
+  SELECT p.*, f.until, lag(p.terms) OVER w AS prev_terms, lag(f.until) OVER w AS prev_until
+  FROM per_snapshot p JOIN following f
+    ON f.month IS NOT DISTINCT FROM p.month AND f.snapshot_date = p.snapshot_date
+  WINDOW w AS (PARTITION BY p.month, p.adserver_placement_id, p.placement_number
+               ORDER BY p.snapshot_date)),
+versioned AS (
+  SELECT *, count(*) FILTER (prev_terms IS DISTINCT FROM terms OR prev_until IS DISTINCT FROM snapshot_date)
+              OVER (PARTITION BY month, adserver_placement_id, placement_number
+                    ORDER BY snapshot_date) AS version
+  FROM ordered),
+versions AS (
+  SELECT month, adserver_placement_id, placement_number, version, terms,
+         min(snapshot_date) AS valid_from,
+         CASE WHEN count(*) = count(until) THEN max(until) END AS valid_to
+  FROM versioned GROUP BY month, adserver_placement_id, placement_number, version, terms),
 exploded AS (
-  SELECT v.month, v.adserver_placement_id, v.placement_number, v.snapshot_date AS valid_from,
-         CASE WHEN v.next_start IS NOT NULL THEN v.next_start ELSE d.dropped_at END AS valid_to,
-         v.next_start IS NULL AND d.dropped_at IS NULL AS is_current,
-         v.next_start IS NULL AND d.dropped_at IS NOT NULL AS removed,
-         unnest(v.terms) AS t
-  FROM versions v LEFT JOIN dropped d
-    ON d.month IS NOT DISTINCT FROM v.month
-   AND d.adserver_placement_id IS NOT DISTINCT FROM v.adserver_placement_id
-   AND d.placement_number IS NOT DISTINCT FROM v.placement_number)
+  SELECT *, valid_to IS NULL AS is_current,
+         valid_to IS NOT NULL AND valid_to IS DISTINCT FROM lead(valid_from) OVER (
+           PARTITION BY month, adserver_placement_id, placement_number ORDER BY version) AS removed,
+         unnest(terms) AS t
+  FROM versions)
 SELECT month, adserver_placement_id, placement_number, valid_from, valid_to, is_current, removed,
        t.cost_method, t.package_type, t.package_id, t.planned_cost, t.planned_impressions,
        t.placement_rate

@@ -21,7 +21,7 @@ from adrecon.operators.delivery import MEASURES, ROLLUP_KEYS, exclude_campaigns
 from adrecon.functions import month_label, utc_date
 from adrecon.schemas import COST_MATCH, SUMMED_MONEY
 from adrecon.sinks import tables
-from adrecon.storage import join_path
+from adrecon.storage import join_path, materialize
 
 DAILY_TOTALS = StructType(
     [
@@ -132,6 +132,7 @@ def cost_match_stream(
     its previous version (every plan pairing of that roll-up key) is
     replaced in the cost table (partitioned by delivery date).
     """
+    enriched_plan = materialize(enriched_plan)  # one plan for all batches
     kept = exclude_campaigns(delivery_stream)
     rollup = kept.groupBy(*ROLLUP_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
     daily = rollup.select("date", month_label("date").alias("month"), *ROLLUP_KEYS[1:], *MEASURES)

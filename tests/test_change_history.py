@@ -50,6 +50,28 @@ def test_versions(spark):
     }
 
 
+def test_placement_that_disappears_and_returns(spark):
+    stored = spark.createDataFrame(
+        [
+            row(S1, "A", "100"), row(S2, "A", "100"), row(S3, "A", "100"),
+            row(S1, "E", "10"), row(S3, "E", "10"),  # back with the same terms
+            row(S1, "F", "10"), row(S3, "F", "20"),  # back with others
+        ],
+        PLAN,
+    )
+    got = {
+        (r["placement_number"], r["valid_from"]): (r["valid_to"], r["is_current"], r["removed"])
+        for r in plan.change_history(stored).collect()
+    }
+    assert got == {
+        ("A", S1): (None, True, False),
+        ("E", S1): (S2, False, True),
+        ("E", S3): (None, True, False),
+        ("F", S1): (S2, False, True),
+        ("F", S3): (None, True, False),
+    }
+
+
 def test_latest_snapshot_per_month(spark):
     stored = spark.createDataFrame(
         [row(S1, "A", "100"), row(S2, "A", "120"), row(S1, "B", "5", month="Apr-2024"),
