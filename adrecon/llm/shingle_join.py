@@ -9,7 +9,9 @@ common passages do not fill tiles.
 Each set has a bitmap that holds, for each bit, whether an odd number of its
 shingles hash there.  Every differing bit of two bitmaps is a shingle that only
 one set has, which bounds the overlap from above; pairs that pass are decided
-by intersecting the sorted sets.
+by intersecting the sorted sets.  Most pairs never become rows: the tile join
+itself compares short bitmaps, and the places of the shared shingle, as before
+the first one that two sets share neither has any of the other's.
 
 Only connected groups are asked for, so a tile of many near copies is not
 compared pair by pair: its sets are first compared with one of them, and
@@ -29,6 +31,7 @@ from adrecon.llm.staging import staged
 from adrecon.llm.words import chunks, mix, shingle_sets
 
 COMMON_SHARE = 0.0005  # of all documents
+SHORT_BITS = 512  # tells sets of up to about a thousand shingles apart
 
 
 def _common_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
@@ -60,19 +63,29 @@ def _bands(size: int, percent: int) -> range:
     return range(smallest.bit_length(), size.bit_length() + 1)
 
 
-def _bitmap(hashes: np.ndarray) -> np.ndarray:
-    """Two to four bits per shingle, in a power of two of 64-bit numbers."""
-    bits = 64 << max(0, (len(hashes) // 16).bit_length())
+def _long_bits(size: int) -> int:
+    """Four to eight bits per shingle, in a power of two of 64-bit numbers."""
+    return 64 << max(0, (size // 16).bit_length())
+
+
+def _bitmap(hashes: np.ndarray, bits: int) -> np.ndarray:
     odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) % 2
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _prefix(size: int, percent: int) -> int:
+    """How many first shingles of a set name tiles."""
+    return size - (size * percent + 99) // 100 + 1
+
+
 def _tiles(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+    """The tiles of the set's first shingles in order, band after band, its own
+    band last."""
     size = len(hashes)
     is_common = np.zeros(size, dtype=bool)
     if len(common):
         is_common = common[np.searchsorted(common[:-1], hashes)] == hashes
-    first = np.concatenate((hashes[~is_common], hashes[is_common]))[: size - -(-size * percent // 100) + 1]
+    first = np.concatenate((hashes[~is_common], hashes[is_common]))[: _prefix(size, percent)]
     return np.concatenate([mix(first + np.uint64(band)) for band in _bands(size, percent)]).view(np.int64)
 
 
@@ -93,8 +106,8 @@ def _differing_bits(left: Column, right: Column) -> Column:
 
 
 def _summarise(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """Per document: key, n_shingles, set_id (alike for equal sets), bitmap
-    and tiles."""
+    """Per document: key, n_shingles, set_id (alike for equal sets), long and
+    short bitmap, tiles, and how many shingles name tiles."""
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, text, width))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,12 +120,14 @@ def _summarise(docs: DataFrame, key: str, text: str, width: int, percent: int) -
                 begin += len(texts)
                 out["n_shingles"] = [len(hashes) for hashes in sets]
                 out["set_id"] = [mix(hashes).sum(dtype=np.uint64).astype(np.int64) for hashes in some]
-                out["bitmap"] = [_bitmap(hashes) for hashes in sets]
+                out["bitmap"] = [_bitmap(hashes, _long_bits(len(hashes))) for hashes in sets]
+                out["short"] = [_bitmap(hashes, SHORT_BITS) for hashes in sets]
+                out["prefix"] = [_prefix(len(hashes), percent) for hashes in sets]
                 out["tiles"] = [_tiles(hashes, common.value, percent) if len(hashes) else [] for hashes in sets]
                 yield out
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = "key {0}, n_shingles long, set_id long, bitmap array<long>, tiles array<long>".format(kind)
+    schema = "key {0}, n_shingles long, set_id long, bitmap array<long>, short array<long>, prefix int, tiles array<long>".format(kind)
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(summarise, schema)
 
 
@@ -124,6 +139,33 @@ def _side(sets: DataFrame, name: str) -> DataFrame:
     return sets.select(*[F.col(column).alias(name if column == "set_id" else name + "_" + column) for column in sets.columns])
 
 
+def _postings() -> Column:
+    """Each tile of a set with the place of its shingle, whether it is in the
+    set's own band, and the tile of the shingle before."""
+
+    def posting(tile: Column, at: Column) -> Column:
+        place = at % F.col("prefix")
+        own = at >= F.size("tiles") - F.col("prefix")
+        before = F.when(place > 0, F.get("tiles", at - 1))
+        return F.struct(tile.alias("tile"), place.alias("place"), own.alias("own"), before.alias("before"))
+
+    return F.transform("tiles", posting)
+
+
+def _can_link_in_tile(percent: int) -> Column:
+    """Whether the sets of sides a and b may be similar, unless they have met
+    in the tile before."""
+    left, right = F.col("a_n_shingles"), F.col("b_n_shingles")
+    after = F.least(left - F.col("a_place"), right - F.col("b_place"))
+    apart = F.lit(0)
+    for i in range(SHORT_BITS // 64):
+        apart = apart + F.bit_count(F.col("a_short")[i].bitwiseXOR(F.col("b_short")[i]))
+    # Sets that share several bands or neighbouring shingles meet once for all.
+    new = (F.col("a_own") | F.col("b_own")) & F.coalesce(F.col("a_before") != F.col("b_before"), F.lit(True))
+    by_bits = F.floor((left + right - apart) / 2)
+    return new & _can_link(left, right, after, percent) & _can_link(left, right, by_bits, percent)
+
+
 def _likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that their sizes and bitmaps allow to be similar."""
     known = sets.select("set_id", "n_shingles", "bitmap")
@@ -194,10 +236,10 @@ def link_documents(
     ship_package(docs.sparkSession)
     summary = staged(_summarise(docs, key, text, width, percent))
     filled = summary.where("n_shingles > 0")
-    alike = [F.min(column).alias(column) for column in ["key", "n_shingles", "bitmap"]]
+    alike = [F.min(column).alias(column) for column in ["key", "n_shingles", "bitmap", "short"]]
     sets = staged(filled.groupBy("set_id").agg(*alike))
 
-    posted = filled.select("set_id", "n_shingles", F.explode("tiles").alias("tile"))
+    posted = filled.select("set_id", "n_shingles", F.inline(_postings()))
     first = posted.groupBy("tile").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
     shared = staged(first.where("first != last").select("tile", "first"))
     members = staged(posted.join(shared, "tile").distinct())
@@ -213,12 +255,12 @@ def link_documents(
 
     # Tiles where sets are not all connected yet: compare across groups.
     grouped = members.join(groups, members["set_id"] == groups["node"], "left")
-    grouped = staged(grouped.select("tile", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("group")))
+    grouped = staged(grouped.select(*members.columns, F.coalesce("component", "set_id").alias("group")))
     mixed = grouped.groupBy("tile").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rest = staged(grouped.join(mixed, "tile", "left_semi"))
-    sizes = F.least("a_n_shingles", "b_n_shingles") * 100 >= percent * F.greatest("a_n_shingles", "b_n_shingles")
+    rest = staged(grouped.join(mixed, "tile", "left_semi").join(sets.select("set_id", "short"), "set_id"))
     left, right = _side(rest, "a"), _side(rest, "b")
-    across = left.join(right, (F.col("a_tile") == F.col("b_tile")) & (F.col("a_group") < F.col("b_group")) & sizes)
+    in_tile = (F.col("a_tile") == F.col("b_tile")) & (F.col("a_group") < F.col("b_group"))
+    across = left.join(right, in_tile & _can_link_in_tile(percent))
     pairs = _likely(across.select("a", "b").distinct(), sets, percent)
     links = _connect(links, pairs, _shingle_arrays(pairs, sets, texts, width), percent)
     groups = connected_components(links)
