@@ -35,8 +35,8 @@ def placement_months(delivery: DataFrame, cutoff_day: int = FORECAST_CUTOFF_DAY)
 def forecast_month_end(
     enriched: DataFrame, delivery: DataFrame, cutoff_day: int = FORECAST_CUTOFF_DAY
 ) -> DataFrame:
-    """Month-end impressions forecast per planned placement-month with
-    delivery.
+    """Month-end impressions forecast of every planned placement-month,
+    delivered or not.
 
     Forecast = impressions of the first ``cutoff_day`` days + the average
     impressions the placement delivered after day ``cutoff_day`` in its
@@ -47,30 +47,34 @@ def forecast_month_end(
     ('linear').  Only earlier months feed a forecast, so
     ``actual_impressions`` measures its accuracy.
     """
-    months = placement_months(delivery, cutoff_day)
-    history = Window.partitionBy("placement_id").orderBy("month_start").rowsBetween(
-        Window.unboundedPreceding, -1
+    planned = enriched.groupBy("adserver_placement_id", "month").agg(
+        F.max("planned_impressions").alias("planned_impressions")
     )
+    planned = planned.withColumn("_start", F.to_date(F.concat(F.lit("1-"), F.col("month")), "d-MMM-yyyy"))
+    months = placement_months(delivery, cutoff_day)
+    # Months without delivery join with NULL measures, which averages skip.
+    every = months.join(
+        planned,
+        (months["placement_id"] == planned["adserver_placement_id"])
+        & (months["month_start"] == planned["_start"]),
+        "full",
+    ).withColumn("_id", F.coalesce("placement_id", "adserver_placement_id"))
+    every = every.withColumn("_month", F.coalesce("month_start", "_start"))
+    history = Window.partitionBy("_id").orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
     late = F.col("month_impressions") - F.col("early_impressions")
-    learned = months.withColumn("_hist_late", F.avg(late).over(history))
+    learned = every.withColumn("_hist_late", F.avg(late).over(history))
     use_history = F.col("_hist_late").isNotNull()
-    linear = F.col("early_impressions") * F.col("days_in_month") / F.lit(float(cutoff_day))
-    forecast = F.when(use_history, F.col("early_impressions") + F.col("_hist_late")).otherwise(linear)
-    forecasts = learned.select(
-        F.col("placement_id").alias("_f_id"),
-        month_label("month_start").alias("_f_month"),
-        "early_impressions",
+    early = F.coalesce("early_impressions", F.lit(0))
+    linear = early * days_in_month("_month") / F.lit(float(cutoff_day))
+    forecast = F.when(use_history, early + F.col("_hist_late")).otherwise(linear)
+    joined = learned.filter(F.col("adserver_placement_id").isNotNull()).select(
+        "adserver_placement_id",
+        "month",
+        "planned_impressions",
+        early.alias("early_impressions"),
         F.round(forecast).cast("bigint").alias("forecast_impressions"),
         F.when(use_history, F.lit("history")).otherwise(F.lit("linear")).alias("method"),
-        F.col("month_impressions").alias("actual_impressions"),
-    )
-    planned = enriched.groupBy("adserver_placement_id", "month").agg(
-        F.max("planned_impressions").alias("planned_impressions")
-    )
-    joined = planned.join(
-        forecasts,
-        (planned["adserver_placement_id"] == forecasts["_f_id"])
-        & (planned["month"] == forecasts["_f_month"]),
+        F.coalesce("month_impressions", F.lit(0)).alias("actual_impressions"),
     )
     return joined.select(
         "adserver_placement_id",

@@ -11,27 +11,34 @@ kept AS (SELECT * FROM delivery
 pm AS (
   SELECT placement_id, CAST(date_trunc('month', date) AS DATE) AS month_start,
          coalesce(sum(impressions) FILTER (WHERE day(date) <= 14), 0) AS early,
-         coalesce(sum(impressions), 0) AS total, max(day(last_day(date))) AS dim
+         coalesce(sum(impressions), 0) AS total
   FROM kept GROUP BY placement_id, CAST(date_trunc('month', date) AS DATE)),
+planned AS (
+  SELECT adserver_placement_id, month, CAST(strptime('01-' || month, '%d-%b-%Y') AS DATE) AS planned_start,
+         max(planned_impressions) AS planned_impressions
+  FROM enriched GROUP BY adserver_placement_id, month),
+months AS (
+  SELECT coalesce(placement_id, adserver_placement_id) AS placement_id,
+         coalesce(month_start, planned_start) AS month_start, coalesce(early, 0) AS early,
+         coalesce(total, 0) AS total, total - early AS late,
+         adserver_placement_id, month, planned_impressions
+  FROM pm FULL JOIN planned ON placement_id = adserver_placement_id AND month_start = planned_start),
 hist AS (
-  SELECT *, avg(total - early) OVER (PARTITION BY placement_id ORDER BY month_start
+  SELECT *, day(last_day(month_start)) AS dim, avg(late) OVER (PARTITION BY placement_id ORDER BY month_start
                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hist_late
-  FROM pm),
+  FROM months),
 forecasts AS (
-  SELECT placement_id, strftime(month_start, '%b-%Y') AS month, CAST(early AS BIGINT) AS early,
+  SELECT adserver_placement_id, month, planned_impressions, CAST(early AS BIGINT) AS early,
          CAST(round(CASE WHEN hist_late IS NOT NULL THEN early + hist_late
                          ELSE CAST(early * dim AS DOUBLE) / 14.0 END) AS BIGINT) AS forecast,
          CASE WHEN hist_late IS NOT NULL THEN 'history' ELSE 'linear' END AS method,
          CAST(total AS BIGINT) AS total
-  FROM hist),
-planned AS (
-  SELECT adserver_placement_id, month, max(planned_impressions) AS planned_impressions
-  FROM enriched GROUP BY adserver_placement_id, month)
-SELECT p.adserver_placement_id, p.month, p.planned_impressions, f.early AS early_impressions,
+  FROM hist WHERE adserver_placement_id IS NOT NULL)
+SELECT f.adserver_placement_id, f.month, f.planned_impressions, f.early AS early_impressions,
        f.forecast AS forecast_impressions, f.method, f.total AS actual_impressions,
-       CASE WHEN p.planned_impressions <> 0
-            THEN CAST(f.forecast AS DOUBLE) / p.planned_impressions END AS forecast_pacing
-FROM planned p JOIN forecasts f ON f.placement_id = p.adserver_placement_id AND f.month = p.month""".format(
+       CASE WHEN f.planned_impressions <> 0
+            THEN CAST(f.forecast AS DOUBLE) / f.planned_impressions END AS forecast_pacing
+FROM forecasts f""".format(
     plan=PLAN_PERIOD_CTES, enriched=ENRICHED_ALL_CTE
 )
 

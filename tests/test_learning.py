@@ -13,7 +13,7 @@ import pytest
 from conftest import assert_same_rows
 
 from adrecon.operators import learning
-from adrecon.plans import learning_sql, reports
+from adrecon.plans import costing, learning_sql, reports
 
 
 def test_forecast_matches_plain_python(spark, sf01):
@@ -33,15 +33,13 @@ def test_forecast_matches_plain_python(spark, sf01):
     by_placement = defaultdict(list)
     for (pid, ym), v in daily.items():
         by_placement[pid].append((ym, v))
-    assert got
+    planned = costing.plan_enrich(spark, sf01).select("adserver_placement_id", "month").distinct()
+    assert set(got) == {tuple(r) for r in planned.collect()}
     for (pid, label), r in got.items():
-        months = sorted(by_placement[pid])
-        idx = next(
-            i for i, (ym, _) in enumerate(months)
-            if r["month"] == "{0}-{1}".format(calendar.month_abbr[ym[1]], ym[0])
-        )
-        early, total, days = months[idx][1]
-        past = [t - e for _, (e, t, _) in months[:idx]]
+        name, year = label.split("-")
+        month = int(year), list(calendar.month_abbr).index(name)
+        early, total, days = dict(by_placement[pid]).get(month, (0, 0, calendar.monthrange(*month)[1]))
+        past = [t - e for ym, (e, t, _) in by_placement[pid] if ym < month]
         expect = round(early + sum(past) / len(past)) if past else round(early * days / 14)
         assert abs(r["forecast_impressions"] - expect) <= 1, (pid, label)
         assert r["actual_impressions"] == total and r["early_impressions"] == early
