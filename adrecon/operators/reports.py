@@ -15,7 +15,6 @@ TOTAL_COST = DecimalType(38, 6)
 TOTAL_MONEY = DecimalType(38, 4)
 
 
-
 def _matched():
     """True for cost-match rows that found a plan row."""
     return F.col("plan_adserver_placement_id").isNotNull()
@@ -292,10 +291,12 @@ def plan_delivery_coverage(enriched: DataFrame, costed: DataFrame) -> DataFrame:
     )
 
 
-def package_child_split(flat_plan: DataFrame, costed: DataFrame) -> DataFrame:
+def package_child_split(scoped: DataFrame, flat_plan: DataFrame, costed: DataFrame) -> DataFrame:
     """How each flat package-month's fee was billed through its children.
 
-    For every (package, month) with flat child rows in the plan: the
+    For every (package, month) with a package row among the ``scoped``
+    placements and flat child rows in the plan (without a package row there
+    is no package fee: such children keep their own budgets): the
     package's monthly fee (the children's inherited planned cost), the
     package's child count as the pricing rules use it (all months), the
     child rows planned that month, how many of them delivered, the cost
@@ -314,6 +315,10 @@ def package_child_split(flat_plan: DataFrame, costed: DataFrame) -> DataFrame:
         F.max("planned_cost").alias("planned_fee"),
         F.count(F.lit(1)).alias("children_in_month"),
     )
+    packages = scoped.filter(enum_text("package_type") == "package").select(
+        F.col("placement_key").alias("package_id"), month_label("plan_month").alias("month")
+    )
+    planned = planned.join(packages, ["package_id", "month"], "left_semi")
     billed = (
         costed.filter(
             (enum_text("plan_package_type") == "child")

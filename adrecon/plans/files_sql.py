@@ -210,6 +210,11 @@ REPORT_INGEST_BATCH_SQL = REPORT_ROWS_WITH + "SELECT file_id, {0} FROM records".
 
 INCREMENTAL_REPORT_INGEST_SQL = REPORT_INGEST_BATCH_SQL
 
+# The cost match with the rows of all landed reports as its delivery.
+REPORT_COST_MATCH_SQL = "{0},\ndelivery AS (SELECT {1} FROM records),\n{2}".format(
+    REPORT_ROWS_WITH.rstrip(), _bind(_REPORT_COLUMNS), COST_MATCH_SQL.removeprefix("WITH ")
+)
+
 REPORT_READ_BY_CONTENT_SQL = """WITH {0},
 records AS (SELECT file_id, {1} AS c FROM numbered)
 SELECT file_id, {2} FROM records WHERE {3} IS NOT NULL""".format(

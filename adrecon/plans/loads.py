@@ -31,12 +31,12 @@ from adrecon.schemas import COST_MATCH, DELIVERY, PLAN, REPORT_ROWS, REPORT_VERD
 from adrecon.sinks import csv as csv_sink
 from adrecon.sinks import tables
 from adrecon.sources import landed
-from adrecon.sources.tables import read_planning_view
+from adrecon.sources.tables import read_planning_view, read_stored_table
 from adrecon.storage import join_path, new_run_dir
 
 PLAN_PARTITION = ["month"]
 DELIVERY_PARTITION = ["date"]
-REPORT_PARTITION = ["file_id"]
+REPORT_PARTITION = [landed.LANDING_DAY]
 COST_DATE_PARTITION = ["del_date"]
 COST_MONTH_PARTITION = ["del_month"]
 
@@ -49,10 +49,14 @@ def _slug(text: str) -> str:
 
 
 def ingest_reports(files: DataFrame, target: str) -> None:
-    """Parse raw delivery reports and add their rows to the report table at
-    ``target``, partitioned by file.  Re-ingesting a file replaces its own
-    rows, so a rerun never duplicates them."""
-    tables.replace_partitions(landed.parse_delivery_reports(files), target, REPORT_PARTITION)
+    """Parse raw delivery reports into the report table at ``target``,
+    partitioned by the UTC day they landed.
+
+    The days in ``files`` are replaced, so a rerun never duplicates rows and
+    repairs a day that a failed run left half written.  Pass all reports of
+    each day, not only its newest."""
+    rows = landed.parse_delivery_reports(landed.with_landing_day(files), keep=(landed.LANDING_DAY,))
+    tables.replace_partitions(rows, target, REPORT_PARTITION)
 
 
 def export_plan(plan: DataFrame, folder: str, client: str, month: date, as_of: date, period: bool = False) -> str:
@@ -81,6 +85,31 @@ def daily_cost(delivery: DataFrame, stored_plan: DataFrame, folder: str, as_of:
     return path
 
 
+def report_cost(
+    spark: SparkSession,
+    landed_files: DataFrame,
+    placements: DataFrame,
+    delivery_target: str,
+    folder: str,
+    client: str,
+    since: date,
+    as_of: date,
+) -> str:
+    """From landed raw reports to priced cost: load every delivery report
+    into the report table at ``delivery_target``, price that table against
+    the client's plan and export a CSV named for the day before ``as_of``;
+    returns the path written.
+
+    Rows whose date or placement did not parse stay, as unplanned delivery.
+    """
+    ingest_reports(landed.landed_of_kind(landed_files, landed.DELIVERY_REPORT), delivery_target)
+    delivery = tables.read_table(spark, delivery_target, REPORT_ROWS)
+    result = costing.cost_match(delivery, placements, client, since, as_of)
+    path = join_path(folder, "report_cost_{0}".format((as_of - timedelta(days=1)).isoformat()))
+    csv_sink.export_csv(result, path)
+    return path
+
+
 def backfill_cost(
     delivery: DataFrame,
     placements: DataFrame,
@@ -90,17 +119,36 @@ def backfill_cost(
     as_of: date,
     from_date: date,
     to_date: date,
-) -> DataFrame:
+) -> None:
     """Recompute the cost match for delivery dates in [from_date, to_date]
     and replace those dates in the cost table (partitioned by date).
 
     The date filter reaches the delivery scan; child counts still span the
-    whole plan.  Returns the recomputed rows.
+    whole plan.  A stored date that has lost all its delivery is replaced by
+    one placeholder row, which ``read_cost`` leaves out: Spark replaces only
+    partitions that receive a row.
     """
+    spark = delivery.sparkSession
     in_range = delivery.filter(F.col("date").between(F.lit(from_date), F.lit(to_date)))
-    rows = costing.cost_match(in_range, placements, client, since, as_of)
-    tables.replace_partitions(rows, target, COST_DATE_PARTITION)
-    return rows
+    rows, staging = tables.stage(costing.cost_match(in_range, placements, client, since, as_of))
+    stored = tables.read_table(spark, target, COST_MATCH).select("del_date").distinct()
+    emptied = stored.filter(F.col("del_date").between(F.lit(from_date), F.lit(to_date))).join(
+        rows.select("del_date").distinct(), "del_date", "left_anti"
+    )
+    placeholders = emptied.select(
+        *[
+            F.col(f.name) if f.name == "del_date" else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in COST_MATCH.fields
+        ]
+    )
+    tables.replace_partitions(rows.unionByName(placeholders), target, COST_DATE_PARTITION)
+    tables.unstage(spark, staging)
+
+
+def read_cost(spark: SparkSession, target: str) -> DataFrame:
+    """The cost table that ``backfill_cost`` keeps, without the placeholders
+    of emptied dates: priced delivery always has a campaign name."""
+    return tables.read_table(spark, target, COST_MATCH).filter(F.col("del_campaign").isNotNull())
 
 
 def refresh_cost_incrementally(
@@ -121,8 +169,10 @@ def refresh_cost_incrementally(
     is stored after the merge, so a rerun with the same mark recomputes the
     same keys to the same rows.  The merged partitions are staged under the
     starting mark: if a run died while swapping them in, the next run first
-    finishes that swap and stores the mark it had reached.  Returns the new
-    mark.
+    finishes that swap, stores the mark it had reached and goes on from
+    there.  Returns the new mark.
+
+    Load time and the months touched both filter the delivery scan.
     """
     mark_path = join_path(target, "_high_water_mark")
     data_path = join_path(target, "rows")
@@ -131,13 +181,17 @@ def refresh_cost_incrementally(
     interrupted = tables.complete_attempt(spark, staging)
     if interrupted is not None:
         tables.swap_in(spark, interrupted, data_path, COST_MATCH, COST_MONTH_PARTITION)
-        reached = int(interrupted.rstrip("/").rsplit("/", 1)[1].split("-")[1])
-        write_mark_micros(spark, mark_path, reached)
+        mark_us = int(interrupted.rstrip("/").rsplit("/", 1)[1].split("-")[1])
+        write_mark_micros(spark, mark_path, mark_us)
+        staging = join_path(target, "_merge_staging", "from-{0}".format(mark_us))
+    new_rows = delivery
+    if mark_us is not None:
+        new_rows = delivery.filter(F.col("loaded_at") > F.timestamp_micros(F.lit(mark_us)))
+    newest_us, first_day, last_day = new_rows.agg(
+        F.max(F.unix_micros("loaded_at")), F.trunc(F.min("date"), "month"), F.last_day(F.max("date"))
+    ).first()
+    if newest_us is None:
         return read_mark(spark, mark_path)
-    newest_us = delivery.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
-    if newest_us is None or (mark_us is not None and newest_us <= mark_us):
-        return read_mark(spark, mark_path)
-    new_rows = delivery if mark_us is None else delivery.filter(F.unix_micros("loaded_at") > F.lit(mark_us))
     touched = new_rows.select(
         F.col("placement_id").alias("del_placement_id"), month_label("date").alias("del_month")
     ).distinct()
@@ -145,11 +199,12 @@ def refresh_cost_incrementally(
         F.col("del_placement_id").alias("placement_id"), F.col("del_month").alias("_month")
     )
     touched_delivery = (
-        delivery.withColumn("_month", month_label("date"))
+        delivery.filter(F.col("date").between(F.lit(first_day), F.lit(last_day)))
+        .withColumn("_month", month_label("date"))
         .join(keys, ["placement_id", "_month"], "left_semi")
         .drop("_month")
     )
-    recomputed = costing.cost_match(touched_delivery, placements, client, since, as_of)
+    recomputed, staged = tables.stage(costing.cost_match(touched_delivery, placements, client, since, as_of))
     tables.merge_by_key(
         spark,
         recomputed,
@@ -161,6 +216,7 @@ def refresh_cost_incrementally(
         staging=staging,
         tag=str(newest_us),
     )
+    tables.unstage(spark, staged)
     write_mark_micros(spark, mark_path, newest_us)
     return read_mark(spark, mark_path)
 
@@ -205,12 +261,15 @@ def quarantine_delivery(delivery: DataFrame, clean_target: str, quarantine_targe
 
 def validate_report_files(files: DataFrame, verdict_target: str, quarantine_target: str) -> None:
     """Check landed reports before loading: store one verdict per file, and
-    copy files failing any check, with their verdict, to a quarantine table."""
-    verdicts = landed.validate_reports(files)
+    copy files failing any check, with their verdict, to a quarantine table.
+    Both tables are partitioned by landing day and replace the days in
+    ``files``, so pass all reports of each day."""
+    days = landed.with_landing_day(files)
+    verdicts = landed.validate_reports(days, keep=(landed.LANDING_DAY,))
     tables.replace_partitions(verdicts, verdict_target, REPORT_PARTITION)
-    stored = files.sparkSession.read.schema(REPORT_VERDICTS).parquet(verdict_target)
-    failed = stored.filter(~(F.col("header_ok") & F.col("total_ok") & F.col("totals_match")))
-    bad_files = files.join(failed, "file_id", "left_semi").join(stored, "file_id")
+    kept = [c for c in days.columns if c != "file_id"]
+    failed = ~(F.col("header_ok") & F.col("total_ok") & F.col("totals_match"))
+    bad_files = landed.validate_reports(days, keep=kept).filter(failed)
     tables.replace_partitions(bad_files, quarantine_target, REPORT_PARTITION)
 
 
@@ -311,6 +370,23 @@ def daily_cost_match(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataF
     return csv_sink.read_csv(spark, path, COST_MATCH)
 
 
+def report_cost_match(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
+    """Landed raw reports loaded and priced against the client's plan; the
+    exported CSV read back."""
+    run = new_run_dir(spark, "report-cost")
+    path = report_cost(
+        spark,
+        read(spark, tables_dir, "landed_files"),
+        read(spark, tables_dir, "placements"),
+        join_path(run, "delivery_reports"),
+        run,
+        client,
+        since,
+        as_of,
+    )
+    return csv_sink.read_csv(spark, path, COST_MATCH)
+
+
 def latest_landing_day(landed_files: DataFrame) -> date | None:
     """UTC day of the most recent landed delivery report."""
     reports = landed.landed_of_kind(landed_files, landed.DELIVERY_REPORT)
@@ -358,7 +434,7 @@ def cost_match_backfill(
         from_date,
         to_date,
     )
-    return tables.read_table(spark, target, COST_MATCH)
+    return read_cost(spark, target)
 
 
 def cost_match_incremental(
@@ -407,3 +483,8 @@ def planning_view_scan(spark: SparkSession, tables_dir: str, client=CLIENT, sinc
     """The scoped planning view, read from its Parquet copy with the scope
     conditions pushed into the scan."""
     return read_planning_view(spark, "{0}/placements.parquet".format(tables_dir.rstrip("/")), client, since)
+
+
+def stored_delivery_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored delivery table, read from its Parquet copy."""
+    return read_stored_table(spark, "{0}/delivery.parquet".format(tables_dir.rstrip("/")), DELIVERY)

@@ -39,3 +39,5 @@ COST_MATCH_INCREMENTAL_SQL = COST_MATCH_SQL
 DELIVERY_QUARANTINE_TABLES_SQL = DELIVERY_QUARANTINE_SQL
 
 PLANNING_VIEW_SCAN_SQL = PLAN_SCOPE_PERIOD_SQL
+
+STORED_DELIVERY_SCAN_SQL = "SELECT * FROM delivery"

@@ -169,7 +169,8 @@ def plan_delivery_coverage(spark: SparkSession, tables_dir: str, client=CLIENT,
 def package_child_split(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:
     """Each flat package-month's fee as billed through its children."""
     flat = costing.flat_plan(spark, tables_dir, client, since, as_of)
-    return reports.package_child_split(flat, _costed(spark, tables_dir, client, since, as_of))
+    scoped = costing.plan_scope_period(spark, tables_dir, client, since)
+    return reports.package_child_split(scoped, flat, _costed(spark, tables_dir, client, since, as_of))
 
 
 def placement_day_cost(spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF) -> DataFrame:

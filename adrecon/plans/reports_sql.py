@@ -269,7 +269,7 @@ children AS (
   SELECT package_id, month, max(planned_cost) AS planned_fee, count(*) AS children_in_month
   FROM plan
   WHERE lower(rtrim(package_type)) = 'child' AND lower(rtrim(cost_method)) = 'flat'
-    AND package_id IS NOT NULL
+    AND EXISTS (SELECT 1 FROM parents WHERE pk = package_id AND strftime(pm, '%b-%Y') = month)
   GROUP BY package_id, month),
 package_counts AS (
   SELECT package_id, count(*) AS child_num FROM plan WHERE package_id IS NOT NULL

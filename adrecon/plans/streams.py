@@ -26,15 +26,15 @@ def _run(spark, name):
 def incremental_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed files through report ingest; the report table."""
     target, checkpoint = _run(spark, "report-stream")
-    stream = table_stream(spark, _source(tables_dir, "landed_files"), LANDED_FILES, 1)
+    stream = table_stream(spark, _source(tables_dir, "landed_files"), LANDED_FILES)
     report_streams.ingest_report_stream(stream, target, checkpoint).awaitTermination()
-    return spark.read.schema(REPORT_ROWS).parquet(target)
+    return tables.read_table(spark, target, REPORT_ROWS)
 
 
 def streaming_report_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed files through report validation; the verdict table."""
     target, checkpoint = _run(spark, "verdict-stream")
-    stream = table_stream(spark, _source(tables_dir, "landed_files"), LANDED_FILES, 1)
+    stream = table_stream(spark, _source(tables_dir, "landed_files"), LANDED_FILES)
     report_streams.validate_report_stream(stream, target, checkpoint).awaitTermination()
     return spark.read.schema(REPORT_VERDICTS).parquet(target)
 
@@ -42,7 +42,7 @@ def streaming_report_validation(spark: SparkSession, tables_dir: str) -> DataFra
 def streaming_delivery_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream delivery into per placement-day totals; the totals table."""
     target, checkpoint = _run(spark, "daily-totals-stream")
-    stream = table_stream(spark, _source(tables_dir, "delivery"), DELIVERY, 1)
+    stream = table_stream(spark, _source(tables_dir, "delivery"), DELIVERY)
     totals.daily_totals_stream(stream, target, checkpoint).awaitTermination()
     return tables.read_table(spark, target, totals.DAILY_TOTALS)
 
@@ -50,7 +50,7 @@ def streaming_delivery_daily_totals(spark: SparkSession, tables_dir: str) -> Dat
 def streaming_late_row_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream delivery into the per load-day late-row audit."""
     target, checkpoint = _run(spark, "late-audit-stream")
-    stream = table_stream(spark, _source(tables_dir, "delivery"), DELIVERY, 1)
+    stream = table_stream(spark, _source(tables_dir, "delivery"), DELIVERY)
     totals.late_row_audit_stream(stream, target, checkpoint).awaitTermination()
     return tables.read_table(spark, target, totals.LATE_ROWS)
 
@@ -61,6 +61,6 @@ def streaming_cost_match(
     """Stream delivery into the cost table against the static plan."""
     target, checkpoint = _run(spark, "cost-stream")
     enriched = costing_jobs.plan_enrich(spark, tables_dir, client, since, as_of, "all")
-    stream = table_stream(spark, _source(tables_dir, "delivery"), DELIVERY, 1)
+    stream = table_stream(spark, _source(tables_dir, "delivery"), DELIVERY)
     totals.cost_match_stream(stream, enriched, target, checkpoint).awaitTermination()
     return tables.read_table(spark, target, COST_MATCH)

@@ -7,19 +7,21 @@ files via ``read_raw_files`` (one row per file, its path as id).
 Lines split at LF with a CR before it dropped; a final line break starts no
 line.  Every kept line is one CSV record (comma separator, double-quote
 quoting, doubled quotes inside quotes) and binds to its columns by position.
-Per file, all of this is a projection or a generator, so files are parsed in
-parallel and no step shuffles.
+Splitting is a generator per file; the lines of delivery reports are then
+spread over all tasks before they are parsed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType
 
-from adrecon.functions import parse_date, parse_long, parse_money
+from adrecon.functions import parse_date, parse_long, parse_money, utc_date
 from adrecon.schemas import PLAN, REPORT_FIELDS
 
 DELIVERY_REPORT = "delivery_report"
 PLAN_EXPORT = "plan_export"
+# Partition column of the tables that hold what landed files contain.
+LANDING_DAY = "landed_on"
 
 # A raw delivery report: free-form head lines, the column header on the last
 # of them, data rows, then one total line.
@@ -75,10 +77,11 @@ def _bind(record: str, fields) -> list[Column]:
     ]
 
 
-def _exploded_lines(files: DataFrame) -> DataFrame:
-    lines = files.select("file_id", file_lines(F.col("content")).alias("_lines"))
+def _exploded_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    lines = files.select("file_id", *keep, file_lines(F.col("content")).alias("_lines"))
     return lines.select(
         "file_id",
+        *keep,
         F.size("_lines").alias("_n"),
         F.posexplode("_lines").alias("_pos", "_line"),
     )
@@ -88,7 +91,7 @@ def parse_delivery_reports(
     files: DataFrame,
     head_lines: int = REPORT_HEAD_LINES,
     tail_lines: int = REPORT_TAIL_LINES,
-    spread: int | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Typed delivery rows of raw reports: each file's head and tail lines are
     dropped, and every line between gives one row bound by position.
@@ -96,18 +99,18 @@ def parse_delivery_reports(
     Empty fields are NULL, integers written '123.0' read as integers, text
     keeps case and blanks, and a field that does not parse is NULL.
 
-    A file's text is one cell, so one task splits it into lines.  When a few
-    files hold most of the rows, ``spread`` hash-distributes the lines over
-    that many partitions before the CSV parsing and typing, which are the
-    costly part; the result is the same.
+    A file's text is one cell, so one task splits it into lines.  The lines
+    are then spread over all tasks for CSV parsing and typing, the costly
+    part, so a few huge files are parsed in parallel too.  ``keep`` names
+    columns of ``files`` that every row carries after ``file_id``.
     """
-    lines = _exploded_lines(files).filter(
+    lines = _exploded_lines(files, keep).filter(
         (F.col("_pos") >= head_lines) & (F.col("_pos") < F.col("_n") - tail_lines)
     )
-    if spread:
-        lines = lines.repartition(spread, "file_id", "_pos")
-    record = lines.select("file_id", csv_fields(F.col("_line"), len(REPORT_FIELDS)).alias("_r"))
-    return record.select("file_id", *_bind("_r", REPORT_FIELDS))
+    record = lines.repartition("file_id", "_pos").select(
+        "file_id", *keep, csv_fields(F.col("_line"), len(REPORT_FIELDS)).alias("_r")
+    )
+    return record.select("file_id", *keep, *_bind("_r", REPORT_FIELDS))
 
 
 def parse_reports_by_content(files: DataFrame) -> DataFrame:
@@ -118,9 +121,7 @@ def parse_reports_by_content(files: DataFrame) -> DataFrame:
     parallel pieces (see ``read_report_lines``); head, header and total lines
     drop out because they do not start with a date.
     """
-    lines = files.select(
-        "file_id", F.explode(file_lines(F.col("content"))).alias("_line")
-    )
+    lines = _exploded_lines(files).repartition("file_id", "_pos")
     return parse_report_lines(lines)
 
 
@@ -170,7 +171,12 @@ def landed_of_kind(landed: DataFrame, kind: str) -> DataFrame:
     return landed.filter(F.col("kind") == kind)
 
 
-def validate_reports(files: DataFrame) -> DataFrame:
+def with_landing_day(files: DataFrame) -> DataFrame:
+    """Landed files with ``landed_on``, the UTC day each landed."""
+    return files.withColumn(LANDING_DAY, utc_date("landed_at"))
+
+
+def validate_reports(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Envelope checks of raw delivery reports, one verdict row per file.
 
     lines: line count; data_rows: lines - 13, at least 0; header_ok: line 12
@@ -178,7 +184,8 @@ def validate_reports(files: DataFrame) -> DataFrame:
     last line's first field starts with 'Grand Total'; totals_match: the total
     line's impressions (field 8) equal the data rows' sum, empty as 0, and
     every value parses.  Computed per file with array functions, so it needs
-    neither an explode nor a shuffle.
+    neither an explode nor a shuffle.  ``keep`` names columns of ``files`` to
+    return after the verdict.
     """
     lines = file_lines(F.col("content"))
     n = F.size(lines)
@@ -210,10 +217,10 @@ def validate_reports(files: DataFrame) -> DataFrame:
         header_ok.alias("header_ok"),
         total_ok.alias("total_ok"),
         match.alias("totals_match"),
+        *keep,
     )
 
 
-
 def read_delivery_report(
     spark: SparkSession,
     path: str,

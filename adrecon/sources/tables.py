@@ -11,43 +11,38 @@ where the conditions become Parquet filters.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adrecon.operators.plan import INTERACTIVE, scope_placements
 from adrecon.schemas import PLACEMENTS
 from adrecon.storage import materialize
 
 
-def read_planning_view(
+def read_stored_table(
     spark: SparkSession,
     source: str,
-    client: str,
-    since: date,
-    media: str = INTERACTIVE,
+    schema: StructType,
     fmt: str = "parquet",
     table: str | None = None,
     user: str | None = None,
     password: str | None = None,
-    partition_column: str = "placement_key",
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
+    partition_column: str | None = None,
+    lower_bound: str | int | None = None,
+    upper_bound: str | int | None = None,
     num_partitions: int = 1,
-    snapshot: bool = True,
     **jdbc_options,
 ) -> DataFrame:
-    """Scoped placement rows (client, medium, months from ``since``) of the
-    planning view at ``source``: a Parquet path, or a JDBC URL with
-    ``fmt='jdbc'`` and the view's name in ``table``.
+    """All rows of a stored table with the columns of ``schema``: a Parquet
+    path, or a JDBC URL with ``fmt='jdbc'`` and the table's name in ``table``.
 
-    The plan is built from the scoped rows twice (packages and the rest).
-    A live database could change between those reads, so with ``snapshot``
-    the JDBC rows are read once and kept as a reliable checkpoint in the
-    shared checkpoint folder; both reads then see the same rows.
+    With ``num_partitions`` above 1 the database is read in that many ranges
+    of ``partition_column`` at once.  The bounds only shape the ranges: rows
+    outside them, or with NULL in the column, are read too.
     """
     if fmt == "parquet":
-        view = spark.read.schema(PLACEMENTS).parquet(source)
-        return scope_placements(view, client, since=since, media=media)
+        return spark.read.schema(schema).parquet(source).select(*schema.fieldNames())
     if fmt != "jdbc":
         raise ValueError("fmt must be 'parquet' or 'jdbc'")
     reader = spark.read.format("jdbc").option("url", source).option("dbtable", table)
@@ -56,23 +51,50 @@ def read_planning_view(
     if password is not None:
         reader = reader.option("password", password)
     if num_partitions > 1:
-        if lower_bound is None or upper_bound is None:
-            raise ValueError("parallel reads need lower_bound and upper_bound")
+        if partition_column is None or lower_bound is None or upper_bound is None:
+            raise ValueError("parallel reads need partition_column, lower_bound and upper_bound")
         reader = (
             reader.option("partitionColumn", partition_column)
             .option("lowerBound", str(lower_bound))
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(num_partitions))
         )
-    view = reader.options(**jdbc_options).load()
-    # Databases may return timestamps for the month; plain comparisons keep
-    # the filters simple enough for the JDBC source to push them down.
-    scoped = view.filter(
-        (F.col("client_name") == F.lit(client))
-        & (F.col("media_name") == F.lit(media))
-        & (F.col("plan_month") >= F.lit(since))
-    )
-    typed = scoped.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in PLACEMENTS.fields]
-    )
+    return reader.options(**jdbc_options).load()
+
+
+def same_text(column: str, value: str) -> Column:
+    """Whether a text column equals ``value`` byte for byte.  A database may
+    ignore case or blanks in comparisons pushed down to it; comparing bytes
+    is not pushed down, so Spark itself decides."""
+    return F.encode(column, "UTF-8") == F.encode(F.lit(value), "UTF-8")
+
+
+def read_planning_view(
+    spark: SparkSession,
+    source: str,
+    client: str,
+    since: date,
+    media: str = INTERACTIVE,
+    fmt: str = "parquet",
+    partition_column: str = "placement_key",
+    snapshot: bool = True,
+    **options,
+) -> DataFrame:
+    """Scoped placement rows (client, medium, months from ``since``) of the
+    planning view at ``source``; ``options`` are those of
+    ``read_stored_table``.
+
+    The plan is built from the scoped rows twice (packages and the rest).
+    A live database could change between those reads, so with ``snapshot``
+    the JDBC rows are read once and kept as a reliable checkpoint in the
+    shared checkpoint folder; both reads then see the same rows.
+    """
+    view = read_stored_table(spark, source, PLACEMENTS, fmt, partition_column=partition_column, **options)
+    # Plain comparisons, so that the source can filter by them.
+    scoped = scope_placements(view, client, since=since, media=media)
+    if fmt == "parquet":
+        return scoped
+    exact = scoped.filter(same_text("client_name", client) & same_text("media_name", media))
+    # Databases may return timestamps for the month.
+    typed = exact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PLACEMENTS.fields])
     return materialize(typed) if snapshot else typed

@@ -27,9 +27,11 @@ def ingest_report_stream(
     landed_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Parse each landed delivery report of a stream of landed files and add
-    its rows to the report table at ``target`` exactly once."""
-    reports = landed.landed_of_kind(landed_stream, landed.DELIVERY_REPORT)
-    return _start(landed.parse_delivery_reports(reports), target, checkpoint, None, available_now)
+    its rows to the report table at ``target``, partitioned by landing day,
+    exactly once."""
+    reports = landed.with_landing_day(landed.landed_of_kind(landed_stream, landed.DELIVERY_REPORT))
+    rows = landed.parse_delivery_reports(reports, keep=(landed.LANDING_DAY,))
+    return _start(rows, target, checkpoint, [landed.LANDING_DAY], available_now)
 
 
 def validate_report_stream(

@@ -5,6 +5,7 @@ from collections import Counter
 
 import brute
 import pytest
+import pyspark.sql.functions as F
 from conftest import bag
 
 from adrecon.plans import files as jobs
@@ -136,8 +137,16 @@ def test_freshness(spark, request, folder):
     assert rows(jobs.report_file_freshness(spark, d)) == bag(want)
 
 
-def test_spreading_lines_keeps_the_rows(spark, odd):
-    files = landed.landed_of_kind(spark.read.parquet(odd + "/landed_files.parquet"), landed.DELIVERY_REPORT)
-    spread = landed.parse_delivery_reports(files, spread=7)
-    assert spread.rdd.getNumPartitions() == 7
-    assert rows(spread) == bag(brute.report_rows(odd))
+def test_one_large_report_is_parsed_by_several_tasks(spark):
+    # A made-up report: head lines, 20,000 equal-looking days, a total line.
+    line = "2024-01-{0:02d},1,Spring,{1},Banner,CPM,1.5,10,5,1,0,0,0.5"
+    body = [line.format(i % 28 + 1, i) for i in range(20000)]
+    text = "\n".join(["head"] * 11 + ["Date,..."] + body + ["Grand Total:"])
+    parsed = landed.parse_delivery_reports(spark.createDataFrame([(1, text)], "file_id long, content string"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = parsed.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1 and sum(n for _, n in tasks) == 20000
+    assert parsed.agg(F.count_distinct("placement_id")).first()[0] == 20000

@@ -6,6 +6,7 @@ import calendar
 import statistics
 import zlib
 from collections import defaultdict
+from datetime import datetime
 
 import brute
 import pyspark.sql.functions as F
@@ -50,8 +51,16 @@ def test_forecast_beats_calendar_scaling_on_held_out_months(spark, sf01):
         (F.col("method") == "history") & (F.col("early_impressions") > 0) & (F.col("actual_impressions") > 0)
     ).collect()
     assert len(rows) > 50
-    ours = statistics.median(abs(r["forecast_impressions"] - r["actual_impressions"]) / r["actual_impressions"] for r in rows)
-    assert ours < 1.0
+
+    def error(forecast):
+        return statistics.median(abs(forecast(r) - r["actual_impressions"]) / r["actual_impressions"] for r in rows)
+
+    def by_calendar(r):
+        month = datetime.strptime(r["month"], "%b-%Y")
+        days = calendar.monthrange(month.year, month.month)[1]
+        return r["early_impressions"] * days / learning.FORECAST_CUTOFF_DAY
+
+    assert error(lambda r: r["forecast_impressions"]) < error(by_calendar)
 
 
 def test_cost_method_suggestions_on_held_out_placements(spark, sf01):

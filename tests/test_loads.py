@@ -9,9 +9,10 @@ import pytest
 from conftest import assert_same_rows, bag, duck
 
 from adrecon.operators import plan as plan_ops
-from adrecon.plans import costing_sql, loads, loads_sql
+from adrecon.plans import costing_sql, files_sql, loads, loads_sql
 from adrecon.schemas import COST_MATCH, DELIVERY, PLAN, REPORT_ROWS
-from adrecon.sinks import tables
+from adrecon.sinks import csv, tables
+from adrecon.sources.tables import same_text
 from adrecon.storage import new_run_dir
 
 
@@ -30,6 +31,8 @@ CASES = [
     ("cost_match_incremental", loads_sql.COST_MATCH_INCREMENTAL_SQL),
     ("delivery_quarantine", loads_sql.DELIVERY_QUARANTINE_TABLES_SQL),
     ("planning_view_scan", loads_sql.PLANNING_VIEW_SCAN_SQL),
+    ("stored_delivery_scan", loads_sql.STORED_DELIVERY_SCAN_SQL),
+    ("report_cost_match", files_sql.REPORT_COST_MATCH_SQL),
 ]
 
 
@@ -126,6 +129,41 @@ def test_backfill_rerun_and_other_dates(spark, sf01):
     assert_same_rows(tables.read_table(spark, target, COST_MATCH), costing_sql.COST_MATCH_SQL, sf01)
 
 
+def test_backfill_empties_dates_that_lost_their_delivery(spark, sf001):
+    delivery = spark.read.parquet(sf001 + "/delivery.parquet")
+    placements = spark.read.parquet(sf001 + "/placements.parquet")
+    target = os.path.join(new_run_dir(spark, "t-withdrawn"), "cost")
+    args = (placements, target, "ACME", date(2023, 7, 1), date(2026, 1, 1), date(2024, 3, 1), date(2024, 3, 31))
+    loads.backfill_cost(delivery, *args)
+    before = loads.read_cost(spark, target)
+    day = before.agg(F.min("del_date")).first()[0]
+    expect = rows(before.filter(F.col("del_date") != day))
+    assert expect
+    for _ in range(2):
+        loads.backfill_cost(delivery.filter(F.col("date") != day), *args)
+        assert rows(loads.read_cost(spark, target)) == expect
+    loads.backfill_cost(delivery, *args)
+    assert loads.read_cost(spark, target).filter(F.col("del_date") == day).count() > 0
+
+
+def test_report_cost_follows_reports_that_land_later(spark, odd):
+    landed_files = spark.read.parquet(odd + "/landed_files.parquet")
+    placements = spark.read.parquet(odd + "/placements.parquet")
+    run = new_run_dir(spark, "t-report-cost")
+    args = (placements, os.path.join(run, "reports"))
+    terms = ("ACME", date(2023, 7, 1), date(2026, 1, 1))
+    first_half = landed_files.filter(F.col("file_id") % 2 == 0)
+    loads.report_cost(spark, first_half, *args, os.path.join(run, "first"), *terms)
+    path = loads.report_cost(spark, landed_files, *args, os.path.join(run, "second"), *terms)
+    assert path.endswith("2025-12-31")
+    assert_same_rows(csv.read_csv(spark, path, COST_MATCH), files_sql.REPORT_COST_MATCH_SQL, odd)
+
+
+def test_text_scope_is_exact_whatever_the_source_compares(spark):
+    names = spark.createDataFrame([("ACME",), ("acme",), ("ACME ",), (None,)], "client_name string")
+    assert names.filter(same_text("client_name", "ACME")).collect() == [("ACME",)]
+
+
 def test_incremental_rerun_is_idempotent(spark, sf01):
     delivery = spark.read.parquet(sf01 + "/delivery.parquet")
     placements = spark.read.parquet(sf01 + "/placements.parquet")

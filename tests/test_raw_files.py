@@ -58,5 +58,6 @@ def test_raw_folder_stream_adds_each_file_once(spark, odd):
         stream = raw_file_stream(spark, folder, 2)
         report_streams.ingest_report_stream(stream, target, ckpt).awaitTermination()
     got = spark.read.parquet(target)
-    assert got.columns == REPORT_ROWS.fieldNames()
+    assert got.columns == REPORT_ROWS.fieldNames() + [landed.LANDING_DAY]
+    got = got.drop(landed.LANDING_DAY)
     assert rows(got) == bag(expected)

@@ -43,7 +43,7 @@ def test_report_ingest_exactly_once_across_restarts(spark, odd):
         report_streams.ingest_report_stream(stream, target, ckpt).awaitTermination()
     stream = table_stream(spark, source, LANDED_FILES, 1)
     report_streams.ingest_report_stream(stream, target, ckpt).awaitTermination()
-    got = spark.read.schema(REPORT_ROWS).parquet(target)
+    got = tables.read_table(spark, target, REPORT_ROWS)
     assert rows(got) == bag(brute.report_rows(odd))
 
 
