@@ -96,7 +96,9 @@ def find_licenses(
     min_dice: float = MIN_DICE,
 ) -> DataFrame:
     """One row (key, license, dice, passage) for each licence found in a
-    document, with the passage that matches it best.
+    document, with the passage that matches it best.  A passage counts only for
+    the licence it matches best, as notices can differ in no more than the
+    version; licences that match it equally well all count.
 
     Lines, blank-line separated paragraphs and the whole text are compared.
     Documents without a match, null and empty texts among them, have no row;
@@ -118,5 +120,7 @@ def find_licenses(
         .withColumn("dice", dice)
         .where(F.col("dice") >= min_dice)
     )
+    rivals = matches.groupBy(key, "passage").agg(F.max("dice").alias("dice"), F.collect_set(F.struct("dice", "license")).alias("found"))
+    named = rivals.select(key, "passage", "dice", F.explode("found").alias("match")).where("match.dice = dice")
     best = F.max(F.struct("dice", "passage")).alias("best")
-    return matches.groupBy(key, "license").agg(best).select(key, "license", "best.dice", "best.passage")
+    return named.groupBy(key, "match.license").agg(best).select(key, "license", "best.dice", "best.passage")

@@ -14,10 +14,12 @@ def best_dice(text):
     found = {}
     for passage in [text, *text.split("\n"), *re.split(r"\n\s*\n", text)]:
         a = pairs(passage)
+        scores = {}
         for name, template in licenses.TEMPLATES:
             b = pairs(template)
-            dice = 2 * len(a & b) / max(1, len(a) + len(b))
-            if dice >= licenses.MIN_DICE:
+            scores[name] = max(2 * len(a & b) / max(1, len(a) + len(b)), scores.get(name, 0))
+        for name, dice in scores.items():
+            if dice >= licenses.MIN_DICE and dice == max(scores.values()):
                 found[name] = max(dice, found.get(name, 0))
     return found
 
@@ -43,3 +45,10 @@ def test_matches_comparison_with_every_template(spark):
     assert got == want
     assert {3, 4, 5, 6, 7, 8} <= set(got)
     assert licenses.find_licenses(docs.where("false")).count() == 0
+
+
+def test_notice_of_one_version_gives_no_other_version(spark):
+    notice = "This work is licensed under the GNU General Public License, version {0}."
+    docs = spark.createDataFrame([(2, notice.format(2)), (3, "Title\n" + notice.format(3))], "doc_id long, text string")
+    got = {(row["doc_id"], row["license"]) for row in licenses.find_licenses(docs).collect()}
+    assert got == {(2, "GPL-2.0"), (3, "GPL-3.0")}
