@@ -27,6 +27,13 @@ SAMPLE_ROWS = 20_000
 # A term gets a weight if its labelled texts are toxic more or less often than
 # all texts are, by so many standard deviations.
 MIN_LEAN = 4.0
+# So do both terms of a pair, whatever they do alone, if the texts where they meet
+# are toxic more or less often than the terms chosen so far explain.  There are
+# many pairs, so more is asked of them; they are sought among the terms that most
+# texts have.
+MIN_PAIR_LEAN = 8.0
+MIN_PAIR_TEXTS = 10
+COMMON_TERMS = 2000
 EPOCHS = 12
 BATCH = 128
 STEP = 0.1
@@ -71,21 +78,57 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
 
+def _telling_pairs(
+    terms: list[np.ndarray], labels: np.ndarray, model: FactorizationMachine, counts: np.ndarray, spread: float
+) -> np.ndarray:
+    """Common terms of which two together lean by ``MIN_PAIR_LEAN`` in what the
+    model leaves open of the labels."""
+    common = np.argsort(-counts, kind="stable")[: min(COMMON_TERMS, np.count_nonzero(counts))]
+    number = np.full(BUCKETS, -1)
+    number[common] = np.arange(len(common))
+    met = np.zeros((len(common), len(common)), dtype=np.float32)
+    lean = np.zeros_like(met)
+    for start in range(0, len(terms), 1000):
+        part = terms[start : start + 1000]
+        has = np.zeros((len(part), len(common)), dtype=np.float32)
+        for row, found in zip(has, part):
+            row[number[found][number[found] >= 0]] = 1
+        begins = np.concatenate(([0], np.cumsum([len(found) for found in part])))
+        errors = labels[start : start + 1000] - _logistic(model.margins(np.concatenate(part), begins)[0])
+        met += has.T @ has
+        lean += has.T @ (has * errors[:, None].astype(np.float32))
+    telling = (met >= MIN_PAIR_TEXTS) & (np.abs(lean) > MIN_PAIR_LEAN * spread * np.sqrt(met))
+    np.fill_diagonal(telling, False)
+    return common[telling.any(axis=1)]
+
+
 def fit(terms: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
-    """Fit by stochastic gradient steps with a step size per parameter."""
-    model = FactorizationMachine(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
+    """Fit on the terms that lean by themselves, and go on with more terms if
+    pairs of them explain what those leave open."""
+    blank = FactorizationMachine(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
     if len(terms) == 0:
-        return model
+        return blank
     share = (labels.sum() + 1) / (len(labels) + 2)
+    blank.bias = float(np.log(share / (1 - share)))
+    spread = np.sqrt(share * (1 - share))
     texts = np.repeat(labels, [len(found) for found in terms])
     counts = np.bincount(np.concatenate(terms), minlength=BUCKETS)
     toxic = np.bincount(np.concatenate(terms), texts, minlength=BUCKETS)
-    known = np.flatnonzero(np.abs(toxic - counts * share) > MIN_LEAN * np.sqrt(counts * share * (1 - share)))
+    known = np.flatnonzero(np.abs(toxic - counts * share) > MIN_LEAN * spread * np.sqrt(counts))
+    model = _fit_known(terms, labels, known, blank, seed)
+    paired = np.setdiff1d(_telling_pairs(terms, labels, model, counts, spread), known)
+    return _fit_known(terms, labels, np.union1d(known, paired), model, seed) if len(paired) else model
+
+
+def _fit_known(terms: list[np.ndarray], labels: np.ndarray, known: np.ndarray, begun: FactorizationMachine, seed: int) -> FactorizationMachine:
+    """Fit the ``known`` terms, from where ``begun`` has them, by stochastic
+    gradient steps with a step size per parameter; all others stay at zero."""
+    model = FactorizationMachine(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
     number = np.full(BUCKETS, -1)
     number[known] = np.arange(len(known))
     terms = [number[found][number[found] >= 0] for found in terms]
     rng = np.random.default_rng(seed)
-    small = FactorizationMachine(float(np.log(share / (1 - share))), np.zeros(len(known)), rng.normal(0, 0.01, (len(known), FACTORS)))
+    small = FactorizationMachine(begun.bias, begun.weights[known], begun.factors[known] + rng.normal(0, 0.01, (len(known), FACTORS)))
     seen_weights, seen_factors = np.full(len(known), 1e-6), np.full((len(known), FACTORS), 1e-6)
     for _ in range(EPOCHS):
         order = rng.permutation(len(terms))

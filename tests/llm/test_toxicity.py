@@ -24,6 +24,18 @@ def test_learns_terms_that_are_toxic_only_together(spark):
     assert len(scored) == 600 and len(wrong) < 12
 
 
+def test_learns_pairs_of_terms_that_are_neutral_alone(spark):
+    rng = random.Random(6)
+    # Each of the two is as common in toxic texts as in clean ones.
+    kinds = [(rng.random() < 0.5, rng.random() < 0.5) for _ in range(3000)]
+    docs = spark.createDataFrame([(i, made_up(rng, *kind)) for i, kind in enumerate(kinds)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(a == b)) for i, (a, b) in enumerate(kinds) if i % 5], "doc_id long, toxic int")
+    model = toxicity.fit_on_labels(docs, labels)
+    scored = toxicity.score_texts(docs, model).where("doc_id % 5 = 0").collect()
+    wrong = [row for row in scored if (row["score"] >= 0.5) != (kinds[row["doc_id"]][0] == kinds[row["doc_id"]][1])]
+    assert len(scored) == 600 and len(wrong) < 12
+
+
 def test_odd_texts_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "!!"), (3, "word " * 100_000)], "doc_id long, text string")
     labels = spark.createDataFrame([(9, 1)], "doc_id long, toxic int")
