@@ -42,22 +42,31 @@ def response_record(record_id: Column, url: Column, date: Column, body: Column)
 
 
 def lay_out(records: DataFrame, key: str, record: str = "record", archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
-    """Place every record in an archive: one row (key, archive, offset, length).
+    """Place every record in an archive: one row (key, archive, offset, length)
+    per record, with the other columns of ``records`` but not the record.
 
-    Archives have about ``archive_bytes`` bytes and no gaps.
+    Archives have about ``archive_bytes`` bytes and no gaps.  Keys may be null or
+    repeated; what has to stay with its place, such as a digest, comes as a column.
     """
-    sized = records.select(F.col(key), F.octet_length(record).cast("long").alias("length"))
+    others = [name for name in records.columns if name not in (key, record)]
+    sized = records.select(F.col(key), F.octet_length(record).cast("long").alias("length"), *others)
     total = sized.agg(F.sum("length")).first()[0] or 0
     archives = max(1, math.ceil(total / archive_bytes))
     placed = staged(sized.withColumn("archive", F.pmod(F.xxhash64(key), F.lit(archives))))
-    return running_total(placed, "archive", [key, "length"], F.col("length"), "offset").select(key, "archive", "offset", "length")
+    return running_total(placed, "archive", [key, "length"], F.col("length"), "offset").select(
+        key, "archive", "offset", "length", *others
+    )
+
+
+def content_digest(record: Column) -> Column:
+    """Digest of a record; a null one has the digest of no bytes."""
+    return F.sha2(F.coalesce(record, F.lit("").cast("binary")), 256)
 
 
 def record_digests(records: DataFrame, key: str, record: str = "record") -> DataFrame:
     """One row (key, archive, offset, digest) per stored record.  A record that
     is null has the digest of no bytes."""
-    digest = F.sha2(F.coalesce(F.col(record), F.lit("").cast("binary")), 256)
-    return staged(records.select(F.col(key), "archive", "offset", digest.alias("digest")))
+    return staged(records.select(F.col(key), "archive", "offset", content_digest(F.col(record)).alias("digest")))
 
 
 def _combined(rows: DataFrame, node: Column, place: str) -> DataFrame:
@@ -86,7 +95,7 @@ def audit_replicas(ours: DataFrame, theirs: DataFrame, key: str) -> DataFrame:
     """One row (archive, offset, key, problem) for each record on which two
     replicas disagree: ``changed``, ``missing`` or ``extra`` on their side.
 
-    Both tables come from ``record_digests``.  Equal replicas, empty ones
+    Both tables have the columns of ``record_digests``.  Equal replicas, empty ones
     included, give no rows.  Archives and offsets must not be null, and an
     offset holds one record.
     """

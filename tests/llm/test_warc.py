@@ -50,3 +50,13 @@ def test_range_digest_depends_on_order_and_content(spark):
     narrow, root = (table.orderBy("node").collect() for table in warc.build_tree(digests, 1))
     assert narrow[0]["digest"] == hashlib.sha256(b"0:a 10:b").hexdigest()
     assert len(narrow) == 2 and len(root) == 1
+
+
+def test_records_without_an_own_key_keep_their_place(spark):
+    rows = [(None if i % 3 else 7, b"record %d" % i) for i in range(60)]
+    records = spark.createDataFrame(rows, "page_id long, record binary")
+    digest = warc.content_digest(F.col("record")).alias("digest")
+    placed = warc.lay_out(records.select("*", digest), "page_id", archive_bytes=200).collect()
+    assert len({(row["archive"], row["offset"]) for row in placed}) == 60
+    want = sorted((hashlib.sha256(record).hexdigest(), len(record)) for _, record in rows)
+    assert sorted((row["digest"], row["length"]) for row in placed) == want
