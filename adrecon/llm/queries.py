@@ -7,20 +7,25 @@ from pyspark.sql import functions as F
 
 from adrecon.llm import (
     byte_bpe,
+    centroids,
     licenses,
     mixing,
     permutation_index,
+    phrases,
     quality,
     sharding,
     shingle_join,
+    token_shards,
     toxicity,
     url_filter,
 )
 from adrecon.llm.columns import word_count
-from adrecon.storage import join_path
+from adrecon.storage import join_path, new_run_dir
 
 SHARDS = 40
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+DOCUMENT_END = 2
 MIX_SHARE = 1.5
 MIX_WEIGHTS = (3, 1, 2)
 
@@ -138,3 +143,27 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic."""
     scored = toxicity.score_texts(read(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every vector after ten rounds around eight centroids."""
+    return centroids.cluster_vectors(read(spark, tables_dir, "embeddings"), clusters=8, rounds=10, size=64, seed=3)
+
+
+def token_files(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents tokenised into binary files, and what their ids lead to
+    there: place, number and checksum of the tokens."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER), encoding="utf-8") as file:
+        tokenizer_json = file.read()
+    docs = read(spark, tables_dir, "documents")
+    folder = new_run_dir(spark, "token-files")
+    token_shards.write_shards(docs, folder, tokenizer_json, DOCUMENT_END)
+    stored = token_shards.read_documents(spark, folder, docs)
+    count = F.expr("octet_length(token_ids) div 4").alias("n_tokens")
+    return stored.select("doc_id", "start", count, F.crc32("token_ids").alias("ids_crc32"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that belong together in each language of the documents."""
+    found = phrases.find_collocations(read(spark, tables_dir, "documents"))
+    return found.select(F.col("language").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")

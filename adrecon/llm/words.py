@@ -16,14 +16,14 @@ _SHINGLE_FACTORS = np.random.default_rng(21).integers(1, 1 << 63, 16, dtype=np.u
 _powers = {}
 
 
-def _byte_table(separators: bytes) -> np.ndarray:
+def byte_table(separators: bytes) -> np.ndarray:
     in_word = np.ones(256, dtype=bool)
     in_word[list(separators)] = False
     return in_word
 
 
-BLANKS = _byte_table(b" \t\n\x0b\x0c\r")
-BLANKS_AND_PUNCTUATION = _byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
+BLANKS = byte_table(b" \t\n\x0b\x0c\r")
+BLANKS_AND_PUNCTUATION = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 
 
 def _power_table(base: int, size: int) -> np.ndarray:
@@ -57,8 +57,8 @@ def chunks(texts: Iterable[str | None]) -> Iterator[list[bytes]]:
         yield held
 
 
-def _hash_words(data: bytes, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every word."""
+def _hash_words(data: bytes, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word."""
     codes = np.frombuffer(data, dtype=np.uint8)
     inside = np.zeros(len(codes) + 2, dtype=bool)
     inside[1:-1] = in_word[codes]
@@ -66,7 +66,7 @@ def _hash_words(data: bytes, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarra
     starts, ends = edges[::2], edges[1::2]
     sums = np.zeros(len(codes) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[codes] * _power_table(_BASE, len(codes)), out=sums[1:])
-    return starts, mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(codes))[starts])
+    return starts, ends, mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(codes))[starts])
 
 
 def _pieces(data: bytes, in_word: np.ndarray) -> Iterator[tuple[int, bytes]]:
@@ -81,13 +81,21 @@ def _pieces(data: bytes, in_word: np.ndarray) -> Iterator[tuple[int, bytes]]:
     yield start, data[start:]
 
 
+def word_spans(data: bytes, in_word: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word of ``data``, in order."""
+    found = []
+    for start, part in _pieces(data, in_word):
+        starts, ends, hashes = _hash_words(part, in_word)
+        found.append((start + starts, start + ends, hashes))
+    return tuple(np.concatenate(arrays) for arrays in zip(*found))
+
+
 def word_hashes(texts: list[bytes], in_word: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin in
     them, with the total number at the end."""
-    found = [(start + s, h) for start, part in _pieces(b"\n".join(texts), in_word) for s, h in [_hash_words(part, in_word)]]
-    starts = np.concatenate([s for s, _ in found])
+    starts, _, hashes = word_spans(b"\n".join(texts), in_word)
     borders = np.cumsum([0] + [len(text) + 1 for text in texts])
-    return np.concatenate([h for _, h in found]), np.searchsorted(starts, borders)
+    return hashes, np.searchsorted(starts, borders)
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
