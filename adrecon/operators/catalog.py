@@ -6,10 +6,10 @@ profile and name, first file per report and end date), so every join with the
 requests is an equi-join against a table with unique keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrecon.functions import report_file_name
+from adrecon.functions import parse_date, report_file_name
 from adrecon.operators.joins import left_join_skipping_nulls
 
 AVAILABLE = "REPORT_AVAILABLE"
@@ -91,3 +91,30 @@ def report_file_freshness(reports: DataFrame, files: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("files", "available", "processing", "failed")],
         "latest_available_end",
     )
+
+
+DAILY_REPORT = r"(?s)^(.+)_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+
+
+def missing_reports(delivery: DataFrame, reports: DataFrame, files: DataFrame) -> DataFrame:
+    """Days whose daily report was never loaded, with the available catalog
+    files that can fill them; one row with NULL ids where there is none.
+
+    A loaded file's name tells its report and day.  Gaps lie between a report's
+    consecutive loaded days, so no calendar is joined: each gap is spelled out
+    from its borders.
+    """
+    loaded = delivery.select("source_file").distinct().select(
+        F.regexp_extract("source_file", DAILY_REPORT, 1).alias("report_name"),
+        parse_date(F.regexp_extract("source_file", DAILY_REPORT, 2)).alias("day"),
+    )
+    loaded = loaded.filter(F.col("day").isNotNull()).distinct()
+    next_day = F.lead("day").over(Window.partitionBy("report_name").orderBy("day"))
+    gaps = loaded.withColumn("next_day", next_day).filter(F.datediff("next_day", "day") > 1)
+    missing = gaps.select(
+        "report_name", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next_day", 1))).alias("end_date")
+    )
+    available = files.filter(F.col("status") == AVAILABLE).select("report_id", "file_id", "end_date")
+    names = reports.select("report_id", F.col("name").alias("report_name")).distinct()
+    fillers = available.join(names, "report_id").select("report_name", "end_date", "report_id", "file_id").distinct()
+    return missing.join(fillers, ["report_name", "end_date"], "left")

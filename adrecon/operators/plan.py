@@ -44,19 +44,22 @@ class ConflictingPackageError(RuntimeError):
 
 def scope_placements(
     placements: DataFrame,
-    client: str,
+    client: str | None,
     month: date | None = None,
     since: date | None = None,
     media: str = INTERACTIVE,
 ) -> DataFrame:
-    """Rows of one client and medium for one plan month, or from a month on.
+    """Rows of one client and medium for one plan month, or from a month on;
+    those of every client if ``client`` is None.
 
     Comparisons are exact (case and blanks matter), so they reach the scan as
     pushed-down filters; rows with NULL in a compared column drop out.
     """
     if (month is None) == (since is None):
         raise ValueError("pass exactly one of month and since")
-    cond = (F.col("client_name") == F.lit(client)) & (F.col("media_name") == F.lit(media))
+    cond = F.col("media_name") == F.lit(media)
+    if client is not None:
+        cond = (F.col("client_name") == F.lit(client)) & cond
     if month is not None:
         cond = cond & (F.col("plan_month") == F.lit(month))
     else:
@@ -83,9 +86,12 @@ def package_roles(scoped: DataFrame) -> DataFrame:
     )
 
 
-def package_terms(packages: DataFrame) -> DataFrame:
+def package_terms(packages: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per (package, month) with the terms children inherit.
 
+    ``within`` names columns that packages and children must have alike too,
+    such as the client where several clients' plans are built together.
+
     Identical repeated package rows count once.  Rows of one package and month
     that disagree make the job fail when it runs: the check is a filter inside
     the same plan, so it needs no separate pass over the data.
@@ -93,7 +99,7 @@ def package_terms(packages: DataFrame) -> DataFrame:
     terms = F.struct(*[F.col(t) for t in PACKAGE_TERMS])
     # The smallest and largest term set of a package-month are equal exactly
     # when all its rows agree; one aggregate both checks and picks the terms.
-    grouped = packages.groupBy("placement_key", "plan_month").agg(
+    grouped = packages.groupBy(*within, "placement_key", "plan_month").agg(
         F.min(terms).alias("_terms"), F.max(terms).alias("_terms_max")
     )
     message = F.concat(
@@ -110,11 +116,12 @@ def package_terms(packages: DataFrame) -> DataFrame:
     return checked.select(
         F.col("placement_key").alias("_pkg_key"),
         F.col("plan_month").alias("_pkg_month"),
+        *[F.col(c).alias("_pkg_" + c) for c in within],
         *[F.col("_terms." + t).alias("_pkg_" + t) for t in PACKAGE_TERMS],
     )
 
 
-def inherit_package_terms(others: DataFrame, packages: DataFrame) -> DataFrame:
+def inherit_package_terms(others: DataFrame, packages: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Give each row the terms of its package in the same month.
 
     With a match the package's cost method, planned cost, planned impressions
@@ -123,10 +130,9 @@ def inherit_package_terms(others: DataFrame, packages: DataFrame) -> DataFrame:
     package id, orphans, package absent that month) keep their own terms.
     Row count and all other columns are unchanged.
     """
-    terms = package_terms(packages)
-    joined = left_join_skipping_nulls(
-        others, terms, [("package_id", "_pkg_key"), ("plan_month", "_pkg_month")]
-    )
+    terms = package_terms(packages, within)
+    keys = [("package_id", "_pkg_key"), ("plan_month", "_pkg_month")] + [(c, "_pkg_" + c) for c in within]
+    joined = left_join_skipping_nulls(others, terms, keys)
     matched = F.col("_pkg_key").isNotNull()
     return joined.select(
         *[
@@ -161,14 +167,31 @@ def build_plan(
     )
 
 
-def count_children(plan: DataFrame, child_scope: str = "all") -> DataFrame:
+def build_client_plans(
+    placements: DataFrame, as_of: date, since: date, media: str = INTERACTIVE
+) -> DataFrame:
+    """The flat plans of all clients from ``since`` on: the rows that
+    ``build_plan`` gives for each, with ``client_name`` before them."""
+    scoped = scope_placements(placements, None, since=since, media=media)
+    packages, others = split_packages(scoped)
+    flat = inherit_package_terms(others, packages, within=("client_name",))
+    return flat.select(
+        "client_name",
+        F.lit(as_of).cast("date").alias("snapshot_date"),
+        month_label("plan_month").alias("month"),
+        *PLAN_COLUMNS[2:],
+    )
+
+
+def count_children(plan: DataFrame, child_scope: str = "all", within: tuple[str, ...] = ()) -> DataFrame:
     """Plan rows per package: ``(package_id, child_num)`` over all months, or
     ``(package_id, month, child_num)`` with ``child_scope='month'``.
 
     Every plan row counts, repeats and rows without an ad-server id included;
-    rows without a package id give nothing.
+    rows without a package id give nothing.  ``within`` is as in
+    ``package_terms``.
     """
-    keys = _child_keys(child_scope)
+    keys = [*within, *_child_keys(child_scope)]
     return (
         plan.filter(F.col("package_id").isNotNull())
         .groupBy(*keys)
@@ -176,21 +199,22 @@ def count_children(plan: DataFrame, child_scope: str = "all") -> DataFrame:
     )
 
 
-def enrich_plan(plan: DataFrame, child_scope: str = "all") -> DataFrame:
+def enrich_plan(plan: DataFrame, child_scope: str = "all", within: tuple[str, ...] = ()) -> DataFrame:
     """Attach each plan row's package child count, then keep the rows the ad
     server can deliver against (non-NULL ad-server placement id).
 
     Children are counted before the filter, so a child without an ad-server
     id still takes its share of a flat package fee.  13 plan columns (no
     snapshot date) plus ``child_num``; NULL when the row has no package.
+    Columns named in ``within``, as in ``package_terms``, come first.
     """
-    keys = _child_keys(child_scope)
-    counts = count_children(plan, child_scope).select(
+    keys = [*within, *_child_keys(child_scope)]
+    counts = count_children(plan, child_scope, within).select(
         *[F.col(k).alias("_cnt_" + k) for k in keys], "child_num"
     )
     joined = left_join_skipping_nulls(plan, counts, [(k, "_cnt_" + k) for k in keys])
     return joined.filter(F.col("adserver_placement_id").isNotNull()).select(
-        *PLAN_COLUMNS[1:], "child_num"
+        *within, *PLAN_COLUMNS[1:], "child_num"
     )
 
 
@@ -273,6 +297,24 @@ def latest_snapshot(stored: DataFrame) -> DataFrame:
     return stored.join(newest, ["month", "snapshot_date"], "left_semi").select(*stored.columns)
 
 
+def snapshots_in_force(stored: DataFrame, days: DataFrame) -> DataFrame:
+    """For each ``date`` of ``days``, the newest snapshot of its month's plan
+    that is not later: date, snapshot_date.  Days before the first are left out.
+
+    Snapshots and days of a month are sorted together and the last snapshot seen
+    is carried on, which needs no join on a range of dates.
+    """
+    snapshots = stored.filter(F.col("snapshot_date").isNotNull()).select("month", "snapshot_date").distinct()
+    steps = snapshots.select("month", F.col("snapshot_date").alias("at"), "snapshot_date", F.lit(None).cast("date").alias("date"))
+    asked = days.select("date").distinct().select(
+        month_label("date").alias("month"), F.col("date").alias("at"), F.lit(None).cast("date").alias("snapshot_date"), "date"
+    )
+    so_far = Window.partitionBy("month").orderBy("at", F.col("date").asc_nulls_first())
+    last = F.last("snapshot_date", ignorenulls=True).over(so_far)
+    found = steps.unionByName(asked).withColumn("snapshot_date", last)
+    return found.filter(F.col("date").isNotNull() & F.col("snapshot_date").isNotNull()).select("date", "snapshot_date")
+
+
 def change_history(stored: DataFrame) -> DataFrame:
     """Versions of each placement-month's planned terms across snapshots.
 

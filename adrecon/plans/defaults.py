@@ -16,6 +16,12 @@ BACKFILL_FROM = date(2025, 1, 1)
 BACKFILL_TO = date(2025, 3, 31)
 # Load-time high-water mark the incremental cost job starts from.
 HIGH_WATER_MARK = datetime(2025, 1, 1, tzinfo=timezone.utc)
+# Date ranges that distinct placements are asked for: a month, a quarter, a year.
+RANGES = [
+    (date(2024, 7, 1), date(2024, 7, 31)),
+    (date(2024, 7, 1), date(2024, 9, 30)),
+    (date(2024, 1, 1), date(2024, 12, 31)),
+]
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -30,6 +30,7 @@ from adrecon.plans.defaults import (
 from adrecon.schemas import COST_MATCH, DELIVERY, PLAN, REPORT_ROWS, REPORT_VERDICTS
 from adrecon.sinks import csv as csv_sink
 from adrecon.sinks import tables
+from adrecon.sinks.reports import load_reports
 from adrecon.sources import landed
 from adrecon.sources.tables import read_planning_view, read_stored_table
 from adrecon.storage import join_path, new_run_dir
@@ -48,17 +49,6 @@ def _slug(text: str) -> str:
 # --- library jobs ---------------------------------------------------------
 
 
-def ingest_reports(files: DataFrame, target: str) -> None:
-    """Parse raw delivery reports into the report table at ``target``,
-    partitioned by the UTC day they landed.
-
-    The days in ``files`` are replaced, so a rerun never duplicates rows and
-    repairs a day that a failed run left half written.  Pass all reports of
-    each day, not only its newest."""
-    rows = landed.parse_delivery_reports(landed.with_landing_day(files), keep=(landed.LANDING_DAY,))
-    tables.replace_partitions(rows, target, REPORT_PARTITION)
-
-
 def export_plan(plan: DataFrame, folder: str, client: str, month: date, as_of: date, period: bool = False) -> str:
     """Write a plan extract as CSV named for client, month (or first month of
     an open period) and extract date; returns the path written."""
@@ -102,7 +92,7 @@ def report_cost(
 
     Rows whose date or placement did not parse stay, as unplanned delivery.
     """
-    ingest_reports(landed.landed_of_kind(landed_files, landed.DELIVERY_REPORT), delivery_target)
+    load_reports(landed.landed_of_kind(landed_files, landed.DELIVERY_REPORT), delivery_target)
     delivery = tables.read_table(spark, delivery_target, REPORT_ROWS)
     result = costing.cost_match(delivery, placements, client, since, as_of)
     path = join_path(folder, "report_cost_{0}".format((as_of - timedelta(days=1)).isoformat()))
@@ -124,33 +114,22 @@ def backfill_cost(
     and replace those dates in the cost table (partitioned by date).
 
     The date filter reaches the delivery scan; child counts still span the
-    whole plan.  A stored date that has lost all its delivery is replaced by
-    one placeholder row, which ``read_cost`` leaves out: Spark replaces only
-    partitions that receive a row.
+    whole plan.  A stored date that has lost all its delivery ends up empty.
     """
     spark = delivery.sparkSession
-    in_range = delivery.filter(F.col("date").between(F.lit(from_date), F.lit(to_date)))
-    rows, staging = tables.stage(costing.cost_match(in_range, placements, client, since, as_of))
-    stored = tables.read_table(spark, target, COST_MATCH).select("del_date").distinct()
-    emptied = stored.filter(F.col("del_date").between(F.lit(from_date), F.lit(to_date))).join(
-        rows.select("del_date").distinct(), "del_date", "left_anti"
-    )
-    placeholders = emptied.select(
-        *[
-            F.col(f.name) if f.name == "del_date" else F.lit(None).cast(f.dataType).alias(f.name)
-            for f in COST_MATCH.fields
-        ]
-    )
-    tables.replace_partitions(rows.unionByName(placeholders), target, COST_DATE_PARTITION)
+    in_range = F.lit(from_date), F.lit(to_date)
+    delivered = delivery.filter(F.col("date").between(*in_range))
+    rows, staging = tables.stage(costing.cost_match(delivered, placements, client, since, as_of))
+    stored = tables.read_table(spark, target, COST_MATCH).filter(F.col("del_date").between(*in_range))
+    emptied = stored.select("del_date").distinct().join(rows.select("del_date").distinct(), "del_date", "left_anti")
+    # At most one row per date of the range.
+    emptied_dates = [row["del_date"] for row in emptied.collect()]
+    tables.replace_partitions(rows, target, COST_DATE_PARTITION)
+    for day in emptied_dates:
+        tables.empty_partition(spark, target, COST_MATCH, {"del_date": day})
     tables.unstage(spark, staging)
 
 
-def read_cost(spark: SparkSession, target: str) -> DataFrame:
-    """The cost table that ``backfill_cost`` keeps, without the placeholders
-    of emptied dates: priced delivery always has a campaign name."""
-    return tables.read_table(spark, target, COST_MATCH).filter(F.col("del_campaign").isNotNull())
-
-
 def refresh_cost_incrementally(
     spark: SparkSession,
     delivery: DataFrame,
@@ -290,7 +269,7 @@ def daily_refresh_run(
     day_files = landed.landed_of_kind(landed_files, landed.DELIVERY_REPORT).filter(
         utc_date("landed_at") == F.lit(as_of)
     )
-    ingest_reports(day_files, delivery_target)
+    load_reports(day_files, delivery_target)
     reload_plan(plan_ops.build_plan(placements, client, as_of, since=since), plan_target)
     stored = tables.read_table(spark, delivery_target, REPORT_ROWS)
     return stored.join(day_files.select("file_id"), "file_id", "left_semi")
@@ -303,7 +282,7 @@ def report_ingest_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest every landed delivery report; the report table read back."""
     target = join_path(new_run_dir(spark, "report-ingest"), "delivery_reports")
     files = landed.landed_of_kind(read(spark, tables_dir, "landed_files"), landed.DELIVERY_REPORT)
-    ingest_reports(files, target)
+    load_reports(files, target)
     return tables.read_table(spark, target, REPORT_ROWS)
 
 
@@ -434,7 +413,7 @@ def cost_match_backfill(
         from_date,
         to_date,
     )
-    return read_cost(spark, target)
+    return tables.read_table(spark, target, COST_MATCH)
 
 
 def cost_match_incremental(

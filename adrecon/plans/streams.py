@@ -3,14 +3,19 @@ table to the end (an available-now trigger), then returns the stored
 result read back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adrecon.operators.alerts import ALERTS
 from adrecon.plans import costing as costing_jobs
-from adrecon.plans.defaults import AS_OF, CLIENT, SINCE
+from adrecon.plans.defaults import AS_OF, CLIENT, SINCE, read
 from adrecon.schemas import COST_MATCH, DELIVERY, LANDED_FILES, REPORT_ROWS, REPORT_VERDICTS
 from adrecon.sinks import tables
+from adrecon.sinks.reports import load_current_delivery
+from adrecon.sources import landed
 from adrecon.storage import join_path, new_run_dir
 from adrecon.streaming import reports as report_streams
 from adrecon.streaming import totals
+from adrecon.streaming.alerts import budget_alert_stream
 from adrecon.streaming.sources import table_stream
 
 
@@ -31,6 +36,19 @@ def incremental_report_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return tables.read_table(spark, target, REPORT_ROWS)
 
 
+def current_delivery_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery without restated rows: reports up to the middle landing time
+    loaded in one batch, then all of them offered again by a stream."""
+    target, checkpoint = _run(spark, "current-delivery")
+    files = landed.landed_of_kind(read(spark, tables_dir, "landed_files"), landed.DELIVERY_REPORT)
+    first, last = files.agg(F.min(F.unix_micros("landed_at")), F.max(F.unix_micros("landed_at"))).first()
+    if first is not None:
+        load_current_delivery(files.filter(F.unix_micros("landed_at") <= (first + last) // 2), target)
+    stream = table_stream(spark, _source(tables_dir, "landed_files"), LANDED_FILES)
+    report_streams.ingest_report_stream(stream, target, checkpoint, load=load_current_delivery).awaitTermination()
+    return tables.read_table(spark, target, REPORT_ROWS)
+
+
 def streaming_report_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream landed files through report validation; the verdict table."""
     target, checkpoint = _run(spark, "verdict-stream")
@@ -64,3 +82,14 @@ def streaming_cost_match(
     stream = table_stream(spark, _source(tables_dir, "delivery"), DELIVERY)
     totals.cost_match_stream(stream, enriched, target, checkpoint).awaitTermination()
     return tables.read_table(spark, target, COST_MATCH)
+
+
+def streaming_budget_alerts(
+    spark: SparkSession, tables_dir: str, client=CLIENT, since=SINCE, as_of=AS_OF
+) -> DataFrame:
+    """Stream delivery into budget alerts; the alert table."""
+    target, checkpoint = _run(spark, "budget-alerts")
+    enriched = costing_jobs.plan_enrich(spark, tables_dir, client, since, as_of, "all")
+    stream = table_stream(spark, _source(tables_dir, "delivery"), DELIVERY)
+    budget_alert_stream(stream, enriched, target, checkpoint).awaitTermination()
+    return tables.read_table(spark, target, ALERTS)

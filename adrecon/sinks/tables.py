@@ -9,11 +9,12 @@
   (an upsert).  Only the partitions holding updated keys are read, merged and
   rewritten; the merged rows are first written to a staging folder beside
   the table, so a partition is never overwritten while it is being read.
+* ``empty_partition``: leave a partition without rows, for every reader.
 """
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,6 +62,20 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
     )
 
 
+def empty_partition(spark: SparkSession, path: str, schema: StructType, partition: dict) -> None:
+    """Replace one partition, given by its columns' values, by an empty one.
+
+    Dynamic overwrites only touch partitions that get rows, so the partition's
+    own folder is overwritten.  Partitions that do not exist stay absent.
+    """
+    folder = path
+    for column, value in partition.items():
+        folder = join_path(folder, "{0}={1}".format(column, "__HIVE_DEFAULT_PARTITION__" if value is None else value))
+    if table_exists(spark, folder):
+        rest = StructType([field for field in schema.fields if field.name not in partition])
+        spark.createDataFrame([], rest).write.mode("overwrite").parquet(folder)
+
+
 def load_table(df: DataFrame, target: str, mode: str = "append", partition_by: list[str] | None = None) -> None:
     """Write ``df`` to the table at ``target``: ``mode='append'`` adds rows,
     ``'replace_partitions'`` replaces the partitions present in ``df``."""
@@ -98,18 +113,31 @@ def merge_by_key(
     re-reading partitions the failed swap may already have emptied.  ``tag``
     is recorded in the staged folder's name (see ``complete_attempt``).
     """
+    replaced = updates.select(*keys) if delete_keys is None else delete_keys.select(*keys)
+    replaced = replaced.unionByName(updates.select(*keys)).distinct()
+    # The touched partition values are few (at most one per partition of the
+    # table), so they come back as a list and prune the scan statically.
+    touched = [tuple(r) for r in replaced.select(*partition_by).distinct().collect()]
     if staging:
         interrupted = complete_attempt(spark, staging)
         if interrupted is not None:
             swap_in(spark, interrupted, path, schema, partition_by)
+            _empty_others(spark, spark.read.schema(schema).parquet(interrupted), path, schema, partition_by, touched)
             return
-    merged = _merged_partitions(spark, updates, path, schema, keys, partition_by, delete_keys)
-    if merged is None:
+    if not touched:
+        return
+    kept = _rows_to_keep(spark, replaced, path, schema, keys, partition_by, touched)
+    merged = updates.select(*schema.fieldNames())
+    if kept.isEmpty():
+        # Nothing but the updates belongs there, so a retry can start over.
+        replace_partitions(merged, path, partition_by)
+        _empty_others(spark, merged, path, schema, partition_by, touched)
         return
     root = staging or join_path(checkpoint_root(spark), "staging")
     staged = join_path(root, "attempt-{0}-{1}".format(tag, uuid.uuid4().hex))
-    merged.write.mode("errorifexists").parquet(staged)
+    kept.unionByName(merged).write.mode("errorifexists").parquet(staged)
     swap_in(spark, staged, path, schema, partition_by)
+    _empty_others(spark, spark.read.schema(schema).parquet(staged), path, schema, partition_by, touched)
     # Once swapped in, the table itself is consistent again: a retry can
     # recompute from it, so the staged copy made by this call can go.
     _remove(spark, staged)
@@ -120,20 +148,18 @@ def swap_in(spark: SparkSession, staged: str, path: str, schema: StructType, par
     replace_partitions(spark.read.schema(schema).parquet(staged), path, partition_by)
 
 
-def _merged_partitions(spark, updates, path, schema, keys, partition_by, delete_keys):
-    replaced = updates.select(*keys) if delete_keys is None else delete_keys.select(*keys)
-    replaced = replaced.unionByName(updates.select(*keys)).distinct()
-    # The touched partition values are few (at most one per partition of the
-    # table), so they come back as a list and prune the scan statically.
-    touched = [tuple(r) for r in replaced.select(*partition_by).distinct().collect()]
-    if not touched:
-        return None
-    stored = read_table(spark, path, schema)
-    in_touched = stored.filter(_partition_filter(partition_by, touched))
-    kept = in_touched.join(
-        replaced, [in_touched[k].eqNullSafe(replaced[k]) for k in keys], "left_anti"
-    )
-    return kept.select(*schema.fieldNames()).unionByName(updates.select(*schema.fieldNames()))
+def _rows_to_keep(spark, replaced, path, schema, keys, partition_by, touched):
+    """Rows of the touched partitions whose keys are not replaced."""
+    in_touched = read_table(spark, path, schema).filter(in_partitions(partition_by, touched))
+    same = [in_touched[k].eqNullSafe(replaced[k]) for k in keys]
+    return in_touched.join(replaced, same, "left_anti").select(*schema.fieldNames())
+
+
+def _empty_others(spark, rows, path, schema, partition_by, touched):
+    """Empty the touched partitions that ``rows`` has nothing for."""
+    present = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}
+    for value in set(touched) - present:
+        empty_partition(spark, path, schema, dict(zip(partition_by, value)))
 
 
 def complete_attempt(spark: SparkSession, staging: str) -> str | None:
@@ -151,7 +177,10 @@ def complete_attempt(spark: SparkSession, staging: str) -> str | None:
     return None
 
 
-def _partition_filter(partition_by: list[str], values: list[tuple]):
+def in_partitions(partition_by: list[str], values: list[tuple]) -> Column:
+    """Whether a row lies in one of the partitions with these values."""
+    if not values:
+        return F.lit(False)
     if len(partition_by) == 1:
         present = [v[0] for v in values if v[0] is not None]
         cond = F.col(partition_by[0]).isin(*present)

@@ -1,37 +1,36 @@
 """Landed delivery reports as a stream: ingest and validation.
 
-Both transformations are stateless per file, so the file sink's own commit
-log gives exactly-once output: a restart skips files already committed and
-reprocesses any batch that was cut short.
+Ingest loads each micro-batch into the report table with the writer that batch
+jobs use, so both can load one table; a repeated micro-batch replaces its own
+reports.  Validation writes a table of its own, where the file sink's commit log
+gives exactly-once output.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from adrecon.sinks.reports import load_reports
 from adrecon.sources import landed
+from adrecon.storage import join_path
 
 
-def _start(rows: DataFrame, target: str, checkpoint: str, partition_by, available_now: bool) -> StreamingQuery:
-    writer = (
-        rows.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(target)
+def _triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
 
 
 def ingest_report_stream(
-    landed_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True
+    landed_stream: DataFrame, target: str, checkpoint: str, available_now: bool = True, load=load_reports
 ) -> StreamingQuery:
-    """Parse each landed delivery report of a stream of landed files and add
-    its rows to the report table at ``target``, partitioned by landing day,
-    exactly once."""
-    reports = landed.with_landing_day(landed.landed_of_kind(landed_stream, landed.DELIVERY_REPORT))
-    rows = landed.parse_delivery_reports(reports, keep=(landed.LANDING_DAY,))
-    return _start(rows, target, checkpoint, [landed.LANDING_DAY], available_now)
+    """Parse each landed delivery report of a stream of landed files into the
+    table at ``target``, exactly once.  ``load`` is the table's writer in
+    ``adrecon.sinks.reports``."""
+    reports = landed.landed_of_kind(landed_stream, landed.DELIVERY_REPORT)
+
+    def load_batch(batch: DataFrame, batch_id: int) -> None:
+        load(batch, target, join_path(checkpoint, "merge-staging", "batch-{0}".format(batch_id)))
+
+    writer = reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch)
+    return _triggered(writer, available_now).start()
 
 
 def validate_report_stream(
@@ -39,4 +38,5 @@ def validate_report_stream(
 ) -> StreamingQuery:
     """Record one verdict per landed delivery report, exactly once."""
     reports = landed.landed_of_kind(landed_stream, landed.DELIVERY_REPORT)
-    return _start(landed.validate_reports(reports), target, checkpoint, None, available_now)
+    writer = landed.validate_reports(reports).writeStream.format("parquet").outputMode("append")
+    return _triggered(writer.option("checkpointLocation", checkpoint), available_now).start(target)

@@ -50,12 +50,12 @@ LATE_AFTER_DAYS = 7
 COST_KEY = ["del_" + k for k in ROLLUP_KEYS]
 
 
-def _batch_staging(checkpoint: str, batch_id: int) -> str:
+def batch_staging(checkpoint: str, batch_id: int) -> str:
     """Staging folder of one micro-batch's merge, stable across its retries."""
     return join_path(checkpoint, "merge-staging", "batch-{0}".format(batch_id))
 
 
-def _upsert_stream(
+def upsert_stream(
     updates: DataFrame,
     target: str,
     checkpoint: str,
@@ -87,11 +87,11 @@ def daily_totals_stream(
         rows, staging = tables.stage(batch)
         tables.merge_by_key(
             batch.sparkSession, rows, target, DAILY_TOTALS, ["date", "placement_id"], ["date"],
-            staging=_batch_staging(checkpoint, batch_id),
+            staging=batch_staging(checkpoint, batch_id),
         )
         tables.unstage(batch.sparkSession, staging)
 
-    return _upsert_stream(totals, target, checkpoint, merge, available_now)
+    return upsert_stream(totals, target, checkpoint, merge, available_now)
 
 
 def late_row_audit_stream(
@@ -111,11 +111,11 @@ def late_row_audit_stream(
         rows, staging = tables.stage(batch)
         tables.merge_by_key(
             batch.sparkSession, rows, target, LATE_ROWS, ["load_day"], ["load_day"],
-            staging=_batch_staging(checkpoint, batch_id),
+            staging=batch_staging(checkpoint, batch_id),
         )
         tables.unstage(batch.sparkSession, staging)
 
-    return _upsert_stream(audit, target, checkpoint, merge, available_now)
+    return upsert_stream(audit, target, checkpoint, merge, available_now)
 
 
 def cost_match_stream(
@@ -143,8 +143,8 @@ def cost_match_stream(
         changed = rows.select(*[F.col(k).alias("del_" + k) for k in ROLLUP_KEYS])
         tables.merge_by_key(
             batch.sparkSession, priced, target, COST_MATCH, COST_KEY, ["del_date"],
-            delete_keys=changed, staging=_batch_staging(checkpoint, batch_id),
+            delete_keys=changed, staging=batch_staging(checkpoint, batch_id),
         )
         tables.unstage(batch.sparkSession, staging)
 
-    return _upsert_stream(daily, target, checkpoint, merge, available_now)
+    return upsert_stream(daily, target, checkpoint, merge, available_now)

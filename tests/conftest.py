@@ -20,6 +20,8 @@ TABLES = [
     "report_pages",
     "file_pages",
     "report_requests",
+    "publisher_invoices",
+    "plan_exports",
 ]
 
 

@@ -12,6 +12,7 @@ from adrecon.operators import plan as plan_ops
 from adrecon.plans import costing_sql, files_sql, loads, loads_sql
 from adrecon.schemas import COST_MATCH, DELIVERY, PLAN, REPORT_ROWS
 from adrecon.sinks import csv, tables
+from adrecon.sinks.reports import load_reports
 from adrecon.sources.tables import same_text
 from adrecon.storage import new_run_dir
 
@@ -44,8 +45,8 @@ def test_matches_reference_sql(spark, odd, name, reference):
 def test_report_ingest_is_idempotent(spark, odd):
     target = os.path.join(new_run_dir(spark, "t-ingest"), "reports")
     files = spark.read.parquet(odd + "/landed_files.parquet").filter(F.col("kind") == "delivery_report")
-    loads.ingest_reports(files, target)
-    loads.ingest_reports(files, target)
+    load_reports(files, target)
+    load_reports(files, target)
     assert rows(tables.read_table(spark, target, REPORT_ROWS)) == bag(brute.report_rows(odd))
 
 
@@ -135,15 +136,15 @@ def test_backfill_empties_dates_that_lost_their_delivery(spark, sf001):
     target = os.path.join(new_run_dir(spark, "t-withdrawn"), "cost")
     args = (placements, target, "ACME", date(2023, 7, 1), date(2026, 1, 1), date(2024, 3, 1), date(2024, 3, 31))
     loads.backfill_cost(delivery, *args)
-    before = loads.read_cost(spark, target)
+    before = spark.read.parquet(target).select(*COST_MATCH.fieldNames())
     day = before.agg(F.min("del_date")).first()[0]
     expect = rows(before.filter(F.col("del_date") != day))
     assert expect
     for _ in range(2):
         loads.backfill_cost(delivery.filter(F.col("date") != day), *args)
-        assert rows(loads.read_cost(spark, target)) == expect
+        assert rows(spark.read.parquet(target).select(*COST_MATCH.fieldNames())) == expect
     loads.backfill_cost(delivery, *args)
-    assert loads.read_cost(spark, target).filter(F.col("del_date") == day).count() > 0
+    assert spark.read.parquet(target).select(*COST_MATCH.fieldNames()).filter(F.col("del_date") == day).count() > 0
 
 
 def test_report_cost_follows_reports_that_land_later(spark, odd):

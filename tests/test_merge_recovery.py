@@ -45,3 +45,12 @@ def test_merge_without_interruption(spark):
     want = bag([("A", 1, 10), ("A", 2, 21), ("B", 3, 30), ("C", 4, 40)])
     assert rows(tables.read_table(spark, path, SCHEMA)) == want
     assert tables.complete_attempt(spark, staging) is None
+
+
+def test_merge_empties_a_partition_that_lost_its_rows(spark):
+    path = os.path.join(new_run_dir(spark, "t-merge-empty"), "table")
+    tables.append(spark.createDataFrame([("A", 1, 10), ("B", 3, 30)], SCHEMA), path, ["part"])
+    gone = spark.createDataFrame([("B", 3, 0), ("Z", 9, 0)], SCHEMA)
+    nothing = spark.createDataFrame([], SCHEMA)
+    tables.merge_by_key(spark, nothing, path, SCHEMA, ["part", "key"], ["part"], delete_keys=gone)
+    assert rows(spark.read.parquet(path).select(*SCHEMA.fieldNames())) == bag([("A", 1, 10)])

@@ -8,13 +8,17 @@ import pyspark.sql.functions as F
 from pyspark.sql import Window
 from conftest import assert_same_rows, bag
 
+from adrecon.operators.alerts import ALERTS
+from adrecon.plans import billing_sql, costing_sql, streams_sql
 from adrecon.plans import costing as costing_jobs
-from adrecon.plans import costing_sql, streams_sql
 from adrecon.schemas import COST_MATCH, DELIVERY, LANDED_FILES, REPORT_ROWS, REPORT_VERDICTS
 from adrecon.sinks import tables
+from adrecon.sinks.reports import load_reports
+from adrecon.sources.landed import DELIVERY_REPORT, landed_of_kind
 from adrecon.storage import new_run_dir
 from adrecon.streaming import reports as report_streams
 from adrecon.streaming import totals
+from adrecon.streaming.alerts import budget_alert_stream
 from adrecon.streaming.sources import table_stream
 
 
@@ -47,6 +51,31 @@ def test_report_ingest_exactly_once_across_restarts(spark, odd):
     assert rows(got) == bag(brute.report_rows(odd))
 
 
+def test_stream_and_batch_load_one_table(spark, odd):
+    run = new_run_dir(spark, "t-shared-table")
+    source, target, ckpt = (os.path.join(run, p) for p in ("landing", "reports", "ckpt"))
+    parts = chunks(spark.read.parquet(odd + "/landed_files.parquet"), "landed_at", 3)
+    for part in (parts[0], parts[2]):
+        land(part, source)
+        stream = table_stream(spark, source, LANDED_FILES, 1)
+        report_streams.ingest_report_stream(stream, target, ckpt).awaitTermination()
+        # The batch job brings new files and offers old ones again.
+        load_reports(landed_of_kind(parts[1].union(part), DELIVERY_REPORT), target)
+    assert rows(tables.read_table(spark, target, REPORT_ROWS)) == bag(brute.report_rows(odd))
+
+
+def test_budget_alerts_do_not_depend_on_batches(spark, odd):
+    run = new_run_dir(spark, "t-alerts")
+    source, target, ckpt = (os.path.join(run, p) for p in ("landing", "alerts", "ckpt"))
+    enriched = costing_jobs.plan_enrich(spark, odd)
+    delivery = spark.read.parquet(odd + "/delivery.parquet")
+    # Cut by a hash, so that loads are torn apart and arrive out of order.
+    for i in range(3):
+        land(delivery.filter(F.pmod(F.xxhash64(*delivery.columns), F.lit(3)) == i), source)
+        budget_alert_stream(table_stream(spark, source, DELIVERY, 1), enriched, target, ckpt).awaitTermination()
+    assert_same_rows(tables.read_table(spark, target, ALERTS), billing_sql.STREAMING_BUDGET_ALERTS_SQL, odd)
+
+
 def test_report_validation_one_verdict_per_file(spark, odd):
     run = new_run_dir(spark, "t-verdict-stream")
     source, target, ckpt = (os.path.join(run, p) for p in ("landing", "verdicts", "ckpt"))
