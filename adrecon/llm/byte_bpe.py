@@ -11,19 +11,25 @@ Texts are first cut by the split pattern, and each piece is encoded alone.
 """
 
 import base64
+import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrecon.llm.shipping import ship_package
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KEPT_PIECES = 300_000
+# What a worker keeps, some 100 bytes each; pieces in each of two generations.
+KEPT_PIECES = 150_000
+KEPT_HEADS = 50_000
+KEPT_PAIRS = 300_000
 KEPT_PIECE_LENGTH = 40
 HEAD_BYTES = 6  # pieces that begin alike share the tokens of these prefixes
 _NEVER = 1 << 40
@@ -90,7 +96,7 @@ class Vocabulary:
                 if right not in self._halves:
                     break
                 right_until, right = right, self._halves[right][0]
-        if len(self._known) > 1_000_000:
+        if len(self._known) >= KEPT_PAIRS:
             self._known.clear()
         self._known[pair] = apart
         return apart
@@ -115,7 +121,7 @@ class Vocabulary:
         if len(data) > HEAD_BYTES:
             last = self._heads.get(head)
             if last is None:
-                if len(self._heads) >= KEPT_PIECES:
+                if len(self._heads) >= KEPT_HEADS:
                     self._heads.clear()
                 last = self._heads[head] = self.last_tokens(head)
             last = last.copy()
@@ -152,7 +158,7 @@ class Vocabulary:
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of a text; a null text counts as empty."""
-        return self.join_pieces(_SPLIT.findall(text or ""))
+        return self.join_pieces(split_text(text or ""))
 
     def join_pieces(self, pieces: list[str]) -> bytes:
         known = self._pieces
@@ -165,6 +171,57 @@ class Vocabulary:
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
 
+def _tiktoken_finds(pattern: str, text: str) -> set[str]:
+    """The characters of ``text`` that tiktoken matches."""
+    single_bytes = {bytes([i]): i for i in range(256)}
+    found = tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    return set(bytes(found.encode_ordinary(text)).decode())
+
+
+@lru_cache(maxsize=1)
+def _judged_apart() -> tuple[re.Pattern, re.Pattern, dict[str, str]]:
+    """Characters that ``regex`` takes for letters or digits and tiktoken does
+    not, or the other way, as the two know different versions of Unicode.
+
+    Patterns for any character that may be one and for exactly these, and for each
+    a character that both judge as tiktoken does.
+    """
+    every = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)]))
+    stand_ins = {}
+    known = {kind: _tiktoken_finds(kind, every) for kind in (r"\p{L}", r"\p{N}")}
+    for kind, found in known.items():
+        for character in found ^ set(regex.findall(kind, every)):
+            stand_ins[character] = "é" if character in known[r"\p{L}"] else "²" if character in known[r"\p{N}"] else "§"
+    runs = []
+    for code in sorted(map(ord, stand_ins)):
+        if runs and runs[-1][1] == code - 1:
+            runs[-1][1] = code
+        else:
+            runs.append([code, code])
+    if not runs:
+        never = re.compile("(?!)")
+        return never, never, stand_ins
+    exactly = "".join("{0}-{1}".format(chr(first), chr(last)) for first, last in runs)
+    return re.compile("[{0}-\U0010ffff]".format(chr(runs[0][0]))), re.compile("[" + exactly + "]"), stand_ins
+
+
+def _to_split(text: str) -> str:
+    """A text of the same length that ``_SPLIT`` splits as tiktoken would split
+    ``text``."""
+    if text.isascii():
+        return text
+    possible, apart, stand_ins = _judged_apart()
+    if possible.search(text) is None:
+        return text
+    return apart.sub(lambda found: stand_ins[found.group()], text)
+
+
+def split_text(text: str) -> list[str]:
+    """The pieces of a text that are encoded alone."""
+    same = _to_split(text)
+    return _SPLIT.findall(text) if same is text or same == text else [text[m.start() : m.end()] for m in _SPLIT.finditer(same)]
+
+
 class PrefixTokens:
     """The last token of every prefix of a byte string that is not split."""
 
@@ -213,7 +270,7 @@ class EncodedText:
     def __init__(self, vocabulary: Vocabulary, text: str = ""):
         self._vocabulary = vocabulary
         self.text = text
-        self._pieces = _SPLIT.findall(text)
+        self._pieces = split_text(text)
 
     def ids(self) -> bytes:
         return self._vocabulary.join_pieces(self._pieces)
@@ -237,11 +294,11 @@ class EncodedText:
             place += len(self._pieces[i])
         self.text = self.text[:start] + text + self.text[end:]
         renewed, rest = [], len(self._pieces)
-        for match in _SPLIT.finditer(self.text, begin):
+        for match in _SPLIT.finditer(_to_split(self.text), begin):
             if match.start() in borders:
                 rest = borders[match.start()]
                 break
-            renewed.append(match.group())
+            renewed.append(self.text[match.start() : match.end()])
         self._pieces[first:rest] = renewed
 
 

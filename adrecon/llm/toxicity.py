@@ -78,66 +78,75 @@ def _logistic(margins: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margins, -30, 30)))
 
 
+def _rows(terms: np.ndarray, begins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of some texts, and where each begins, as in ``text_terms``."""
+    found = [terms[begins[row] : begins[row + 1]] for row in rows.tolist()]
+    return np.concatenate(found), np.concatenate(([0], np.cumsum([len(part) for part in found])))
+
+
 def _telling_pairs(
-    terms: list[np.ndarray], labels: np.ndarray, model: FactorizationMachine, counts: np.ndarray, spread: float
+    terms: np.ndarray, begins: np.ndarray, labels: np.ndarray, model: FactorizationMachine, counts: np.ndarray, spread: float
 ) -> np.ndarray:
     """Common terms of which two together lean by ``MIN_PAIR_LEAN`` in what the
     model leaves open of the labels."""
     common = np.argsort(-counts, kind="stable")[: min(COMMON_TERMS, np.count_nonzero(counts))]
-    number = np.full(BUCKETS, -1)
+    number = np.full(BUCKETS, -1, dtype=np.int32)
     number[common] = np.arange(len(common))
     met = np.zeros((len(common), len(common)), dtype=np.float32)
     lean = np.zeros_like(met)
-    for start in range(0, len(terms), 1000):
-        part = terms[start : start + 1000]
-        has = np.zeros((len(part), len(common)), dtype=np.float32)
-        for row, found in zip(has, part):
-            row[number[found][number[found] >= 0]] = 1
-        begins = np.concatenate(([0], np.cumsum([len(found) for found in part])))
-        errors = labels[start : start + 1000] - _logistic(model.margins(np.concatenate(part), begins)[0])
+    for start in range(0, len(labels), 500):
+        rows = np.arange(start, min(start + 500, len(labels)))
+        part, part_begins = _rows(terms, begins, rows)
+        places = number[part]
+        has = np.zeros((len(rows), len(common)), dtype=np.float32)
+        has[np.repeat(np.arange(len(rows)), np.diff(part_begins))[places >= 0], places[places >= 0]] = 1
+        errors = labels[rows] - _logistic(model.margins(part, part_begins)[0])
         met += has.T @ has
-        lean += has.T @ (has * errors[:, None].astype(np.float32))
+        has_errors = has * errors[:, None].astype(np.float32)
+        lean += has.T @ has_errors
     telling = (met >= MIN_PAIR_TEXTS) & (np.abs(lean) > MIN_PAIR_LEAN * spread * np.sqrt(met))
     np.fill_diagonal(telling, False)
     return common[telling.any(axis=1)]
 
 
-def fit(terms: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
+def fit(terms: np.ndarray, begins: np.ndarray, labels: np.ndarray, seed: int = 1) -> FactorizationMachine:
     """Fit on the terms that lean by themselves, and go on with more terms if
-    pairs of them explain what those leave open."""
+    pairs of them explain what those leave open.  Terms and begins are as
+    ``text_terms`` returns them."""
     blank = FactorizationMachine(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
-    if len(terms) == 0:
+    if len(labels) == 0:
         return blank
     share = (labels.sum() + 1) / (len(labels) + 2)
     blank.bias = float(np.log(share / (1 - share)))
     spread = np.sqrt(share * (1 - share))
-    texts = np.repeat(labels, [len(found) for found in terms])
-    counts = np.bincount(np.concatenate(terms), minlength=BUCKETS)
-    toxic = np.bincount(np.concatenate(terms), texts, minlength=BUCKETS)
+    counts = np.bincount(terms, minlength=BUCKETS)
+    toxic = np.bincount(_rows(terms, begins, np.flatnonzero(labels))[0], minlength=BUCKETS) if labels.any() else np.zeros(BUCKETS)
     known = np.flatnonzero(np.abs(toxic - counts * share) > MIN_LEAN * spread * np.sqrt(counts))
-    model = _fit_known(terms, labels, known, blank, seed)
-    paired = np.setdiff1d(_telling_pairs(terms, labels, model, counts, spread), known)
-    return _fit_known(terms, labels, np.union1d(known, paired), model, seed) if len(paired) else model
+    model = _fit_known(terms, begins, labels, known, blank, seed)
+    paired = np.setdiff1d(_telling_pairs(terms, begins, labels, model, counts, spread), known)
+    return _fit_known(terms, begins, labels, np.union1d(known, paired), model, seed) if len(paired) else model
 
 
-def _fit_known(terms: list[np.ndarray], labels: np.ndarray, known: np.ndarray, begun: FactorizationMachine, seed: int) -> FactorizationMachine:
+def _fit_known(
+    terms: np.ndarray, begins: np.ndarray, labels: np.ndarray, known: np.ndarray, begun: FactorizationMachine, seed: int
+) -> FactorizationMachine:
     """Fit the ``known`` terms, from where ``begun`` has them, by stochastic
     gradient steps with a step size per parameter; all others stay at zero."""
-    model = FactorizationMachine(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
-    number = np.full(BUCKETS, -1)
+    number = np.full(BUCKETS, -1, dtype=np.int32)
     number[known] = np.arange(len(known))
-    terms = [number[found][number[found] >= 0] for found in terms]
+    places = number[terms]
+    begins = np.concatenate(([0], np.cumsum(places >= 0)))[begins]
+    terms = places[places >= 0]
     rng = np.random.default_rng(seed)
     small = FactorizationMachine(begun.bias, begun.weights[known], begun.factors[known] + rng.normal(0, 0.01, (len(known), FACTORS)))
     seen_weights, seen_factors = np.full(len(known), 1e-6), np.full((len(known), FACTORS), 1e-6)
     for _ in range(EPOCHS):
-        order = rng.permutation(len(terms))
+        order = rng.permutation(len(labels))
         for start in range(0, len(order), BATCH):
             batch = order[start : start + BATCH]
-            found = np.concatenate([terms[i] for i in batch])
-            sizes = np.array([len(terms[i]) for i in batch])
-            begins = np.concatenate(([0], np.cumsum(sizes)))
-            margins, totals = small.margins(found, begins)
+            found, batch_begins = _rows(terms, begins, batch)
+            sizes = np.diff(batch_begins)
+            margins, totals = small.margins(found, batch_begins)
             error = np.repeat(_logistic(margins) - labels[batch], sizes)
             used, place = np.unique(found, return_inverse=True)
             slope = np.bincount(place, error, len(used)) + SHRINK * small.weights[used]
@@ -148,7 +157,7 @@ def _fit_known(terms: list[np.ndarray], labels: np.ndarray, known: np.ndarray, b
                 slope = np.bincount(place, pull[:, k], len(used)) + SHRINK * small.factors[used, k]
                 seen_factors[used, k] += slope**2
                 small.factors[used, k] -= STEP / 10 * slope / np.sqrt(seen_factors[used, k])
-    model.bias = small.bias
+    model = FactorizationMachine(small.bias, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
     model.weights[known], model.factors[known] = small.weights, small.factors
     return model
 
@@ -176,10 +185,13 @@ def fit_on_labels(
     joined = docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key)
     kind = docs.schema[key].dataType.simpleString()
     sample = joined.select(F.col(key).alias("key"), "label", "text").mapInPandas(terms, "key {0}, label double, terms array<int>".format(kind))
-    found = sample.toPandas()
     # The same order every time, so that reruns give the same model.
-    found = found.iloc[found["key"].argsort(kind="stable")]
-    return fit([np.asarray(row, dtype=np.int64) for row in found["terms"]], found["label"].to_numpy(dtype=float))
+    found = sample.toArrow().combine_chunks()
+    order = np.argsort(found["key"].to_numpy(), kind="stable")
+    lists = found["terms"].combine_chunks()
+    flat, borders = lists.flatten().to_numpy(), np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy())))
+    terms, begins = _rows(flat, borders, order) if len(order) else (flat, borders)
+    return fit(terms, begins, found["label"].to_numpy()[order])
 
 
 def score_texts(docs: DataFrame, model: FactorizationMachine, text: str = "text", score: str = "score") -> DataFrame:

@@ -1,0 +1,9 @@
+import os
+
+import pytest
+
+
+@pytest.fixture(scope="session")
+def sf1():
+    """The largest sample tables, with enough labels to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")

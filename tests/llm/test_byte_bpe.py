@@ -40,6 +40,15 @@ def test_encodes_like_merging_by_rank(vocabulary, reference):
         assert vocabulary.decode(ids) == text.encode()
 
 
+def test_splits_every_character_like_the_reference(vocabulary, reference):
+    """Each character before an ending that is only cut off after letters and
+    digits."""
+    for first in range(0, 0x110000, 0x400):
+        codes = [code for code in range(first, first + 0x400) if not 0xD800 <= code < 0xE000]
+        text = "\n".join(chr(code) + "'s" for code in codes)
+        assert vocabulary.encode(text) == reference(text), hex(first)
+
+
 def test_edited_text_equals_fresh_encoding(vocabulary, reference):
     rng = random.Random(2)
     edited = byte_bpe.EncodedText(vocabulary, made_up(rng, 200))

@@ -44,12 +44,14 @@ def test_odd_texts_and_missing_labels(spark):
     assert toxicity.score_texts(docs.where("false"), model).count() == 0
 
 
-def test_held_out_labels_are_found(spark, sf01):
+def test_held_out_labels_are_found(spark, sf1):
     from adrecon.llm import queries
 
-    scores = queries.toxicity_scores(spark, sf01)
-    labels = queries.read(spark, sf01, "labels").select("doc_id", "toxic")
+    scores = queries.toxicity_scores(spark, sf1)
+    labels = queries.read(spark, sf1, "labels").select("doc_id", "toxic")
     rows = scores.join(labels, "doc_id").collect()
     clean = [row["predicted"] for row in rows if not row["toxic"]]
+    toxic = [row["predicted"] for row in rows if row["toxic"] and row["held_out"]]
     assert sum(clean) <= 0.02 * len(clean)
+    assert sum(toxic) >= 0.8 * len(toxic) > 0
     assert all(0 <= row["score"] <= 1 for row in rows)
