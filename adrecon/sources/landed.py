@@ -11,7 +11,7 @@ Splitting is a generator per file; the lines of delivery reports are then
 spread over all tasks before they are parsed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType
 
@@ -136,6 +136,48 @@ def read_report_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files under ``path`` with their place in the whole file:
+    file_id (the file's path), _pos (from 0), _n (the file's lines) and _line.
+
+    Large files are read in many pieces at once.  Every piece counts its lines;
+    the counts of a file's earlier pieces, a small table, tell where its own lines
+    stand.  Lines end at LF; a CR before it belongs to the line break.
+    """
+    raw = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("_piece"),
+        # Ascends by one from line to line of a piece.
+        F.monotonically_increasing_id().alias("_id"),
+        "value",
+    )
+    pieces = raw.groupBy("file_id", "_piece").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    of_file = Window.partitionBy("file_id")
+    before = of_file.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0))).withColumn(
+        "_n", F.sum("_lines").over(of_file)
+    )
+    return raw.join(pieces, ["file_id", "_piece"]).select(
+        "file_id",
+        (F.col("_before") + F.col("_id") - F.col("_first")).alias("_pos"),
+        "_n",
+        F.regexp_replace("value", "\r\\z", "").alias("_line"),
+    )
+
+
+def read_report_folder(
+    spark: SparkSession, path: str, head_lines: int = REPORT_HEAD_LINES, tail_lines: int = REPORT_TAIL_LINES
+) -> DataFrame:
+    """Typed delivery rows of the raw report files under ``path``, by position
+    like ``parse_delivery_reports``, but however large a single report is: no
+    file is held as one value or read by one task."""
+    lines = read_numbered_lines(spark, path).filter(
+        (F.col("_pos") >= head_lines) & (F.col("_pos") < F.col("_n") - tail_lines)
+    )
+    record = lines.select("file_id", csv_fields(F.col("_line"), len(REPORT_FIELDS)).alias("_r"))
+    return record.select("file_id", *_bind("_r", REPORT_FIELDS))
+
+
 def parse_report_lines(lines: DataFrame) -> DataFrame:
     """Typed delivery rows of ``(file_id, _line)`` lines that start with a
     valid date."""

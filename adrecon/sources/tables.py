@@ -20,7 +20,28 @@ from adrecon.schemas import PLACEMENTS
 from adrecon.storage import materialize
 
 
-def read_stored_table(
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """``rows`` with the columns of ``schema``, in its order and types.
+
+    Databases name columns in their own letter case, return whole numbers as
+    decimals and dates as timestamps, and may have more columns.
+    """
+    names = {name.lower(): name for name in rows.columns}
+    missing = [field.name for field in schema.fields if field.name.lower() not in names]
+    if missing:
+        raise ValueError("the source lacks the columns " + ", ".join(missing))
+    return rows.select(
+        *[F.col("`{0}`".format(names[f.name.lower()])).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+
+
+def read_stored_table(spark: SparkSession, source: str, schema: StructType, fmt: str = "parquet", **options) -> DataFrame:
+    """All rows of a stored table with the columns and types of ``schema``;
+    ``options`` are those of ``read_source``."""
+    return as_declared(read_source(spark, source, schema, fmt, **options), schema)
+
+
+def read_source(
     spark: SparkSession,
     source: str,
     schema: StructType,
@@ -34,8 +55,8 @@ def read_stored_table(
     num_partitions: int = 1,
     **jdbc_options,
 ) -> DataFrame:
-    """All rows of a stored table with the columns of ``schema``: a Parquet
-    path, or a JDBC URL with ``fmt='jdbc'`` and the table's name in ``table``.
+    """All rows of a stored table as the source returns them: a Parquet path,
+    or a JDBC URL with ``fmt='jdbc'`` and the table's name in ``table``.
 
     With ``num_partitions`` above 1 the database is read in that many ranges
     of ``partition_column`` at once.  The bounds only shape the ranges: rows
@@ -82,19 +103,18 @@ def read_planning_view(
 ) -> DataFrame:
     """Scoped placement rows (client, medium, months from ``since``) of the
     planning view at ``source``; ``options`` are those of
-    ``read_stored_table``.
+    ``read_source``.
 
     The plan is built from the scoped rows twice (packages and the rest).
     A live database could change between those reads, so with ``snapshot``
     the JDBC rows are read once and kept as a reliable checkpoint in the
     shared checkpoint folder; both reads then see the same rows.
     """
-    view = read_stored_table(spark, source, PLACEMENTS, fmt, partition_column=partition_column, **options)
+    view = read_source(spark, source, PLACEMENTS, fmt, partition_column=partition_column, **options)
     # Plain comparisons, so that the source can filter by them.
     scoped = scope_placements(view, client, since=since, media=media)
     if fmt == "parquet":
         return scoped
     exact = scoped.filter(same_text("client_name", client) & same_text("media_name", media))
-    # Databases may return timestamps for the month.
-    typed = exact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PLACEMENTS.fields])
+    typed = as_declared(exact, PLACEMENTS)
     return materialize(typed) if snapshot else typed

@@ -3,12 +3,17 @@ reading, and a stream over the folder, each against plain-Python parsing of
 the same text."""
 
 import os
+from datetime import date
 
 import brute
+import pyspark.sql.functions as F
+import pytest
 from conftest import bag
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from adrecon.schemas import REPORT_ROWS
 from adrecon.sources import landed
+from adrecon.sources.tables import as_declared
 from adrecon.storage import new_run_dir
 from adrecon.streaming import reports as report_streams
 from adrecon.streaming.sources import raw_file_stream
@@ -61,3 +66,39 @@ def test_raw_folder_stream_adds_each_file_once(spark, odd):
     assert got.columns == REPORT_ROWS.fieldNames() + [landed.LANDING_DAY]
     got = got.drop(landed.LANDING_DAY)
     assert rows(got) == bag(expected)
+
+
+def test_reports_read_by_position_in_pieces(spark, tmp_path):
+    """Made-up reports cut at every few bytes, within line ends and characters."""
+    head = "".join("head %d é\r\n" % i for i in range(12))
+    data = ["2024-01-%02d,1,Ü%d,%d.0,\"p, q\",CPM,1.5,10,,1,2,3,0.25" % (i % 40, i, i) for i in range(60)]
+    texts = {
+        "crlf": head + "\r\n".join(data) + "\r\nGrand Total:\r\n",
+        "lf": head.replace("\r", "") + "\n".join(data[:5] + [""]) + "\n\n2024-01-01,last line",
+        "short": head + "Grand Total:",
+        "empty": "",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    files = spark.createDataFrame(list(texts.items()), "file_id string, content string")
+    want = rows(landed.parse_delivery_reports(files))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in (37, 256, 100_000):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", str(size))
+            spark.conf.set("spark.sql.files.openCostInBytes", "1")
+            found = landed.read_report_folder(spark, str(tmp_path))
+            assert rows(found.withColumn("file_id", F.regexp_extract("file_id", "[^/]+$", 0))) == want
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_rows_of_a_database_get_the_declared_types(spark):
+    schema = StructType([StructField("id", LongType()), StructField("Day", DateType()), StructField("name", StringType())])
+    source = spark.sql("SELECT 'x' AS extra, timestamp'2024-02-03 00:00:00' AS DAY, cast(7 AS decimal(20, 0)) AS ID, 'a ' AS Name")
+    found = as_declared(source, schema)
+    assert found.dtypes == spark.createDataFrame([], schema).dtypes
+    assert [tuple(row) for row in found.collect()] == [(7, date(2024, 2, 3), "a ")]
+    with pytest.raises(ValueError):
+        as_declared(source.drop("DAY"), schema)
