@@ -37,35 +37,34 @@ from adrecon.llm.staging import staged
 from adrecon.llm.word_tokens import shared_encoder
 from adrecon.storage import join_path
 
-TOKENS_PER_SHARD = 1 << 27
+TEXT_PER_SHARD = 1 << 26  # bytes
 KEYS_PER_BUCKET = 50_000
 DOCUMENTS_PER_READ = 1000
 READ_AHEAD = 4 << 20  # bytes
 
 
-def encode_documents(docs: DataFrame, tokenizer_json: str, end_id: int, key: str, text: str) -> DataFrame:
-    """Key and token ids of every document, with ``end_id`` after the last."""
-    ship_package(docs.sparkSession)
+def _encoded(texts: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
+    """Key and token ids of every text, with ``end_id`` after the last."""
     # The size of a vocabulary, whatever the number of documents.
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    shared = texts.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = shared_encoder(shared.value)
         end = end_id.to_bytes(encoder.width, "little")
-        for texts in batches:
-            yield texts.map(lambda value: encoder.encode(value) + end)
+        for values in batches:
+            yield values.map(lambda value: encoder.encode(value) + end)
 
-    return docs.select(F.col(key).cast("long").alias("key"), encode(F.coalesce(F.col(text), F.lit(""))).alias("ids"))
+    return texts.select("key", encode("text").alias("ids"))
 
 
 def _shard_file(folder: str, shard: int, attempt: int, kind: str) -> str:
     return join_path(folder, "shard-{0:06d}-{1}.{2}".format(shard, attempt, kind))
 
 
-def _write_payload(encoded: DataFrame, folder: str, shards: int, width: int) -> DataFrame:
-    """Write the files of all shards; one row per document with its key and
-    place: shard, attempt, document and end within the shard."""
+def _write_payload(encoded: DataFrame, folder: str, width: int) -> DataFrame:
+    """Write a shard for each partition of ``encoded``; one row per document
+    with its key and place: shard, attempt, document and end within the shard."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
@@ -92,11 +91,7 @@ def _write_payload(encoded: DataFrame, folder: str, shards: int, width: int) ->
                 documents, end = documents + len(ends), int(ends[-1])
                 batch = next(batches, None)
 
-    # The digest spreads a key that many documents share over shards.
-    order = ["key", "digest", "ids"]
-    ranged = encoded.withColumn("digest", F.xxhash64("ids")).repartitionByRange(shards, "key", "digest")
-    ranged = ranged.sortWithinPartitions(*order).select("key", "ids")
-    return ranged.mapInArrow(write, "key long, shard long, attempt long, document long, end long")
+    return encoded.mapInArrow(write, "key long, shard long, attempt long, document long, end long")
 
 
 def write_shards(
@@ -111,9 +106,14 @@ def write_shards(
     """
     spark = docs.sparkSession
     width = shared_encoder(tokenizer_json).width
-    encoded = staged(encode_documents(docs, tokenizer_json, end_id, key, text))
-    tokens = encoded.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    places = staged(_write_payload(encoded, folder, 1 + tokens // width // TOKENS_PER_SHARD, width))
+    ship_package(spark)
+    texts = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # The digest spreads a key that many documents share over shards.  Texts are
+    # put in order before they are encoded, so no encoded copy has to be kept.
+    ranged = texts.withColumn("digest", F.xxhash64("text")).repartitionByRange(1 + size // TEXT_PER_SHARD, "key", "digest")
+    ordered = ranged.sortWithinPartitions("key", "digest", "text")
+    places = staged(_write_payload(_encoded(ordered, tokenizer_json, end_id), folder, width))
 
     # One row per shard.
     files = places.groupBy("shard", "attempt").agg(F.count("*").alias("documents"), F.max("end").alias("tokens")).orderBy("shard").collect()

@@ -45,7 +45,7 @@ def test_perfect_hash_numbers_all_keys():
 @pytest.mark.parametrize("small", [False, True])
 def test_files_give_back_all_documents(spark, tmp_path, tokenizer_json, monkeypatch, small):
     if small:
-        monkeypatch.setattr(token_shards, "TOKENS_PER_SHARD", 500)
+        monkeypatch.setattr(token_shards, "TEXT_PER_SHARD", 2000)
         monkeypatch.setattr(token_shards, "KEYS_PER_BUCKET", 20)
         monkeypatch.setattr(token_shards, "DOCUMENTS_PER_READ", 3)
     rng = random.Random(4)
