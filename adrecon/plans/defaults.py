@@ -16,6 +16,9 @@ BACKFILL_FROM = date(2025, 1, 1)
 BACKFILL_TO = date(2025, 3, 31)
 # Load-time high-water mark the incremental cost job starts from.
 HIGH_WATER_MARK = datetime(2025, 1, 1, tzinfo=timezone.utc)
+# Times of the two daily cost reports whose difference is explained.
+EARLIER_REPORT = datetime(2025, 1, 15, tzinfo=timezone.utc)
+LATER_REPORT = datetime(2025, 3, 15, tzinfo=timezone.utc)
 # Date ranges that distinct placements are asked for: a month, a quarter, a year.
 RANGES = [
     (date(2024, 7, 1), date(2024, 7, 31)),
