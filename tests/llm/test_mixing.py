@@ -1,5 +1,6 @@
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from adrecon.llm import mixing
@@ -43,6 +44,38 @@ def test_mix_meets_targets_and_interleaves_by_weight(spark):
     assert mixing.schedule(docs.where("false"), {}, 1.5, size).count() == 0
 
 
+def served_by_fair_queue(queues, weights, budget):
+    """How often a queue-by-queue server takes each document: always the one that
+    would finish first, until the budget is spent."""
+    waiting = {source: [doc for _ in range(mixing.MAX_PASSES) for doc in docs] for source, docs in queues.items()}
+    served, taken = dict.fromkeys(queues, 0), defaultdict(int)
+    while any(waiting.values()):
+        finish, source = min(
+            ((served[source] + docs[0][1]) / weights[source], source) for source, docs in waiting.items() if docs
+        )
+        doc, size = waiting[source].pop(0)
+        if size > budget:
+            break
+        budget -= size
+        served[source] += size
+        taken[doc] += 1
+    return taken
+
+
+@pytest.mark.parametrize("share", [0, 0.3, 1.5, 1.9, 2.5])
+def test_documents_are_taken_as_by_a_fair_queue(spark, monkeypatch, share):
+    monkeypatch.setattr(mixing, "PASSES_PER_BLOCK", 100)
+    rows = [(i, "abca"[i % 4], 1 + i * i % 97) for i in range(600)]
+    weights = {"a": 3.1, "b": 1.7, "c": 2.3}
+    plan = mixing.schedule(spark.createDataFrame(rows, "doc_id long, source string, words long"), weights, share, F.col("words"))
+    queues = defaultdict(list)
+    found = plan.orderBy("start").collect()
+    for row in found:
+        queues[row["source"]].append((row["doc_id"], row["size"]))
+    expected = served_by_fair_queue(queues, weights, share * sum(size for _, _, size in rows))
+    assert {row["doc_id"]: row["passes"] for row in found if row["passes"]} == expected
+
+
 def test_running_total_over_several_levels(spark, monkeypatch):
     monkeypatch.setattr("adrecon.llm.running.BLOCKS_PER_LEVEL", 3)
     rows = spark.createDataFrame([(i, i % 7 == 0, 1) for i in range(3000)], "id long, key boolean, n int")
