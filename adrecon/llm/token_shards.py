@@ -43,28 +43,16 @@ DOCUMENTS_PER_READ = 1000
 READ_AHEAD = 4 << 20  # bytes
 
 
-def _encoded(texts: DataFrame, tokenizer_json: str, end_id: int) -> DataFrame:
-    """Key and token ids of every text, with ``end_id`` after the last."""
-    # The size of a vocabulary, whatever the number of documents.
-    shared = texts.sparkSession.sparkContext.broadcast(tokenizer_json)
-
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = shared_encoder(shared.value)
-        end = end_id.to_bytes(encoder.width, "little")
-        for values in batches:
-            yield values.map(lambda value: encoder.encode(value) + end)
-
-    return texts.select("key", encode("text").alias("ids"))
-
-
 def _shard_file(folder: str, shard: int, attempt: int, kind: str) -> str:
     return join_path(folder, "shard-{0:06d}-{1}.{2}".format(shard, attempt, kind))
 
 
-def _write_payload(encoded: DataFrame, folder: str, width: int) -> DataFrame:
-    """Write a shard for each partition of ``encoded``; one row per document
-    with its key and place: shard, attempt, document and end within the shard."""
+def _write_payload(texts: DataFrame, folder: str, tokenizer_json: str, end_id: int) -> DataFrame:
+    """Encode and write a shard for each partition of ``texts``, with ``end_id``
+    after each text; one row per document with its key and place: shard,
+    attempt, document and end within the shard."""
+    # The size of a vocabulary, whatever the number of documents.
+    shared = texts.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
@@ -72,26 +60,32 @@ def _write_payload(encoded: DataFrame, folder: str, width: int) -> DataFrame:
         batch = next(batches, None)
         if batch is None:
             return
+        encoder = shared_encoder(shared.value)
+        end_mark = end_id.to_bytes(encoder.width, "little")
         store, path = fs.FileSystem.from_uri(_shard_file(folder, shard, attempt, "ids"))
         ends_path = path.removesuffix("ids") + "ends"
         store.create_dir(path.rsplit("/", 1)[0], recursive=True)
         documents = end = 0
         with store.open_output_stream(path) as payload, store.open_output_stream(ends_path) as ends_file:
             while batch is not None:
-                ids = batch.column("ids")
-                ends = end + np.cumsum(pa.compute.binary_length(ids).to_numpy(), dtype=np.int64) // width
-                for value in ids:
-                    payload.write(value.as_buffer())
-                ends_file.write(ends.astype("<u8").tobytes())
+                ends = []
+                # Text by text, so that no more than one is held encoded.
+                for text in batch.column("text"):
+                    ids = encoder.encode(text.as_py()) + end_mark
+                    payload.write(ids)
+                    end += len(ids) // encoder.width
+                    ends.append(end)
+                ends = np.array(ends, dtype="<i8")
+                ends_file.write(ends.tobytes())
                 numbers = np.arange(documents, documents + len(ends))
                 same = [pa.array(np.full(len(ends), value)) for value in (shard, attempt)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("key"), *same, pa.array(numbers), pa.array(ends)], ["key", "shard", "attempt", "document", "end"]
                 )
-                documents, end = documents + len(ends), int(ends[-1])
+                documents += len(ends)
                 batch = next(batches, None)
 
-    return encoded.mapInArrow(write, "key long, shard long, attempt long, document long, end long")
+    return texts.select("key", "text").mapInArrow(write, "key long, shard long, attempt long, document long, end long")
 
 
 def write_shards(
@@ -113,7 +107,7 @@ def write_shards(
     # put in order before they are encoded, so no encoded copy has to be kept.
     ranged = texts.withColumn("digest", F.xxhash64("text")).repartitionByRange(1 + size // TEXT_PER_SHARD, "key", "digest")
     ordered = ranged.sortWithinPartitions("key", "digest", "text")
-    places = staged(_write_payload(_encoded(ordered, tokenizer_json, end_id), folder, width))
+    places = staged(_write_payload(ordered, folder, tokenizer_json, end_id))
 
     # One row per shard.
     files = places.groupBy("shard", "attempt").agg(F.count("*").alias("documents"), F.max("end").alias("tokens")).orderBy("shard").collect()

@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -19,10 +20,15 @@ def tokenizer_json():
         return file.read()
 
 
-def expected_ids(tokenizer_json, text):
+@lru_cache
+def plain_tokenizer(tokenizer_json):
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids
+    return tokenizer
+
+
+def expected_ids(tokenizer_json, text):
+    return plain_tokenizer(tokenizer_json).encode(text or "", add_special_tokens=False).ids
 
 
 def test_words_encode_like_whole_texts(tokenizer_json, monkeypatch):
