@@ -15,7 +15,10 @@ the first one that two sets share neither has any of the other's.
 
 Only connected groups are asked for, so a tile of many near copies is not
 compared pair by pair: its sets are first compared with one of them, and
-afterwards only sets that no chain of links connects yet.
+afterwards only sets that no chain of links connects yet.  That one is the most
+typical set, whose first shingles are mostly common ones.  An edited copy adds
+rare shingles, which come first, so the typical set is the text that the others
+were copied from or close to it, and links with most sets that link at all.
 """
 
 from collections.abc import Iterator
@@ -78,15 +81,17 @@ def _prefix(size: int, percent: int) -> int:
     return size - (size * percent + 99) // 100 + 1
 
 
-def _tiles(hashes: np.ndarray, common: np.ndarray, percent: int) -> np.ndarray:
+def _tiles(hashes: np.ndarray, common: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The tiles of the set's first shingles in order, band after band, its own
-    band last."""
+    band last; and how many of these shingles are rare."""
     size = len(hashes)
     is_common = np.zeros(size, dtype=bool)
     if len(common):
         is_common = common[np.searchsorted(common[:-1], hashes)] == hashes
-    first = np.concatenate((hashes[~is_common], hashes[is_common]))[: _prefix(size, percent)]
-    return np.concatenate([mix(first + np.uint64(band)) for band in _bands(size, percent)]).view(np.int64)
+    prefix = _prefix(size, percent)
+    first = np.concatenate((hashes[~is_common], hashes[is_common]))[:prefix]
+    tiles = np.concatenate([mix(first + np.uint64(band)) for band in _bands(size, percent)]).view(np.int64)
+    return tiles, min(prefix, size - int(is_common.sum()))
 
 
 def _differing_bits(left: Column, right: Column) -> Column:
@@ -107,7 +112,8 @@ def _differing_bits(left: Column, right: Column) -> Column:
 
 def _summarise(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
     """Per document: key, n_shingles, set_id (alike for equal sets), long and
-    short bitmap, tiles, and how many shingles name tiles."""
+    short bitmap, tiles, how many shingles name tiles, and how many of those are
+    rare."""
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, text, width))
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,11 +129,12 @@ def _summarise(docs: DataFrame, key: str, text: str, width: int, percent: int) -
                 out["bitmap"] = [_bitmap(hashes, _long_bits(len(hashes))) for hashes in sets]
                 out["short"] = [_bitmap(hashes, SHORT_BITS) for hashes in sets]
                 out["prefix"] = [_prefix(len(hashes), percent) for hashes in sets]
-                out["tiles"] = [_tiles(hashes, common.value, percent) if len(hashes) else [] for hashes in sets]
+                tiled = [_tiles(hashes, common.value, percent) if len(hashes) else ([], 0) for hashes in sets]
+                out["tiles"], out["rare"] = [tiles for tiles, _ in tiled], [rare for _, rare in tiled]
                 yield out
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = "key {0}, n_shingles long, set_id long, bitmap array<long>, short array<long>, prefix int, tiles array<long>".format(kind)
+    schema = "key {0}, n_shingles long, set_id long, bitmap array<long>, short array<long>, prefix int, tiles array<long>, rare int".format(kind)
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(summarise, schema)
 
 
@@ -152,6 +159,12 @@ def _postings() -> Column:
     return F.transform("tiles", posting)
 
 
+def _typical_first() -> Column:
+    """A number for each set that is lower the fewer rare shingles name its
+    tiles; the lower bits tell sets apart."""
+    return F.shiftleft(F.least("rare", F.lit(2047)).cast("long"), 52) + F.col("set_id").bitwiseAND((1 << 52) - 1)
+
+
 def _can_link_in_tile(percent: int) -> Column:
     """Whether the sets of sides a and b may be similar, unless they have met
     in the tile before."""
@@ -236,19 +249,21 @@ def link_documents(
     ship_package(docs.sparkSession)
     summary = staged(_summarise(docs, key, text, width, percent))
     filled = summary.where("n_shingles > 0")
-    alike = [F.min(column).alias(column) for column in ["key", "n_shingles", "bitmap", "short"]]
+    alike = [F.min(column).alias(column) for column in ["key", "n_shingles", "bitmap", "short", "rare"]]
     sets = staged(filled.groupBy("set_id").agg(*alike))
 
-    posted = filled.select("set_id", "n_shingles", F.inline(_postings()))
-    first = posted.groupBy("tile").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+    posted = filled.select("set_id", "n_shingles", "rare", F.inline(_postings()))
+    first = posted.groupBy("tile").agg(F.min(_typical_first()).alias("first"), F.max(_typical_first()).alias("last"))
     shared = staged(first.where("first != last").select("tile", "first"))
     members = staged(posted.join(shared, "tile").distinct())
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    # Each set first meets the one it shares most tiles with.
-    met = members.where("set_id != first").groupBy("set_id", "first").count().groupBy("set_id")
+    # Each set first meets the typical one it shares most tiles with.
+    met = members.where(_typical_first() != F.col("first")).groupBy("set_id", "first").count().groupBy("set_id")
     met = met.agg(F.max(F.struct("count", "first")).alias("most"))
-    pairs = met.select(F.col("most.first").alias("a"), F.col("set_id").alias("b"))
+    met = met.select("most.first", F.col("set_id").alias("b"))
+    typical = sets.select(_typical_first().alias("first"), F.col("set_id").alias("a"))
+    pairs = met.join(typical, "first").select("a", "b")
     pairs = _likely(pairs, sets, percent)
     links = _similar(pairs, _shingle_arrays(pairs, sets, texts, width), percent)
     groups = connected_components(links)
