@@ -59,6 +59,23 @@ def test_groups_match_comparison_of_all_pairs(spark, width, percent):
     assert len(set(want)) < len(texts) - 30
 
 
+def test_large_group_of_copies_around_the_limit(spark):
+    # Invented words; each copy has up to nine of them replaced.
+    rng = random.Random(9)
+    base = ["".join(rng.choices("abcdefg", k=5)) for _ in range(150)]
+    texts = []
+    for i in range(150):
+        copy = list(base)
+        for place in rng.sample(range(150), rng.randint(1, 9)):
+            copy[place] = "edit%d" % rng.randrange(10**6)
+        texts.append(" ".join(copy))
+    want = plain_groups(plain_sets(texts, 4), 85)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {row["doc_id"]: row["component_id"] for row in shingle_join.link_documents(docs).collect()}
+    assert found == dict(enumerate(want))
+    assert 20 < len(set(want)) < 130
+
+
 def test_repeated_rows_null_keys_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (None, None)], "doc_id long, text string")
     rows = sorted(map(tuple, shingle_join.link_documents(docs).collect()), key=str)
