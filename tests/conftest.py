@@ -56,6 +56,12 @@ def sf001():
     return data_dir("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def sf1():
+    """The largest sample tables, with enough labels to learn from."""
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd():
     """The small tables with NULLs, repeated rows and repeated keys, kept
