@@ -114,7 +114,7 @@ def merge_by_key(
     is recorded in the staged folder's name (see ``complete_attempt``).
     """
     replaced = updates.select(*keys) if delete_keys is None else delete_keys.select(*keys)
-    replaced = replaced.unionByName(updates.select(*keys)).distinct()
+    replaced = replaced.unionByName(updates.select(*keys))
     # The touched partition values are few (at most one per partition of the
     # table), so they come back as a list and prune the scan statically.
     touched = [tuple(r) for r in replaced.select(*partition_by).distinct().collect()]
@@ -126,13 +126,14 @@ def merge_by_key(
             return
     if not touched:
         return
-    kept = _rows_to_keep(spark, replaced, path, schema, keys, partition_by, touched)
+    stored = read_table(spark, path, schema).filter(in_partitions(partition_by, touched))
     merged = updates.select(*schema.fieldNames())
-    if kept.isEmpty():
+    if stored.isEmpty():
         # Nothing but the updates belongs there, so a retry can start over.
         replace_partitions(merged, path, partition_by)
-        _empty_others(spark, merged, path, schema, partition_by, touched)
         return
+    same = [stored[k].eqNullSafe(replaced[k]) for k in keys]
+    kept = stored.join(replaced, same, "left_anti")
     root = staging or join_path(checkpoint_root(spark), "staging")
     staged = join_path(root, "attempt-{0}-{1}".format(tag, uuid.uuid4().hex))
     kept.unionByName(merged).write.mode("errorifexists").parquet(staged)
@@ -148,13 +149,6 @@ def swap_in(spark: SparkSession, staged: str, path: str, schema: StructType, par
     replace_partitions(spark.read.schema(schema).parquet(staged), path, partition_by)
 
 
-def _rows_to_keep(spark, replaced, path, schema, keys, partition_by, touched):
-    """Rows of the touched partitions whose keys are not replaced."""
-    in_touched = read_table(spark, path, schema).filter(in_partitions(partition_by, touched))
-    same = [in_touched[k].eqNullSafe(replaced[k]) for k in keys]
-    return in_touched.join(replaced, same, "left_anti").select(*schema.fieldNames())
-
-
 def _empty_others(spark, rows, path, schema, partition_by, touched):
     """Empty the touched partitions that ``rows`` has nothing for."""
     present = {tuple(r) for r in rows.select(*partition_by).distinct().collect()}

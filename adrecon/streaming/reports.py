@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from adrecon.sinks.reports import load_reports
 from adrecon.sources import landed
 from adrecon.storage import join_path
+from adrecon.streaming.batches import adaptively
 
 
 def _triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
@@ -29,7 +30,7 @@ def ingest_report_stream(
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         load(batch, target, join_path(checkpoint, "merge-staging", "batch-{0}".format(batch_id)))
 
-    writer = reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load_batch)
+    writer = reports.writeStream.option("checkpointLocation", checkpoint).foreachBatch(adaptively(load_batch))
     return _triggered(writer, available_now).start()
 
 

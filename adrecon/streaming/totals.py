@@ -22,6 +22,7 @@ from adrecon.functions import month_label, utc_date
 from adrecon.schemas import COST_MATCH, SUMMED_MONEY
 from adrecon.sinks import tables
 from adrecon.storage import join_path, materialize
+from adrecon.streaming.batches import adaptively
 
 DAILY_TOTALS = StructType(
     [
@@ -65,7 +66,7 @@ def upsert_stream(
     writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
+        .foreachBatch(adaptively(merge))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -121,3 +121,18 @@ def test_cost_match_stream_equals_batch(spark, sf001):
         stream = table_stream(spark, source, DELIVERY, 1)
         totals.cost_match_stream(stream, enriched, target, ckpt).awaitTermination()
     assert_same_rows(tables.read_table(spark, target, COST_MATCH), costing_sql.COST_MATCH_SQL, sf001)
+
+
+def test_streamed_tables_get_one_file_per_small_partition(spark):
+    run = new_run_dir(spark, "t-stream-files")
+    source, target, ckpt = (os.path.join(run, p) for p in ("landing", "totals", "ckpt"))
+    days = F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 3).cast("int"))
+    placed = spark.range(300).select(days.alias("date"), F.col("id").alias("placement_id"), F.lit(1).cast("bigint").alias("impressions"))
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in DELIVERY.fields if f.name not in placed.columns]
+    for _ in range(2):
+        land(placed.select("*", *missing).select(*DELIVERY.fieldNames()), source)
+        totals.daily_totals_stream(table_stream(spark, source, DELIVERY), target, ckpt).awaitTermination()
+        written = [name for _, _, names in os.walk(target) for name in names if name.endswith(".parquet")]
+        assert len(written) == 3
+    stored = tables.read_table(spark, target, totals.DAILY_TOTALS)
+    assert stored.agg(F.count("*"), F.sum("impressions")).first() == (300, 600)
