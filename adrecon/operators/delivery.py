@@ -75,10 +75,11 @@ def latest_file_rows(delivery: DataFrame) -> DataFrame:
 
     The newest load time per key is an aggregate (partially combined before
     its shuffle), and rows are kept by a semi-join on (date, placement_id,
-    loaded_at).  Unlike a window, no task ever holds a whole hot key.
+    loaded_at).  Unlike a window, no task ever holds a whole hot key.  The join
+    hashes the newest load times, so delivery itself is never sorted or spilled.
     """
     newest = delivery.groupBy("date", "placement_id").agg(F.max("loaded_at").alias("loaded_at"))
-    kept = delivery.join(newest, ["date", "placement_id", "loaded_at"], "left_semi")
+    kept = delivery.join(newest.hint("shuffle_hash"), ["date", "placement_id", "loaded_at"], "left_semi")
     return kept.select(*delivery.columns)
 
 

@@ -72,3 +72,8 @@ def test_cost_match_reads_only_needed_delivery_columns(spark, sf001, full_metada
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     delivery = [s for s in schemas if "impressions" in s and "loaded_at" not in s]
     assert delivery and all("site" not in s and "source_file" not in s for s in delivery)
+
+
+def test_newest_reports_are_found_without_sorting_delivery(spark, sf001):
+    plan = physical_plan(reports.delivery_latest_file(spark, sf001))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
