@@ -65,8 +65,12 @@ def exclude_campaigns(df: DataFrame, campaign: str = "campaign") -> DataFrame:
 
 
 def dedupe_delivery(delivery: DataFrame) -> DataFrame:
-    """Each distinct row once, comparing every column, NULL equal to NULL."""
-    return delivery.dropDuplicates()
+    """Each distinct row once, comparing every column, NULL equal to NULL.
+
+    Equal rows are brought together first: most rows are distinct, so looking for
+    repeats in each part of the input would only hold that whole part in memory.
+    """
+    return delivery.repartition(*delivery.columns).dropDuplicates()
 
 
 def latest_file_rows(delivery: DataFrame) -> DataFrame:

@@ -77,3 +77,9 @@ def test_cost_match_reads_only_needed_delivery_columns(spark, sf001, full_metada
 def test_newest_reports_are_found_without_sorting_delivery(spark, sf001):
     plan = physical_plan(reports.delivery_latest_file(spark, sf001))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
+
+
+def test_repeats_are_looked_for_after_bringing_rows_together(spark, sf001):
+    plan = physical_plan(reports.delivery_dedupe(spark, sf001))
+    assert "HashAggregate" in plan[: plan.index("Exchange")]
+    assert "HashAggregate" not in plan[plan.index("Exchange") :]
