@@ -36,11 +36,12 @@ def _named(rows: DataFrame, key: str, months: Column, *kept: Column) -> DataFram
 
 
 def _weighed(names: DataFrame, weights: DataFrame) -> DataFrame:
-    """Each name with its words weighed, rarest first."""
-    others = [c for c in names.columns if c != "words"]
-    words = names.select(*others, F.explode("words").alias("word")).join(weights, "word")
+    """Each distinct set of words that names have, and as ``weighed`` its words
+    with their weights, rarest first."""
+    sets = names.select("words").distinct()
+    words = sets.select("words", F.explode("words").alias("word")).join(weights, "word")
     rarest_first = F.sort_array(F.collect_list(F.struct((-F.col("weight")).alias("order"), "word", "weight")))
-    return words.groupBy(*others).agg(rarest_first.alias("words"))
+    return words.groupBy("words").agg(rarest_first.alias("weighed"))
 
 
 def _weight(words: Column) -> Column:
@@ -50,7 +51,7 @@ def _weight(words: Column) -> Column:
 def _telling_words(least: float) -> Column:
     """The rarest words of a name: those after which the rest weighs less than
     ``least`` of the whole, so that similar names must share one of them."""
-    words, size = F.col("words"), F.size("words")
+    words, size = F.col("weighed"), F.size("weighed")
 
     def needed(word: Column, place: Column) -> Column:
         return _weight(F.slice(words, place + 1, size)) >= least * _weight(words) * (1 - 1e-9)
@@ -58,6 +59,21 @@ def _telling_words(least: float) -> Column:
     return F.transform(F.filter(words, needed), lambda word: word["word"])
 
 
+def _similar_sets(left: DataFrame, right: DataFrame, least: float) -> DataFrame:
+    """The pairs of weighed sets of words that are at least ``least`` similar.
+
+    Names only meet once their words are known to be similar, so that what else is
+    known of a placement is not repeated for each of its words and candidates.
+    """
+    left = left.withColumn("telling", F.explode(_telling_words(least)))
+    right = right.withColumn("telling", F.explode(_telling_words(least)))
+    right = right.select("telling", F.col("words").alias("server_words"), F.col("weighed").alias("server_weighed"))
+    both = _weight(F.array_intersect("weighed", "server_weighed"))
+    similarity = both / (_weight(F.col("weighed")) + _weight(F.col("server_weighed")) - both)
+    scored = left.join(right, "telling").select("words", "server_words", similarity.alias("similarity"))
+    return scored.filter(F.col("similarity") >= least).distinct()
+
+
 def suggest_links(
     delivery: DataFrame, placements: DataFrame, since: date, least: float = LEAST_SIMILARITY
 ) -> DataFrame:
@@ -79,14 +95,10 @@ def suggest_links(
     words = plan_names.select("words").union(server_names.select("words")).select(F.explode("words").alias("word"))
     names = F.lit(1 + plan_names.count() + server_names.count())
     weights = words.groupBy("word").agg(F.log(names / F.count(F.lit(1))).alias("weight"))
-    left = _weighed(plan_names, weights).withColumn("telling", F.explode(_telling_words(least)))
-    right = _weighed(server_names, weights).withColumn("telling", F.explode(_telling_words(least)))
-    right = right.select(*[F.col(c).alias("server_" + c) for c in right.columns])
-
-    pairs = left.join(right, (F.col("telling") == F.col("server_telling")) & F.arrays_overlap("months", "server_months"))
-    both = _weight(F.array_intersect("words", "server_words"))
-    similarity = both / (_weight(F.col("words")) + _weight(F.col("server_words")) - both)
-    scored = pairs.withColumn("similarity", similarity).filter(F.col("similarity") >= least)
+    similar = _similar_sets(_weighed(plan_names, weights), _weighed(server_names, weights), least)
+    server_names = server_names.select(*[F.col(c).alias("server_" + c) for c in server_names.columns])
+    pairs = plan_names.join(similar, "words").join(server_names, "server_words")
+    scored = pairs.filter(F.arrays_overlap("months", "server_months"))
     best = scored.groupBy("client_name", "placement_key", F.col("server_placement_id").alias("placement_id")).agg(
         F.max(F.struct("similarity", "placement", "server_placement")).alias("best"),
         F.max(F.size(F.array_intersect("months", "server_months"))).cast("bigint").alias("months"),

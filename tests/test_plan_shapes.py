@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from adrecon.plans import costing, files, reports
+from adrecon.plans import billing, costing, files, reports
 
 JOBS = [
     (module, name)
@@ -74,12 +74,18 @@ def test_cost_match_reads_only_needed_delivery_columns(spark, sf001, full_metada
     assert delivery and all("site" not in s and "source_file" not in s for s in delivery)
 
 
+def test_repeats_are_looked_for_after_bringing_rows_together(spark, sf001):
+    plan = physical_plan(reports.delivery_dedupe(spark, sf001))
+    assert "HashAggregate" in plan[: plan.index("Exchange")]
+    assert "HashAggregate" not in plan[plan.index("Exchange") :]
+
+
 def test_newest_reports_are_found_without_sorting_delivery(spark, sf001):
     plan = physical_plan(reports.delivery_latest_file(spark, sf001))
     assert "ShuffledHashJoin" in plan and "Sort" not in plan.replace("SortAggregate", "")
 
 
-def test_repeats_are_looked_for_after_bringing_rows_together(spark, sf001):
-    plan = physical_plan(reports.delivery_dedupe(spark, sf001))
-    assert "HashAggregate" in plan[: plan.index("Exchange")]
-    assert "HashAggregate" not in plan[plan.index("Exchange") :]
+def test_words_are_weighed_without_the_rest_of_the_placement(spark, sf001):
+    plan = physical_plan(billing.placement_link_suggestions(spark, sf001))
+    exploded = re.findall(r"Generate explode\(.*", plan)
+    assert exploded and not any("months" in step for step in exploded)
