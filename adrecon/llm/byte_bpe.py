@@ -323,6 +323,24 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", i
     return docs.withColumn(ids, encode(F.coalesce(F.col(text), F.lit(""))))
 
 
+def encode_and_decode(
+    docs: DataFrame, ranks: dict[bytes, int], text: str = "text", ids: str = "token_ids", data: str = "bytes"
+) -> DataFrame:
+    """Add what ``encode_texts`` and ``decode_texts`` after it would add.  One
+    worker does both, so that a task does not keep two of them in memory."""
+    ship_package(docs.sparkSession)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
+
+    @F.pandas_udf("ids binary, data binary")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            found = texts.map(vocabulary.value.encode)
+            yield pd.DataFrame({"ids": found, "data": found.map(vocabulary.value.decode)})
+
+    both = docs.withColumn("_both", encode(F.coalesce(F.col(text), F.lit(""))))
+    return both.withColumns({ids: F.col("_both.ids"), data: F.col("_both.data")}).drop("_both")
+
+
 def decode_texts(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", data: str = "bytes") -> DataFrame:
     """Add ``data``: the bytes that the token ids stand for; null for null."""
     tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})

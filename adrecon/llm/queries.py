@@ -113,7 +113,7 @@ def token_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = byte_bpe.read_ranks(os.path.join(folder, VOCABULARY))
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
-    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks), ranks)
+    decoded = byte_bpe.encode_and_decode(docs, ranks)
     return decoded.select(
         "doc_id",
         F.expr("octet_length(token_ids) div 4").alias("n_tokens"),

@@ -80,3 +80,13 @@ def test_round_trip_through_tables(spark, ranks, reference):
         assert bytes(row["token_ids"]) == reference(text)
         assert bytes(row["bytes"]) == text.encode()
     assert byte_bpe.encode_texts(docs.where("false"), ranks).count() == 0
+
+
+def test_one_worker_encodes_and_decodes(spark):
+    ranks = {bytes([i]): i for i in range(256)} | {b"ab": 256, b"abc": 257}
+    docs = spark.createDataFrame([("abc ab é",), ("",), (None,)], "text string")
+    both = byte_bpe.encode_and_decode(docs, ranks)
+    apart = byte_bpe.decode_texts(byte_bpe.encode_texts(docs, ranks), ranks)
+    assert both.collect() == apart.collect()
+    plan = both.selectExpr("sha2(token_ids, 256)", "length(token_ids)", "sha2(bytes, 256)")._jdf.queryExecution()
+    assert plan.executedPlan().toString().count("ArrowEvalPython") == 1
