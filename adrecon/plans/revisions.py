@@ -94,11 +94,13 @@ def cost_match_replan(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_run_dir(spark, "repriced-cost")
     delivery = read(spark, tables_dir, "delivery")
     exports = read(spark, tables_dir, "plan_exports").withColumn("quarter", F.date_trunc("quarter", "landed_at"))
+    # Every export is parsed once, not once for each quarter.
+    arrived, staged = tables.stage(landed.parse_plan_exports(exports, keep=("quarter",)))
     # A few quarters, however many exports; without any, all delivery is unplanned.
     quarters = [row[0] for row in exports.select("quarter").distinct().orderBy("quarter").collect()]
     for quarter in quarters or [None]:
-        arrived = exports.filter(F.col("quarter").eqNullSafe(F.lit(quarter)))
-        reprice_revisions(spark, delivery, landed.parse_plan_exports(arrived), target)
+        reprice_revisions(spark, delivery, arrived.filter(F.col("quarter").eqNullSafe(F.lit(quarter))), target)
+    tables.unstage(spark, staged)
     return read_repriced(spark, target)
 
 

@@ -7,8 +7,8 @@ files via ``read_raw_files`` (one row per file, its path as id).
 Lines split at LF with a CR before it dropped; a final line break starts no
 line.  Every kept line is one CSV record (comma separator, double-quote
 quoting, doubled quotes inside quotes) and binds to its columns by position.
-Splitting is a generator per file; the lines of delivery reports are then
-spread over all tasks before they are parsed.
+Splitting is a generator per file; the lines are then spread over all tasks
+before they are parsed.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -78,13 +78,26 @@ def _bind(record: str, fields) -> list[Column]:
 
 
 def _exploded_lines(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    lines = files.select("file_id", *keep, file_lines(F.col("content")).alias("_lines"))
-    return lines.select(
+    """A row per line of ``file_lines``, with its place and the file's line count.
+
+    Texts are split at LF, once; the CR before it is dropped line by line, which
+    is several times cheaper than looking for both in a whole large file.
+    """
+    pieces = files.select("file_id", *keep, F.split("content", "\n").alias("_pieces"))
+    last = F.element_at("_pieces", -1)
+    counted = pieces.select(
         "file_id",
         *keep,
-        F.size("_lines").alias("_n"),
-        F.posexplode("_lines").alias("_pos", "_line"),
+        F.size("_pieces").alias("_size"),
+        # What follows the final line break is no line.
+        (F.size("_pieces") - F.when(last == "", 1).otherwise(0)).alias("_n"),
+        "_pieces",
     )
+    # The outer form, as the plain one first splits every text to look for empty arrays.
+    lines = counted.select("file_id", *keep, "_size", "_n", F.posexplode_outer("_pieces").alias("_pos", "_piece"))
+    ended_by_crlf = (F.col("_pos") < F.col("_size") - 1) & F.endswith("_piece", F.lit("\r"))
+    line = F.when(ended_by_crlf, F.substring("_piece", 1, F.length("_piece") - 1)).otherwise(F.col("_piece"))
+    return lines.filter(F.col("_pos") < F.col("_n")).select("file_id", *keep, "_n", "_pos", line.alias("_line"))
 
 
 def parse_delivery_reports(
@@ -191,15 +204,20 @@ def parse_report_lines(lines: DataFrame) -> DataFrame:
 PLAN_FILE_FIELDS = [(f.name, f.dataType) for f in PLAN.fields]
 
 
-def parse_plan_exports(files: DataFrame) -> DataFrame:
+def parse_plan_exports(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed plan rows of plan export files: the header line is skipped
-    whatever its names, and fields bind by position."""
-    lines = _exploded_lines(files).filter(F.col("_pos") >= 1)
-    record = lines.select(
-        "file_id", csv_fields(F.col("_line"), len(PLAN_FILE_FIELDS)).alias("_r")
+    whatever its names, and fields bind by position.
+
+    Lines are spread over all tasks before they are parsed, and ``keep`` names
+    columns to carry, as in ``parse_delivery_reports``.
+    """
+    lines = _exploded_lines(files, keep).filter(F.col("_pos") >= 1)
+    record = lines.repartition("file_id", "_pos").select(
+        "file_id", *keep, csv_fields(F.col("_line"), len(PLAN_FILE_FIELDS)).alias("_r")
     )
     return record.select(
         "file_id",
+        *keep,
         *[
             (F.nullif(F.col("_r.c1"), F.lit("")) if name == "month" else c)
             .alias(name)

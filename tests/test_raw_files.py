@@ -102,3 +102,27 @@ def test_rows_of_a_database_get_the_declared_types(spark):
     assert [tuple(row) for row in found.collect()] == [(7, date(2024, 2, 3), "a ")]
     with pytest.raises(ValueError):
         as_declared(source.drop("DAY"), schema)
+
+
+def test_lines_of_one_plan_export_are_parsed_by_many_tasks(spark):
+    # Made-up export: a header and 1,000 numbered plan rows, some lines ended by CRLF.
+    lines = ["2024-01-31,Jan-2024,,,,p{0},,,,,{0},1.5,,".format(i) for i in range(1000)]
+    text = "header\r\n" + "".join(line + ("\r\n" if i % 2 else "\n") for i, line in enumerate(lines))
+    files = spark.createDataFrame([(1, text)], "file_id long, content string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = landed.parse_plan_exports(files)
+        found = rows.select("adserver_placement_id", "placement", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((row[0], row[1]) for row in found) == [(i, "p{0}".format(i)) for i in range(1000)]
+    assert len({row["task"] for row in found}) > 1
+
+
+def test_line_breaks(spark):
+    texts = {"": [], "\n": [""], "a": ["a"], "a\r": ["a\r"], "a\r\r\nb\n": ["a\r", "b"], "a\n\r\nb\r\n": ["a", "", "b"]}
+    files = spark.createDataFrame(list(enumerate(texts)), "file_id long, content string")
+    found = landed._exploded_lines(files).select("file_id", "_pos", "_n", "_line").collect()
+    assert sorted(map(tuple, found)) == [
+        (i, place, len(lines), line) for i, lines in enumerate(texts.values()) for place, line in enumerate(lines)
+    ]
